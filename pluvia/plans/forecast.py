@@ -232,3 +232,14 @@ def extrapolated_stations(spark: SparkSession, tables_dir: str, model_id: int |
     return (t.stations().select("station", "latitude", "longitude",
                                 lat_out.alias("lat_outside"), lon_out.alias("lon_outside"))
             .where(F.col("lat_outside") | F.col("lon_outside")))
+
+
+def forecast_by_country_exact(spark: SparkSession, tables_dir: str, year: int = COUNTRY_FORECAST_YEAR) -> DataFrame:
+    """Country forecast from the exact least-squares fit on the final preset's scaling and split.
+
+    Same pipeline as :func:`forecast_by_country` (features, fit, saved model, CSV under
+    ``prediction/<year>``), with the model that actually minimises the training error.
+    """
+    t = Tables(spark, tables_dir)
+    return forecast_by_country_job(spark, t.observations(), t.station_lines(), t.countries(), year,
+                                   run_dir(spark, "forecast_by_country_exact"), preset="exact")

@@ -144,3 +144,11 @@ def country_year_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_years"),
                  F.regr_slope(F.col("avg_prcp"), F.col("yy").cast("double")).alias("slope"),
                  F.min("yy").alias("first_year"), F.max("yy").alias("last_year")))
+
+
+def history_by_country_quality_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country-year history from station-year means that leave out readings with a
+    quality flag or the missing marker, so failed checks and -9999 do not bias the means."""
+    t = Tables(spark, tables_dir)
+    means = climate.station_year_mean_quality_filtered(t.observations()).drop("n_values")
+    return country_year_means(means, t.countries())

@@ -46,3 +46,13 @@ SELECT country, count(*) AS n_years,
        min(yy) AS first_year, max(yy) AS last_year
 FROM history WHERE avg_prcp IS NOT NULL AND yy IS NOT NULL
 GROUP BY country"""
+
+COUNTRY_YEAR_HISTORY_QUALITY_FILTERED = with_ctes(COUNTRIES) + """,
+means AS (
+    SELECT station, CAST(floor(date / 10000) AS INTEGER) AS yy, avg(value) AS avg_prcp
+    FROM observations
+    WHERE element = 'PRCP' AND qflag IS NULL AND value IS DISTINCT FROM -9999
+    GROUP BY ALL
+),
+""" + HISTORY.strip() + """
+SELECT country, yy, avg_prcp FROM history"""

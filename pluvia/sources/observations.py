@@ -53,11 +53,12 @@ def ingest_observations(obs: DataFrame, table_path: str, quarantine_path: str) -
     """Validated load: accepted rows to a ``yy``-partitioned table, the rest to quarantine.
 
     Both writes overwrite, so rerunning the load over the same input leaves the same
-    tables rather than a second copy. Accepted rows are clustered by ``yy`` before the
-    write so that each task writes few partition folders.
+    tables rather than a second copy. Accepted rows are clustered by ``yy`` with a
+    rebalance, so each task writes into few year folders while adaptive execution still
+    splits a large year into file-sized tasks instead of sending it to a single one.
     """
     (accepted_observations(obs)
-     .repartition("yy")
+     .hint("rebalance", "yy")
      .write.mode("overwrite").partitionBy("yy").parquet(table_path))
     rejected_observations(obs).write.mode("overwrite").parquet(quarantine_path)
 

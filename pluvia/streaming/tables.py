@@ -71,7 +71,7 @@ def overwrite_partitions(spark: SparkSession, rows: DataFrame, table: str, parti
 
 
 def publish_staging(spark: SparkSession, table: str, partition_col: str, staging: str) -> None:
-    (spark.read.parquet(staging).repartition(partition_col)
+    (spark.read.parquet(staging).hint("rebalance", partition_col)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(table))
 

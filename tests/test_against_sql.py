@@ -29,6 +29,7 @@ CASES = [
     (history.country_station_counts, history_sql.COUNTRY_STATION_COUNTS),
     (history.country_precip_ranking, history_sql.TOP_TEN_COUNTRIES_PER_YEAR),
     (history.country_year_trend, history_sql.COUNTRY_TREND),
+    (history.history_by_country_quality_filtered, history_sql.COUNTRY_YEAR_HISTORY_QUALITY_FILTERED),
     (quality.element_year_means, quality_sql.ELEMENT_YEAR_MEANS),
     (quality.station_month_prcp_means, quality_sql.STATION_MONTH_MEANS),
     (quality.station_year_coverage, quality_sql.STATION_YEAR_COVERAGE),

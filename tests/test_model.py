@@ -122,3 +122,30 @@ def test_saved_model_predicts_the_same_after_reload(spark, scratch, features):
     a = [r.prediction for r in mdl.predict(rows, fit.model).orderBy("station", "yy", "latitude").collect()]
     b = [r.prediction for r in mdl.predict(rows, loaded).orderBy("station", "yy", "latitude").collect()]
     assert a == b
+
+
+def test_exact_country_forecast_matches_brute_force(spark, features):
+    import pandas as pd
+
+    from pluvia.plans import forecast
+    from pluvia.plans.tables import Tables
+
+    d = data_dir("sf0.01")
+    x, y, train = _scaled_rows(features, "exact")
+    w = np.linalg.lstsq(x[train], y[train], rcond=None)[0]
+    rows = feat.trainable_rows(features)
+    b = feat.feature_bounds(rows)
+    t = Tables(spark, d)
+    st = t.stations().toPandas()
+    co = t.countries().toPandas()
+
+    def s(v, lo, hi):
+        return 0.0 if hi == lo else (v - lo) / (hi - lo) * 3.0
+
+    st["p"] = [w[0] * s(2020, b.year_min, b.year_max) + w[1] * s(a, b.lat_min, b.lat_max)
+               + w[2] * s(o, b.lon_min, b.lon_max) + w[3] for a, o in zip(st.latitude, st.longitude)]
+    st["pred"] = st.p / 3.0 * (b.label_max - b.label_min) + b.label_min
+    st["code"] = st.station.str[:2]
+    want = st.merge(co, on="code").groupby("country")["pred"].mean()
+    got = forecast.forecast_by_country_exact(spark, d).toPandas().set_index("country")["avg_prcp"]
+    pd.testing.assert_series_equal(got.sort_index(), want.sort_index(), check_names=False, rtol=1e-6)
