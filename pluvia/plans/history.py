@@ -115,11 +115,12 @@ def country_station_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_stations_per_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of reporting stations per country and year.
 
-    The sketch is merged across tasks, so the cost is one small register array per
-    country-year whatever the feed size; relative error about 1%.
+    Readings are first reduced to distinct station-years (partial aggregation, so a busy
+    station collapses before the shuffle); the sketch is then merged across tasks, one
+    small register array per country-year whatever the feed size; relative error about 1%.
     """
     t = Tables(spark, tables_dir)
-    readings = climate.select_element(t.observations()).select("station", "yy")
+    readings = climate.select_element(t.observations()).select("station", "yy").distinct()
     return (join_countries(readings, t.countries())
             .groupBy("country", "yy")
             .agg(F.approx_count_distinct("station", 0.01).cast("double").alias("n_stations")))

@@ -62,6 +62,16 @@ def _staged(spark: SparkSession, table: str, batch_id: str, compute) -> str:
     return staging
 
 
+def _delta_path(table: str, batch_id: str) -> str:
+    return f"{table}/_staging/delta={batch_id}"
+
+
+def _materialized(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once and read it back, so the batch is scanned and reduced only once."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------------------------------
 # Station-year means
 
@@ -83,7 +93,7 @@ def refresh_station_year_means(spark: SparkSession, batch: DataFrame, table: str
         return False
 
     def compute():
-        delta = _station_year_sums(batch)
+        delta = _materialized(spark, _station_year_sums(batch), _delta_path(table, batch_id))
         years = partition_values(delta, "yy")
         old = read_or_none(spark, table, MEANS_SCHEMA)
         rows = delta if old is None or not years else old.where(partition_filter("yy", years)).unionByName(delta)
@@ -120,7 +130,8 @@ def upsert_observation_corrections(spark: SparkSession, batch: DataFrame, table:
         return False
 
     def compute():
-        delta = current_readings(batch).withColumn("yy", year_of("date"))
+        delta = _materialized(spark, current_readings(batch).withColumn("yy", year_of("date")),
+                              _delta_path(table, batch_id))
         years = partition_values(delta, "yy")
         old = read_or_none(spark, table, CURRENT_SCHEMA)
         rows = delta if old is None or not years else old.where(partition_filter("yy", years)).unionByName(delta)
@@ -175,8 +186,7 @@ def refresh_features(spark: SparkSession, batch: DataFrame, stations: DataFrame,
     refresh_station_year_means(spark, batch, means_table, batch_id)
     means = read_station_year_means(spark, means_table)
 
-    batch_years = partition_values(
-        climate.select_element(batch).select("yy"), "yy")
+    batch_years = partition_values(spark.read.parquet(_delta_path(means_table, batch_id)), "yy")
     old_cat = read_or_none(spark, f"{cat_path}/current", CATALOGUE_SCHEMA)
     changed = changed_stations(old_cat, stations)
     changed_years = partition_values(means.join(changed, "station", "left_semi"), "yy")

@@ -53,7 +53,7 @@ def stream_station_year_means_late_cutoff(spark: SparkSession, tables_dir: str)
     """Station-year means closed at 1 April of the following year, from the readings stream."""
     out = run_dir(spark, "stream_station_year_means_late_cutoff")
     streams.run_to_completion([streams.start_cutoff_means(
-        _stream(spark, tables_dir), f"{out}/closed", f"{out}/checkpoint")])
+        spark, _stream(spark, tables_dir), f"{out}/closed", f"{out}/checkpoint")])
     return streams.read_cutoff_means(spark, f"{out}/closed")
 
 

@@ -8,11 +8,9 @@ processed are not read again and output already committed is not written twice.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pluvia import schemas
 from pluvia.functions import year_of
@@ -132,91 +130,88 @@ def read_country_year_table(spark: SparkSession, table: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # Station-year means closed at a cutoff
 
-CUTOFF_OUTPUT = "station string, yy int, avg_prcp double, n_late long, version long"
-CUTOFF_STATE = "value_sum double, n_values long, n_counted long, n_late long, emitted boolean"
+RUNNING_SCHEMA = ("station string, value_sum double, n_values bigint, n_counted bigint, n_late bigint, "
+                  "last_loaded timestamp_ntz, yy int")
+CLOSED_SCHEMA = "station string, avg_prcp double, n_late bigint, closed_at timestamp_ntz, yy int"
+CLOCK_SCHEMA = "clock timestamp_ntz, batch_id bigint"
 
 
-def _station_year_closer():
-    """The per-station-year state function of :func:`cutoff_station_years`.
+def _cutoff(yy):
+    """1 April of the year after ``yy``, 00:00, without time zone."""
+    return F.make_timestamp_ntz(yy + 1, F.lit(4), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
 
-    Built as a closure so that it travels to the Python workers by value and needs
-    nothing but pandas there.
+
+def cutoff_state(stream: DataFrame) -> DataFrame:
+    """Running per-station-year counts for the cutoff rule, kept in the state store.
+
+    A reading counts when its ``loaded_at`` is before the cutoff of its year; the others
+    are counted as late. ``last_loaded`` carries the arrival clock. The aggregation is
+    built-in, so partial aggregates are combined before the state shuffle.
     """
+    yy = year_of("date")
+    counted = F.col("loaded_at") < _cutoff(yy)
+    prcp = (stream.where((F.col("element") == F.lit(climate.PRCP)) & F.col("date").isNotNull())
+            .select("station", yy.alias("yy"), "value", "loaded_at", counted.alias("counted")))
+    return (prcp.groupBy("station", "yy")
+            .agg(F.sum(F.when(F.col("counted"), F.col("value"))).cast("double").alias("value_sum"),
+                 F.count(F.when(F.col("counted"), F.col("value"))).alias("n_values"),
+                 F.count(F.when(F.col("counted"), F.lit(1))).alias("n_counted"),
+                 F.count(F.when(~F.col("counted"), F.lit(1))).alias("n_late"),
+                 F.max("loaded_at").alias("last_loaded")))
 
-    def close(key, batches, state):
-        station, yy = key
-        value_sum, n_values, n_counted, n_late, emitted = state.get if state.exists else (0.0, 0, 0, 0, False)
 
-        def row(version):
-            return pd.DataFrame({"station": [station], "yy": [yy],
-                                 "avg_prcp": [value_sum / n_values if n_values else None],
-                                 "n_late": [n_late], "version": [version]})
+def _cutoff_writer(spark: SparkSession, table: str, delay_seconds: int):
+    running, closed, clock_log = f"{table}/_running", table, f"{table}/_clock"
 
-        if state.hasTimedOut:
-            if n_counted > 0 and not emitted:
-                yield row(n_late)
-            state.update((value_sum, n_values, n_counted, n_late, True))
+    def write(updates: DataFrame, batch_id: int) -> None:
+        rows = updates.select("station", "value_sum", "n_values", "n_counted", "n_late", "last_loaded", "yy")
+        upsert_by_key(spark, running, rows, ["station", "yy"], "yy",
+                      f"{running}/_staging/stream={batch_id}", RUNNING_SCHEMA)
+        # The arrival clock: the latest load time seen, as of the batches before this one.
+        log = read_or_none(spark, clock_log, CLOCK_SCHEMA)
+        prev = None if log is None else log.where(F.col("batch_id") < batch_id).agg(F.max("clock")).first()[0]
+        now = updates.agg(F.max("last_loaded")).first()[0]
+        clock = max([c for c in (prev, now) if c is not None], default=None)
+        (spark.createDataFrame([(clock, batch_id)], CLOCK_SCHEMA)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+         .parquet(clock_log))
+        if clock is None:
             return
-        cutoff_ms = None
-        for pdf in batches:
-            counted = pdf["counted"].astype(bool)
-            values = pdf["prcp"].where(counted)
-            value_sum += float(values.sum(skipna=True))
-            n_values += int(values.notna().sum())
-            n_counted += int(counted.sum())
-            n_late += int((~counted).sum())
-            cutoff_ms = int(pdf["cutoff_ms"].iloc[0])
-        watermark = state.getCurrentWatermarkMs()
-        closed = cutoff_ms is not None and watermark >= cutoff_ms
-        if emitted:
-            if n_counted > 0:
-                yield row(n_late)
-        elif closed:
-            if n_counted > 0:
-                yield row(n_late)
-            emitted = True
-        else:
-            state.setTimeoutTimestamp(cutoff_ms)
-        state.update((value_sum, n_values, n_counted, n_late, emitted))
-
-    return close
-
-
-def cutoff_station_years(stream: DataFrame, watermark_delay: str = "1 day") -> DataFrame:
-    """Station-year means that close at 1 April of the following year.
+        horizon = F.lit(clock) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+        state = spark.read.schema(RUNNING_SCHEMA).parquet(running)
+        is_closed = (_cutoff(F.col("yy")) <= horizon) & (F.col("n_counted") > 0)
+        # Station-years that close with this batch, or that were closed and changed in it.
+        newly = _cutoff(F.col("yy")) > (F.lit(prev) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")) \
+            if prev is not None else F.lit(True)
+        touched = null_safe_key_join(state, rows.select("station", "yy"), ["station", "yy"], "left_semi")
+        emit = (state.where(is_closed & newly).unionByName(touched.where(is_closed)).distinct()
+                .select("station",
+                        F.when(F.col("n_values") > 0, F.col("value_sum") / F.col("n_values")).alias("avg_prcp"),
+                        "n_late", F.lit(clock).alias("closed_at"), "yy"))
+        upsert_by_key(spark, closed, emit, ["station", "yy"], "yy",
+                      f"{closed}/_staging/stream={batch_id}", CLOSED_SCHEMA)
+
+    return write
 
-    A reading counts when its ``loaded_at`` is before the cutoff of its year; later ones
-    are counted as late. A station-year is emitted once the watermark on ``loaded_at``
-    passes its cutoff; late readings arriving after that emit a corrected ``n_late``
-    with a higher ``version`` (the mean never changes after the close). State per
-    station-year is a handful of numbers, and each call sees one station-year's
-    readings of one micro-batch.
-    """
-    cutoff = F.make_timestamp_ntz(year_of("date") + 1, F.lit(4), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    prcp = (stream.where((F.col("element") == F.lit(climate.PRCP)) & F.col("date").isNotNull())
-            .select("station", year_of("date").alias("yy"), F.col("value").cast("double").alias("prcp"),
-                    F.col("loaded_at").cast("timestamp").alias("event_time"),
-                    (F.col("loaded_at") < cutoff).alias("counted"),
-                    F.unix_millis(cutoff.cast("timestamp")).alias("cutoff_ms")))
-    return (prcp.withWatermark("event_time", watermark_delay)
-            .groupBy("station", "yy")
-            .applyInPandasWithState(_station_year_closer(), CUTOFF_OUTPUT, CUTOFF_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
 
+def start_cutoff_means(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str,
+                       trigger: dict | None = None, delay_seconds: int = 86400) -> StreamingQuery:
+    """Station-year means that close at 1 April of the following year.
 
-def start_cutoff_means(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
-                       watermark_delay: str = "1 day") -> StreamingQuery:
-    """Append closed station-years (and their late-count corrections) to a Parquet sink."""
-    writer = cutoff_station_years(stream, watermark_delay).writeStream.format("parquet").outputMode("append")
-    return _start(writer.option("path", table), checkpoint, trigger)
+    Running counts are upserted into ``<table>/_running`` each micro-batch. A station-year
+    enters ``table`` once the arrival clock (latest ``loaded_at`` seen, less
+    ``delay_seconds`` for readings arriving out of order) passes its cutoff; readings
+    loaded after the cutoff only raise its ``n_late``. Station-years with no counted
+    reading never appear. A replayed micro-batch rewrites the same rows.
+    """
+    writer = (cutoff_state(stream).writeStream.outputMode("update")
+              .foreachBatch(_cutoff_writer(spark, table, delay_seconds)))
+    return _start(writer, checkpoint, trigger)
 
 
 def read_cutoff_means(spark: SparkSession, table: str) -> DataFrame:
-    """Latest version of each closed station-year: ``station, yy, avg_prcp, n_late``."""
-    t = read_or_none(spark, table, CUTOFF_OUTPUT)
+    """Closed station-years: ``station, yy, avg_prcp, n_late``."""
+    t = read_or_none(spark, table, CLOSED_SCHEMA)
     if t is None:
         return spark.createDataFrame([], "station string, yy int, avg_prcp double, n_late bigint")
-    latest = (t.groupBy("station", "yy")
-              .agg(F.max(F.struct("version", "avg_prcp", "n_late")).alias("v")))
-    return latest.select("station", "yy", F.col("v.avg_prcp").alias("avg_prcp"),
-                         F.col("v.n_late").cast("bigint").alias("n_late"))
+    return t.select("station", "yy", "avg_prcp", "n_late")

@@ -72,7 +72,7 @@ def test_cutoff_stream_restart(spark, scratch, odd):
     for write_part in _feed_in_parts(t.observations(), src, 3):
         write_part()
         streams.run_to_completion([streams.start_cutoff_means(
-            streams.read_observation_stream(spark, f"{src}/*"), f"{scratch}/closed", f"{scratch}/ck")])
+            spark, streams.read_observation_stream(spark, f"{src}/*"), f"{scratch}/closed", f"{scratch}/ck")])
     from pluvia.streaming.jobs_sql import STATION_YEAR_MEAN_BEFORE_APRIL_CUTOFF
     from tests.frames import duck, rows_of_duck
     cols, got = rows_of_spark(streams.read_cutoff_means(spark, f"{scratch}/closed"))
