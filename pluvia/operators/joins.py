@@ -86,3 +86,9 @@ def stations_never_reporting(obs: DataFrame, stations: DataFrame, element: str =
     return (lines.join(per_station, "station", "left")
             .where(F.coalesce(F.col("n_elem"), F.lit(0)) == 0)
             .select("station", "n_lines", F.coalesce(F.col("n_all"), F.lit(0)).cast("bigint").alias("n_other")))
+
+
+def locate_predictions(predictions: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add catalogue coordinates to per-station predictions, joined on the station id."""
+    st = bounded_broadcast(stations.select("station", "latitude", "longitude"), MAX_BROADCAST_STATIONS)
+    return predictions.join(st, "station")

@@ -233,6 +233,12 @@ def predict(rows: DataFrame, model: LinearModel, bounds: Bounds | None = None) -
             .withColumn("prediction", unscale_label(F.col("prediction_scaled"), b, model.scale)))
 
 
+def mean_squared_error(df: DataFrame, label: str = "label", prediction: str = "prediction_scaled") -> DataFrame:
+    """One row: ``n_rows`` and ``mse``, the mean of ``(label - prediction)^2``."""
+    return df.agg(F.count(F.lit(1)).alias("n_rows"),
+                  F.avg(F.pow(F.col(label) - F.col(prediction), 2)).alias("mse"))
+
+
 def with_label_bounds(model: LinearModel, label_min: float, label_max: float) -> LinearModel:
     """The model with other label bounds, e.g. a fixed ``0..8000`` unscaling range."""
     return replace(model, bounds=replace(model.bounds, label_min=float(label_min), label_max=float(label_max)))

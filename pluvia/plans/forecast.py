@@ -57,6 +57,13 @@ def write_country_forecast(forecast: DataFrame, output: str, year: int, mode: st
     return path
 
 
+def write_station_forecast(forecast: DataFrame, output: str, year: int, mode: str = "errorifexists") -> str:
+    """One headerless ``prediction,latitude,longitude`` CSV file in ``<output>/<year>``."""
+    path = f"{output}/{int(year)}"
+    write_single_csv(forecast.select("prediction", "latitude", "longitude"), path, mode)
+    return path
+
+
 def read_country_forecast(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, COUNTRY_VALUE_CSV)
 
@@ -132,8 +139,7 @@ def forecast_by_station(spark: SparkSession, tables_dir: str, model_id: int | No
     model = mdl.select_model(t.saved_models(), model_id)
     out = run_dir(spark, "forecast_by_station")
     stations = t.stations()
-    write_single_csv(station_forecast(stations, model, year).select("prediction", "latitude", "longitude"),
-                     f"{out}/{int(year)}")
+    write_station_forecast(station_forecast(stations, model, year), out, year)
     return station_forecast(stations, model, year)
 
 

@@ -45,3 +45,18 @@ class Tables:
 
     def saved_models(self) -> DataFrame:
         return load_models(self.spark, table_path(self.dir, "saved_models"))
+
+
+def register_views(spark: SparkSession, tables_dir: str, prefix: str = "") -> list[str]:
+    """Expose the inputs and their parsed forms to ``spark.sql`` as temporary views.
+
+    Views: ``observations``, ``station_lines``, ``country_lines``, ``saved_models``, and the
+    parsed ``stations`` and ``countries``. Returns the view names.
+    """
+    t = Tables(spark, tables_dir)
+    views = {"observations": t.observations(), "station_lines": t.station_lines(),
+             "country_lines": t.country_lines(), "saved_models": t.saved_models(),
+             "stations": t.stations(), "countries": t.countries()}
+    for name, df in views.items():
+        df.createOrReplaceTempView(prefix + name)
+    return [prefix + n for n in views]

@@ -62,7 +62,7 @@ def catalogue_report(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.count(F.when(kept, 1)).alias("n_kept"))
 
 
-def _blank_to_zero(token: Column) -> Column:
+def blank_to_zero(token: Column) -> Column:
     """A missing or empty token as 0.0, a decimal token as its value, anything else NULL."""
     return (F.when(token.isNull() | (token == ""), F.lit(0.0))
             .when(is_decimal(token), token.cast("double"))
@@ -79,8 +79,8 @@ def read_stations_zero_defaults(lines: DataFrame, line_col: str = "line") -> Dat
     return (_catalogue_tokens(lines, line_col)
             .where(F.size(t) >= 1)
             .select(F.get(t, 0).alias("station"),
-                    _blank_to_zero(F.get(t, 1)).alias("latitude"),
-                    _blank_to_zero(F.get(t, 2)).alias("longitude")))
+                    blank_to_zero(F.get(t, 1)).alias("latitude"),
+                    blank_to_zero(F.get(t, 2)).alias("longitude")))
 
 
 def read_countries(lines: DataFrame, line_col: str = "line", names: str = "full") -> DataFrame:
