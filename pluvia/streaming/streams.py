@@ -17,7 +17,13 @@ from pluvia.functions import year_of
 from pluvia.operators import climate
 from pluvia.operators.joins import join_countries
 from pluvia.sources.observations import accepted_observations, rejected_observations
-from pluvia.streaming.tables import null_safe_key_join, read_or_none, upsert_by_key
+from pluvia.streaming.tables import (
+    null_safe_key_join,
+    partition_filter,
+    partition_values,
+    read_or_none,
+    upsert_by_key,
+)
 
 STATION_YEAR_SCHEMA = "station string, avg_prcp double, n_values bigint, yy int"
 COUNTRY_YEAR_SCHEMA = "country string, avg_prcp double, yy int"
@@ -91,9 +97,8 @@ def _station_year_writer(spark: SparkSession, table: str, countries: DataFrame |
         # Country-years touched by this batch, recomputed from the current station-years.
         touched = (join_countries(rows.select("station", "yy"), countries)
                    .select("country", "yy").distinct())
-        current = spark.read.schema(STATION_YEAR_SCHEMA).parquet(table)
-        keys = F.broadcast(touched.select(F.col("yy").alias("t_yy")).distinct())
-        current = current.join(keys, current["yy"].eqNullSafe(keys["t_yy"]), "left_semi")
+        years = partition_values(touched, "yy")
+        current = spark.read.schema(STATION_YEAR_SCHEMA).parquet(table).where(partition_filter("yy", years))
         recomputed = (null_safe_key_join(join_countries(current, countries), touched, ["country", "yy"], "left_semi")
                       .groupBy("country", "yy").agg(F.avg("avg_prcp").alias("avg_prcp"))
                       .select("country", "avg_prcp", "yy"))
