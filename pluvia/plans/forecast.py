@@ -23,8 +23,8 @@ from pluvia.sources.files import COUNTRY_VALUE_CSV, read_csv, write_csv_by_year,
 
 log = logging.getLogger(__name__)
 
-# Unscaling range of the reference-compatible country forecast.
-REFERENCE_LABEL_BOUNDS = (0.0, 8000.0)
+# Unscaling range of the country forecast in the layout of older exports.
+LEGACY_LABEL_BOUNDS = (0.0, 8000.0)
 
 
 def forecast_grid(stations: DataFrame, year: int) -> DataFrame:
@@ -116,7 +116,7 @@ def forecast_by_country_saved_model(spark: SparkSession, tables_dir: str, model_
     return read_country_forecast(spark, path)
 
 
-def forecast_by_country_reference_mode(spark: SparkSession, tables_dir: str, model_id: int | None = None,
+def forecast_by_country_legacy_mode(spark: SparkSession, tables_dir: str, model_id: int | None = None,
                                        year: int = COUNTRY_FORECAST_YEAR) -> DataFrame:
     """Country forecast reproducing older exports: catalogue-wide coordinate bounds, a fixed
     ``0..8000`` unscaling range and first-word country names."""
@@ -124,7 +124,7 @@ def forecast_by_country_reference_mode(spark: SparkSession, tables_dir: str, mod
     model = mdl.select_model(t.saved_models(), model_id)
     stations = t.stations()
     b = catalogue_bounds(stations, model)
-    b = feat.Bounds(REFERENCE_LABEL_BOUNDS[0], REFERENCE_LABEL_BOUNDS[1], b.year_min, b.year_max,
+    b = feat.Bounds(LEGACY_LABEL_BOUNDS[0], LEGACY_LABEL_BOUNDS[1], b.year_min, b.year_max,
                     b.lat_min, b.lat_max, b.lon_min, b.lon_max)
     return country_forecast(stations, t.countries(names="first_token"), model, year, b)
 

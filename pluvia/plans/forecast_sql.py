@@ -15,6 +15,7 @@ from pluvia.plans.common_sql import (
     unscale,
     with_ctes,
 )
+from pluvia.plans.training_sql import final_fit_ctes
 
 
 def _station_predictions(year_expr: str) -> str:
@@ -43,7 +44,7 @@ SELECT c.country, p.yy, avg(p.prediction) AS avg_prcp
 FROM preds p JOIN countries c ON substr(p.station, 1, 2) = c.code
 GROUP BY c.country, p.yy"""
 
-REFERENCE_MODE_COUNTRY_FORECAST_2020 = with_ctes(CATALOGUE, FIRST_TOKEN_COUNTRIES, MODEL) + f""",
+LEGACY_MODE_COUNTRY_FORECAST_2020 = with_ctes(CATALOGUE, FIRST_TOKEN_COUNTRIES, MODEL) + f""",
 cb AS (SELECT min(latitude) AS a, max(latitude) AS b, min(longitude) AS c, max(longitude) AS d FROM catalogue),
 preds AS (
     SELECT station,
@@ -91,3 +92,16 @@ SELECT station, latitude, longitude,
 FROM catalogue, model
 WHERE latitude < model.lat_min OR latitude > model.lat_max
    OR longitude < model.lon_min OR longitude > model.lon_max"""
+
+TRAINED_COUNTRY_FORECAST_2020 = "WITH RECURSIVE " + ",\n".join([*final_fit_ctes(), COUNTRIES]) + f""",
+preds AS (
+    SELECT c.station,
+           (fit.w1 * {scaled('2020', 'b.year_min', 'b.year_max', '3.0')}
+            + fit.w2 * {scaled('c.latitude', 'b.lat_min', 'b.lat_max', '3.0')}
+            + fit.w3 * {scaled('c.longitude', 'b.lon_min', 'b.lon_max', '3.0')}
+            + fit.w4) / 3.0 * (b.label_max - b.label_min) + b.label_min AS prediction
+    FROM catalogue c, fit, b
+)
+SELECT co.country, avg(p.prediction) AS avg_prcp
+FROM preds p JOIN countries co ON substr(p.station, 1, 2) = co.code
+GROUP BY co.country"""

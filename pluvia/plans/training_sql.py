@@ -119,3 +119,9 @@ SELECT 'final' AS preset, 3.0 AS scale, [fit.w1, fit.w2, fit.w3] AS weights, fit
        (SELECT avg((label - (fit.w1 * year_s + fit.w2 * lat_s + fit.w3 * lon_s + fit.w4)) ^ 2)
         FROM s WHERE NOT is_train) AS test_mse
 FROM fit, b""")
+
+
+def final_fit_ctes() -> list[str]:
+    """CTEs ending in ``b`` (bounds), ``s`` (scaled rows) and ``fit`` (final-preset weights)."""
+    return [*_FEATURE_CTES, TRAINABLE, _bounds(1990, 2050), _scaled_rows(3.0, 0.8), _MOMENTS,
+            _descent(500, 1.0, 10.0, True)]

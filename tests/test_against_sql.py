@@ -61,8 +61,9 @@ CASES = [
     (training.fit_linear_model_prototype, training_sql.PROTOTYPE_PRESET_FIT),
     (training.train_and_evaluate, training_sql.TRAINED_FINAL_MODEL),
     (training.model_round_trip, training_sql.SAVED_MODELS),
+    (forecast.forecast_by_country, forecast_sql.TRAINED_COUNTRY_FORECAST_2020),
     (forecast.forecast_by_country_saved_model, forecast_sql.COUNTRY_FORECAST_2020),
-    (forecast.forecast_by_country_reference_mode, forecast_sql.REFERENCE_MODE_COUNTRY_FORECAST_2020),
+    (forecast.forecast_by_country_legacy_mode, forecast_sql.LEGACY_MODE_COUNTRY_FORECAST_2020),
     (forecast.forecast_by_station, forecast_sql.STATION_FORECAST_2016),
     (forecast.multi_year_country_forecast, forecast_sql.MULTI_YEAR_COUNTRY_FORECAST),
     (forecast.forecast_vs_history, forecast_sql.FORECAST_2020_VS_HISTORY_2020),
