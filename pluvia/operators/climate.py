@@ -145,3 +145,41 @@ def approx_daily_quantiles(obs: DataFrame, element: str = PRCP, accuracy: int =
                  F.percentile_approx("value", [0.5, 0.9], accuracy).alias("q"))
             .select("station", "yy", "n_values",
                     F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90")))
+
+
+def valid_daily_precipitation(obs: DataFrame, element: str = PRCP) -> DataFrame:
+    """One row per station and calendar day with at least one usable reading.
+
+    Usable means non-null and not the missing marker; impossible days such as 20110230
+    have no calendar date and are left out. ``wet`` is true when any reading of the day
+    is above zero. Readings are reduced per day with partial aggregation, so an hourly
+    station contributes one row per day.
+    """
+    day = F.to_date(F.try_to_timestamp(F.col("date").cast("string"), F.lit("yyyyMMdd")))
+    usable = (obs.where((F.col("element") == F.lit(element)) & F.col("value").isNotNull()
+                        & (F.col("value") != MISSING_MARKER))
+              .select("station", day.alias("day"), "value")
+              .where(F.col("day").isNotNull()))
+    return (usable.groupBy("station", "day")
+            .agg((F.max("value") > 0).alias("wet"))
+            .withColumn("yy", F.year("day")))
+
+
+def consecutive_dry_days(daily: DataFrame) -> DataFrame:
+    """Longest run of consecutive dry calendar days per station-year.
+
+    A day is dry when it has usable readings and none is above zero; a day without
+    usable readings breaks a run. Runs are found as islands: among dry days, the day
+    number minus the day's rank within the station-year is constant along a run. The
+    window partitions hold at most one station-year of days.
+    """
+    dry = daily.where(~F.col("wet"))
+    w = Window.partitionBy("station", "yy").orderBy("day")
+    runs = (dry.withColumn("run", F.datediff("day", F.lit("1970-01-01")) - F.row_number().over(w))
+            .groupBy("station", "yy", "run").agg(F.count(F.lit(1)).alias("length")))
+    longest = runs.groupBy("station", "yy").agg(F.max("length").alias("max_dry_spell"))
+    counts = (daily.groupBy("station", "yy")
+              .agg(F.count(F.lit(1)).alias("n_days"), F.count(F.when(~F.col("wet"), 1)).alias("n_dry_days")))
+    return (counts.join(longest, ["station", "yy"], "left")
+            .select("station", "yy", "n_days", "n_dry_days",
+                    F.coalesce(F.col("max_dry_spell"), F.lit(0)).cast("bigint").alias("max_dry_spell")))

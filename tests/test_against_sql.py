@@ -6,6 +6,8 @@ from tests.frames import assert_same_rows, data_dir, duck, rows_of_duck, rows_of
 from pluvia.plans import (
     catalogue,
     catalogue_sql,
+    drought,
+    drought_sql,
     forecast,
     forecast_sql,
     history,
@@ -30,6 +32,8 @@ CASES = [
     (history.country_precip_ranking, history_sql.TOP_TEN_COUNTRIES_PER_YEAR),
     (history.country_year_trend, history_sql.COUNTRY_TREND),
     (history.history_by_country_quality_filtered, history_sql.COUNTRY_YEAR_HISTORY_QUALITY_FILTERED),
+    (drought.station_consecutive_dry_days, drought_sql.STATION_DRY_SPELLS),
+    (drought.country_drought_years, drought_sql.COUNTRY_DROUGHT_YEARS),
     (quality.element_year_means, quality_sql.ELEMENT_YEAR_MEANS),
     (quality.station_month_prcp_means, quality_sql.STATION_MONTH_MEANS),
     (quality.station_year_coverage, quality_sql.STATION_YEAR_COVERAGE),
