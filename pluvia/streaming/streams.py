@@ -146,6 +146,11 @@ def _cutoff(yy):
     return F.make_timestamp_ntz(yy + 1, F.lit(4), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
 
 
+def _ntz(value):
+    """A timestamp literal without time zone, independent of the session's zone."""
+    return F.to_timestamp_ntz(F.lit(value.isoformat(sep=" ")))
+
+
 def cutoff_state(stream: DataFrame) -> DataFrame:
     """Running per-station-year counts for the cutoff rule, kept in the state store.
 
@@ -182,17 +187,17 @@ def _cutoff_writer(spark: SparkSession, table: str, delay_seconds: int):
          .parquet(clock_log))
         if clock is None:
             return
-        horizon = F.lit(clock) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+        delay = F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+        horizon = _ntz(clock) - delay
         state = spark.read.schema(RUNNING_SCHEMA).parquet(running)
         is_closed = (_cutoff(F.col("yy")) <= horizon) & (F.col("n_counted") > 0)
         # Station-years that close with this batch, or that were closed and changed in it.
-        newly = _cutoff(F.col("yy")) > (F.lit(prev) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")) \
-            if prev is not None else F.lit(True)
+        newly = _cutoff(F.col("yy")) > (_ntz(prev) - delay) if prev is not None else F.lit(True)
         touched = null_safe_key_join(state, rows.select("station", "yy"), ["station", "yy"], "left_semi")
         emit = (state.where(is_closed & newly).unionByName(touched.where(is_closed)).distinct()
                 .select("station",
                         F.when(F.col("n_values") > 0, F.col("value_sum") / F.col("n_values")).alias("avg_prcp"),
-                        "n_late", F.lit(clock).alias("closed_at"), "yy"))
+                        "n_late", _ntz(clock).alias("closed_at"), "yy"))
         upsert_by_key(spark, closed, emit, ["station", "yy"], "yy",
                       f"{closed}/_staging/stream={batch_id}", CLOSED_SCHEMA)
 
