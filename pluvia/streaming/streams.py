@@ -137,7 +137,7 @@ def read_country_year_table(spark: SparkSession, table: str) -> DataFrame:
 
 RUNNING_SCHEMA = ("station string, value_sum double, n_values bigint, n_counted bigint, n_late bigint, "
                   "last_loaded timestamp_ntz, yy int")
-CLOSED_SCHEMA = "station string, avg_prcp double, n_late bigint, closed_at timestamp_ntz, yy int"
+CLOSED_SCHEMA = "station string, avg_prcp double, n_late bigint, as_of timestamp_ntz, yy int"
 CLOCK_SCHEMA = "clock timestamp_ntz, batch_id bigint"
 
 
@@ -193,11 +193,12 @@ def _cutoff_writer(spark: SparkSession, table: str, delay_seconds: int):
         is_closed = (_cutoff(F.col("yy")) <= horizon) & (F.col("n_counted") > 0)
         # Station-years that close with this batch, or that were closed and changed in it.
         newly = _cutoff(F.col("yy")) > (_ntz(prev) - delay) if prev is not None else F.lit(True)
-        touched = null_safe_key_join(state, rows.select("station", "yy"), ["station", "yy"], "left_semi")
+        touched = null_safe_key_join(state.where(partition_filter("yy", partition_values(rows, "yy"))),
+                                     rows.select("station", "yy"), ["station", "yy"], "left_semi")
         emit = (state.where(is_closed & newly).unionByName(touched.where(is_closed)).distinct()
                 .select("station",
                         F.when(F.col("n_values") > 0, F.col("value_sum") / F.col("n_values")).alias("avg_prcp"),
-                        "n_late", _ntz(clock).alias("closed_at"), "yy"))
+                        "n_late", _ntz(clock).alias("as_of"), "yy"))
         upsert_by_key(spark, closed, emit, ["station", "yy"], "yy",
                       f"{closed}/_staging/stream={batch_id}", CLOSED_SCHEMA)
 
@@ -211,8 +212,9 @@ def start_cutoff_means(spark: SparkSession, stream: DataFrame, table: str, check
     Running counts are upserted into ``<table>/_running`` each micro-batch. A station-year
     enters ``table`` once the arrival clock (latest ``loaded_at`` seen, less
     ``delay_seconds`` for readings arriving out of order) passes its cutoff; readings
-    loaded after the cutoff only raise its ``n_late``. Station-years with no counted
-    reading never appear. A replayed micro-batch rewrites the same rows.
+    loaded after the cutoff only raise its ``n_late``; ``as_of`` is the clock when a row
+    was last written. Station-years with no counted reading never appear. A replayed
+    micro-batch rewrites the same rows.
     """
     writer = (cutoff_state(stream).writeStream.outputMode("update")
               .foreachBatch(_cutoff_writer(spark, table, delay_seconds)))
