@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +19,6 @@ from pluvia.plans.training import build_features_job, feature_rows, train_and_ev
 from pluvia.session import run_dir
 from pluvia.sources.files import COUNTRY_VALUE_CSV, read_csv, write_csv_by_year, write_single_csv
 
-log = logging.getLogger(__name__)
-
 # Unscaling range of the country forecast in the layout of older exports.
 LEGACY_LABEL_BOUNDS = (0.0, 8000.0)
 
@@ -78,7 +74,7 @@ def catalogue_bounds(stations: DataFrame, model: mdl.LinearModel) -> feat.Bounds
 
 
 def forecast_by_country_job(spark: SparkSession, obs: DataFrame, station_lines: DataFrame,
-                            country_lines_countries: DataFrame, year: int, output: str,
+                            countries: DataFrame, year: int, output: str,
                             mode: str = "errorifexists", preset: str = "final") -> DataFrame:
     """Main entry point: features, training, evaluation and the country forecast for ``year``.
 
@@ -90,15 +86,11 @@ def forecast_by_country_job(spark: SparkSession, obs: DataFrame, station_lines:
     build_features_job(spark, obs, station_lines, output, mode)
     fit = train_and_evaluate_job(spark, f"{output}/features", f"{output}/model", mode, preset)
     stations = spark.read.parquet(f"{output}/stations/stations")
-    path = write_country_forecast(country_forecast(stations, country_lines_countries, fit.model, year),
+    path = write_country_forecast(country_forecast(stations, countries, fit.model, year),
                                   output, year, mode)
     return read_country_forecast(spark, path)
 
 
-def _default_model(t: Tables) -> mdl.LinearModel:
-    return mdl.select_model(t.saved_models())
-
-
 def forecast_by_country(spark: SparkSession, tables_dir: str, year: int = COUNTRY_FORECAST_YEAR) -> DataFrame:
     """Train the final preset from the raw tables and forecast mean precipitation per country."""
     t = Tables(spark, tables_dir)

@@ -140,3 +140,17 @@ def test_model_store_round_trip(spark, scratch):
     models.save_models(df, f"{scratch}/models")
     back = models.load_models(spark, f"{scratch}/models")
     assert back.collect() == df.collect()
+
+
+def test_read_observations_from_headerless_csv(spark, scratch):
+    from pluvia.sources.observations import read_observations
+    from tests.conftest import FIXTURE_READINGS, fixture_readings
+
+    path = f"{scratch}/daily.csv"
+    with open(path, "w") as fh:
+        fh.write(FIXTURE_READINGS + "\nBADROW,notadate,PRCP,1,,,,\n")
+    got = read_observations(spark, path, fmt="csv")
+    assert got.columns == schemas.OBSERVATION_COLUMNS
+    rows = [tuple(r) for r in got.collect()]
+    want = [r[:8] + (None,) for r in fixture_readings()] + [("BADROW", None, "PRCP", 1, None, None, None, None, None)]
+    assert sorted(rows, key=str) == sorted(want, key=str)
