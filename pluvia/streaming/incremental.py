@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvia import schemas
-from pluvia.functions import year_of
 from pluvia.operators import climate
 from pluvia.operators.readings import current_readings
 from pluvia.streaming.tables import (
@@ -26,7 +25,7 @@ from pluvia.streaming.tables import (
 )
 
 MEANS_SCHEMA = "station string, prcp_sum bigint, n_values bigint, n_rows bigint, yy int"
-CURRENT_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.OBSERVATIONS.fields) + ", yy int"
+CURRENT_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.OBSERVATIONS.fields) + ", ym int"
 FEATURES_SCHEMA = "avg_prcp double, station string, latitude double, longitude double, yy int"
 CATALOGUE_SCHEMA = "station string, latitude double, longitude double"
 
@@ -118,25 +117,32 @@ def read_station_year_means(spark: SparkSession, table: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # Current readings
 
+def _year_month(date: str = "date"):
+    """``yyyyMM`` of a ``yyyyMMdd`` date: the partition of the current-readings table."""
+    return F.floor(F.col(date) / F.lit(100)).cast("int")
+
+
 def upsert_observation_corrections(spark: SparkSession, batch: DataFrame, table: str, batch_id: str) -> bool:
     """Merge re-delivered and re-issued readings into the table of current readings.
 
-    Per reading identity the latest ``loaded_at`` wins (then the greatest value); the
-    table is partitioned by the reading's year, which every version of a reading shares,
-    so only the years in the batch are rewritten. Returns False for a replayed batch.
+    Per reading identity the latest ``loaded_at`` wins (then the greatest value). The
+    table is partitioned by the reading's month (``ym``), which every version of a
+    reading shares, so a batch rewrites only the months it touches: for a daily feed,
+    the current month and the few months late readings fall in, not whole years.
+    Returns False for a replayed batch.
     """
     if batch_applied(spark, table, batch_id):
         return False
 
     def compute():
-        delta = _materialized(spark, current_readings(batch).withColumn("yy", year_of("date")),
+        delta = _materialized(spark, current_readings(batch).withColumn("ym", _year_month()),
                               _delta_path(table, batch_id))
-        years = partition_values(delta, "yy")
+        months = partition_values(delta, "ym")
         old = read_or_none(spark, table, CURRENT_SCHEMA)
-        rows = delta if old is None or not years else old.where(partition_filter("yy", years)).unionByName(delta)
-        return current_readings(rows.drop("yy")).withColumn("yy", year_of("date"))
+        rows = delta if old is None or not months else old.where(partition_filter("ym", months)).unionByName(delta)
+        return current_readings(rows.drop("ym")).withColumn("ym", _year_month())
 
-    publish_staging(spark, table, "yy", _staged(spark, table, batch_id, compute))
+    publish_staging(spark, table, "ym", _staged(spark, table, batch_id, compute))
     record_batch(spark, table, batch_id)
     return True
 
@@ -188,15 +194,17 @@ def refresh_features(spark: SparkSession, batch: DataFrame, stations: DataFrame,
     batch_years = partition_values(spark.read.parquet(_delta_path(means_table, batch_id)), "yy")
     old_cat = read_or_none(spark, f"{cat_path}/current", CATALOGUE_SCHEMA)
     changed = changed_stations(old_cat, stations)
-    changed_years = partition_values(means.join(changed, "station", "left_semi"), "yy")
+    catalogue_changed = old_cat is None or changed.limit(1).count() > 0
+    changed_years = partition_values(means.join(changed, "station", "left_semi"), "yy") if catalogue_changed else []
     years = sorted(set(batch_years) | set(changed_years), key=lambda v: (v is None, v))
     if years:
         rows = (means.where(partition_filter("yy", years))
                 .join(stations.select("station", "latitude", "longitude"), "station")
                 .select("avg_prcp", "station", "latitude", "longitude", "yy"))
         overwrite_partitions(spark, rows, table, "yy", f"{table}/_staging/features={batch_id}")
-    stations.write.mode("overwrite").parquet(f"{cat_path}/next")
-    spark.read.parquet(f"{cat_path}/next").write.mode("overwrite").parquet(f"{cat_path}/current")
+    if catalogue_changed:
+        stations.write.mode("overwrite").parquet(f"{cat_path}/next")
+        spark.read.parquet(f"{cat_path}/next").write.mode("overwrite").parquet(f"{cat_path}/current")
     record_batch(spark, table, batch_id)
     return True
 
