@@ -37,8 +37,9 @@ def prepare_stations_job(spark: SparkSession, lines: DataFrame, output: str,
     """Parse the catalogue and store it as Parquet and as three-space station text.
 
     The parsed rows are written to Parquet first and the text copy is taken from that
-    table, so the lines are parsed once. With ``report`` the lines are also counted:
-    total, blank, malformed (dropped) and kept; malformed lines never fail the job.
+    table, so the lines are parsed once. With ``report`` the lines are also counted
+    (total, blank, malformed and dropped, kept) into ``<output>/report``; malformed lines
+    never fail the job.
     """
     parquet_path, text_path = f"{output}/stations", f"{output}/stationtextformat"
     write_table(cat.read_stations(lines), parquet_path, mode)
@@ -46,7 +47,9 @@ def prepare_stations_job(spark: SparkSession, lines: DataFrame, output: str,
     write_station_text(stations, text_path, mode)
     if not report:
         return PreparedStations(parquet_path, text_path, None, None, None, None)
-    r = cat.catalogue_report(lines).first()
+    report = cat.catalogue_report(lines)
+    report.write.mode(mode).parquet(f"{output}/report")
+    r = spark.read.parquet(f"{output}/report").first()
     if r["n_malformed"]:
         log.warning("catalogue: dropped %d malformed of %d lines", r["n_malformed"], r["n_lines"])
     return PreparedStations(parquet_path, text_path, r["n_lines"], r["n_blank"], r["n_malformed"], r["n_kept"])

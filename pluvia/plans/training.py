@@ -59,15 +59,26 @@ def train_and_evaluate_job(spark: SparkSession, features_path: str, model_path:
     """Training entry point: read the feature table, fit, evaluate and save the model.
 
     The model store receives weights, intercept and all eight scaling bounds together, so
-    scoring never recomputes bounds. Fails on an empty training split or non-finite weights.
+    scoring never recomputes bounds; the test error and split sizes are reported in
+    ``<model_path>_evaluation``. Fails on an empty training split or non-finite weights.
     """
     fit = mdl.fit_model(read_features(spark, features_path), preset)
     log.info("preset %s: test mean squared error %.6g on %d rows (trained on %d)",
              preset, fit.test_mse, fit.n_test, fit.n_train)
     save_models(mdl.models_frame(spark, [fit.model]), model_path, mode)
+    evaluation_frame(spark, fit).write.mode(mode).parquet(f"{model_path}_evaluation")
     return fit
 
 
+def evaluation_frame(spark: SparkSession, fit: mdl.FitResult) -> DataFrame:
+    """One row reporting a fit: model id, preset, split sizes and test error (scaled units)."""
+    m = fit.model
+    return spark.createDataFrame(
+        [(m.model_id, m.preset, fit.n_train, fit.n_test, fit.test_mse, m.iterations, m.converged)],
+        "model_id bigint, preset string, n_train bigint, n_test bigint, test_mse double, "
+        "iterations int, converged boolean")
+
+
 def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature table: station-year mean precipitation with station coordinates."""
     return _features(spark, tables_dir, "build_features")

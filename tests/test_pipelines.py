@@ -25,6 +25,8 @@ def test_forecast_by_country_writes_everything_and_respects_mode(spark, scratch)
     assert spark.read.parquet(f"{out}/features").count() > 0
     model = spark.read.parquet(f"{out}/model").first()
     assert model.preset == "final" and len(model.weights) == 3
+    evaluation = spark.read.parquet(f"{out}/model_evaluation").first()
+    assert evaluation.model_id == model.model_id and evaluation.n_train > evaluation.n_test > 0
     assert len(_parts(f"{out}/prediction/2020", ".csv")) == 1
     assert len(_parts(f"{out}/stations/stationtextformat")) == 1
     with pytest.raises(Exception):
@@ -57,6 +59,7 @@ def test_prepare_stations_reports_malformed_lines(spark, scratch):
     r = catalogue.prepare_stations_job(spark, t.station_lines(), f"{scratch}/p")
     assert r.n_lines == r.n_blank + r.n_malformed + r.n_kept
     assert r.n_malformed > 0 and r.n_kept == spark.read.parquet(r.parquet_path).count()
+    assert spark.read.parquet(f"{scratch}/p/report").first().n_malformed == r.n_malformed
 
 
 def _plan(df):
