@@ -173,16 +173,19 @@ def _finish(w: np.ndarray, p: Preset, bounds: Bounds, iterations, converged) ->
                        trained_at=_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0))
 
 
-def fit_model(features: DataFrame, preset_name="final", split: str = "hash") -> FitResult:
+def fit_model(features: DataFrame, preset_name="final", split: str = "hash", checkpoint: bool = False) -> FitResult:
     """Take bounds, scale, split, fit and evaluate on the trainable feature rows.
 
     Bounds come from all trainable rows, before the split. ``split="hash"`` uses the
     stable key hash; ``split="random"`` uses ``DataFrame.randomSplit`` with the preset's
     seed, whose membership depends on partitioning. Two aggregations run over the data:
-    one for the bounds and one for the moments of both splits.
+    one for the bounds and one for the moments of both splits. Pass a feature table read
+    from storage, or ``checkpoint=True`` for a DataFrame still computed from the readings:
+    its rows are then checkpointed to the session's checkpoint folder first, so the two
+    passes do not both recompute it and a lost executor does not replay the whole lineage.
     """
     p = get_preset(preset_name)
-    rows = trainable_rows(features)
+    rows = trainable_rows(features.checkpoint() if checkpoint else features)
     bounds = feature_bounds(rows, p)
     scaled = scale_features(rows, bounds, p.scale)
     if split == "hash":

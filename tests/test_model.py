@@ -149,3 +149,15 @@ def test_exact_country_forecast_matches_brute_force(spark, features):
     want = st.merge(co, on="code").groupby("country")["pred"].mean()
     got = forecast.forecast_by_country_exact(spark, d).toPandas().set_index("country")["avg_prcp"]
     pd.testing.assert_series_equal(got.sort_index(), want.sort_index(), check_names=False, rtol=1e-6)
+
+
+def test_fit_on_a_lazy_frame_with_checkpoint(spark):
+    from pluvia.plans.tables import Tables
+    from pluvia.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    t = Tables(spark, data_dir("sf0.001"))
+    lazy = training.feature_rows(t.observations(), t.stations())
+    a = mdl.fit_model(lazy, "final", checkpoint=True)
+    b = mdl.fit_model(lazy, "final")
+    assert a.model.weights == b.model.weights and a.test_mse == b.test_mse
