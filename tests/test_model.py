@@ -62,15 +62,18 @@ def test_exact_fit_matches_lstsq(features):
     assert fit.test_mse == pytest.approx(float(((y[~train] - x[~train] @ w) ** 2).mean()), rel=1e-6)
 
 
-def test_final_preset_matches_mllib(spark, features):
+@pytest.mark.parametrize("preset", ["final", "prototype"])
+def test_presets_match_mllib(spark, features, preset):
     from pyspark.mllib.regression import LabeledPoint, LinearRegressionWithSGD
 
-    x, y, train = _scaled_rows(features, "final")
+    p = feat.PRESETS[preset]
+    x, y, train = _scaled_rows(features, preset)
     points = spark.sparkContext.parallelize(
         [LabeledPoint(float(v), [float(a) for a in row[:3]]) for v, row in zip(y[train], x[train])], 4)
-    ref = LinearRegressionWithSGD.train(points, iterations=500, step=1.0, regType="l2", regParam=10.0,
-                                        intercept=True, convergenceTol=0.001)
-    fit = mdl.fit_model(features, "final")
+    ref = LinearRegressionWithSGD.train(points, iterations=p.iterations, step=p.step,
+                                        regType="l2" if p.reg_param else None, regParam=p.reg_param,
+                                        intercept=p.intercept, convergenceTol=p.tolerance)
+    fit = mdl.fit_model(features, preset)
     np.testing.assert_allclose(list(fit.model.weights), ref.weights.toArray(), rtol=1e-6, atol=1e-10)
     assert fit.model.intercept == pytest.approx(ref.intercept, rel=1e-6, abs=1e-10)
 
