@@ -17,7 +17,7 @@ from pluvia.plans.tables import (
 )
 from pluvia.plans.training import build_features_job, feature_rows, train_and_evaluate_job
 from pluvia.session import run_dir
-from pluvia.sources.files import COUNTRY_VALUE_CSV, read_csv, write_csv_by_year, write_single_csv
+from pluvia.sources.files import COUNTRY_VALUE_CSV, read_csv, write_single_csv
 
 # Unscaling range of the country forecast in the layout of older exports.
 LEGACY_LABEL_BOUNDS = (0.0, 8000.0)
@@ -135,25 +135,35 @@ def forecast_by_station(spark: SparkSession, tables_dir: str, model_id: int | No
     return station_forecast(stations, model, year)
 
 
-def multi_year_country_forecast(spark: SparkSession, tables_dir: str, model_id: int | None = None,
-                                years=MULTI_YEAR_FORECAST_YEARS) -> DataFrame:
-    """Country forecasts for several years from one saved model, in one plan.
+def multi_year_forecast_job(spark: SparkSession, stations: DataFrame, countries: DataFrame, model: mdl.LinearModel,
+                            years, output: str, mode: str = "errorifexists") -> DataFrame:
+    """Country forecasts for several years from one model, without retraining per year.
 
     The catalogue rows are expanded by the (deduplicated) year list with ``explode``, so
-    every year is scored in the same scan, and one CSV file per year is written under
-    ``prediction/yy=<year>``.
+    every year is scored in one scan; the result is stored once as Parquet
+    (``<output>/forecast``) and each year is then written as one CSV file under
+    ``<output>/prediction/<year>`` from that table. Returns the stored table.
     """
-    t = Tables(spark, tables_dir)
-    model = mdl.select_model(t.saved_models(), model_id)
     ys = sorted({int(y) for y in years})
-    grid = t.stations().select("station", F.explode(F.array(*[F.lit(y) for y in ys])).alias("yy"),
-                               "latitude", "longitude")
+    grid = stations.select("station", F.explode(F.array(*[F.lit(y) for y in ys])).alias("yy"),
+                           "latitude", "longitude")
     preds = mdl.predict(grid, model).select("station", "yy", "prediction")
-    result = (join_countries(preds, t.countries())
+    result = (join_countries(preds, countries)
               .groupBy("country", "yy").agg(F.avg("prediction").alias("avg_prcp")))
-    out = run_dir(spark, "multi_year_country_forecast")
-    write_csv_by_year(result.select("country", "avg_prcp", "yy"), f"{out}/prediction")
-    return hist.read_history_export(spark, f"{out}/prediction")
+    result.write.mode(mode).parquet(f"{output}/forecast")
+    stored = spark.read.parquet(f"{output}/forecast")
+    for y in ys:
+        write_country_forecast(stored.where(F.col("yy") == F.lit(y)), output, y, mode)
+    return stored.select("country", F.col("yy").cast("int").alias("yy"), "avg_prcp")
+
+
+def multi_year_country_forecast(spark: SparkSession, tables_dir: str, model_id: int | None = None,
+                                years=MULTI_YEAR_FORECAST_YEARS) -> DataFrame:
+    """Country forecasts for several target years from one saved model (lowest id by default)."""
+    t = Tables(spark, tables_dir)
+    model = mdl.select_model(t.saved_models(), model_id)
+    return multi_year_forecast_job(spark, t.stations(), t.countries(), model, years,
+                                   run_dir(spark, "multi_year_country_forecast"))
 
 
 def forecast_vs_history(spark: SparkSession, tables_dir: str, model_id: int | None = None,

@@ -94,3 +94,14 @@ def test_fixed_years_reach_the_scan(spark):
 def test_training_reads_the_written_feature_table(spark):
     fit = training.fit_linear_model_final(spark, data_dir("sf0.001")).first()
     assert fit.iterations >= 1 and len(fit.weights) == 3
+
+
+def test_multi_year_forecast_writes_one_file_per_year(spark, scratch):
+    from pluvia.operators import model as mdl
+
+    t = Tables(spark, data_dir("sf0.001"))
+    m = mdl.select_model(t.saved_models())
+    rows = forecast.multi_year_forecast_job(spark, t.stations(), t.countries(), m, [2026, 2025, 2026], scratch)
+    assert {r.yy for r in rows.collect()} == {2025, 2026}
+    assert sorted(os.listdir(f"{scratch}/prediction")) == ["2025", "2026"]
+    assert all(len(_parts(f"{scratch}/prediction/{y}", ".csv")) == 1 for y in ("2025", "2026"))
