@@ -31,8 +31,8 @@ def scratch():
 
 LOADED = dt.datetime(2002, 6, 1, 12, 0, 0)
 
-# Hand-sized readings: PRCP with a flagged reading, a NULL, an all-NULL year, a station
-# without a country and one missing from the catalogue.
+# Hand-sized readings made up for the tests: PRCP with a flagged reading, a NULL, an all-NULL
+# year, a station without a country and one missing from the catalogue.
 FIXTURE_READINGS = """\
 USC00000001,20000101,PRCP,10,,,0,0700
 USC00000001,20000102,PRCP,20,,,0,0700
@@ -49,6 +49,7 @@ GAM00000004,20010801,PRCP,,,,S,
 ZZM00000006,20000101,PRCP,8,,,S,
 FRM00000007,20000101,PRCP,6,,,E,"""
 
+# Catalogue and country lines made up for the tests.
 FIXTURE_STATIONS = [
     "USC00000001  40.0000 -100.0000  500.0 KS PLAINS ONE",
     "USC00000002  30.0000  -90.0000    5.0 LA DELTA TWO",

@@ -13,6 +13,7 @@ def reading(station, date, value, obstime=None, element="PRCP"):
 
 
 def test_dry_spells(spark):
+    # Readings made up for the test.
     rows = [
         # Station A: 2020-02-27..03-02 dry except 03-01 wet; 02-29 exists in 2020.
         reading("A", 20200227, 0), reading("A", 20200228, 0), reading("A", 20200229, 0),

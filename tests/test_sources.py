@@ -14,7 +14,7 @@ def lines(spark, items):
     return spark.createDataFrame([(x,) for x in items], "line string")
 
 
-# Catalogue lines as a station list delivers them, with the usual defects; names invented.
+# Catalogue lines with the usual defects, made up for the test (ids and names are not real stations).
 ODD_STATION_LINES = [
     "",
     "    ",
@@ -56,7 +56,7 @@ def test_zero_defaults(spark):
     assert got["AAX00000005"] == (None, 30.0)
 
 
-# Country lines with trailing blanks, a carriage return, tabs and odd names; names invented.
+# Country lines with trailing blanks, a carriage return, tabs and odd names, made up for the test.
 ODD_COUNTRY_LINES = [
     "AA Alpha Land   ",
     "BB Beta, The\r",
