@@ -35,7 +35,7 @@ def stream_station_year_means(spark: SparkSession, tables_dir: str) -> DataFrame
     """Station-year means kept current from the readings stream."""
     out = run_dir(spark, "stream_station_year_means")
     streams.run_to_completion([streams.start_station_year_means(
-        spark, _stream(spark, tables_dir), f"{out}/station_year", f"{out}/checkpoint")])
+        _stream(spark, tables_dir), f"{out}/station_year", f"{out}/checkpoint")])
     return streams.read_station_year_table(spark, f"{out}/station_year")
 
 
@@ -44,7 +44,7 @@ def stream_country_year_means(spark: SparkSession, tables_dir: str) -> DataFrame
     out = run_dir(spark, "stream_country_year_means")
     countries = Tables(spark, tables_dir).countries()
     streams.run_to_completion([streams.start_station_year_means(
-        spark, _stream(spark, tables_dir), f"{out}/station_year", f"{out}/checkpoint",
+        _stream(spark, tables_dir), f"{out}/station_year", f"{out}/checkpoint",
         countries=countries, country_table=f"{out}/country_year")])
     return streams.read_country_year_table(spark, f"{out}/country_year")
 
@@ -53,7 +53,7 @@ def stream_station_year_means_late_cutoff(spark: SparkSession, tables_dir: str)
     """Station-year means closed at 1 April of the following year, from the readings stream."""
     out = run_dir(spark, "stream_station_year_means_late_cutoff")
     streams.run_to_completion([streams.start_cutoff_means(
-        spark, _stream(spark, tables_dir), f"{out}/closed", f"{out}/checkpoint")])
+        _stream(spark, tables_dir), f"{out}/closed", f"{out}/checkpoint")])
     return streams.read_cutoff_means(spark, f"{out}/closed")
 
 

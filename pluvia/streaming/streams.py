@@ -87,8 +87,9 @@ def station_year_state(stream: DataFrame) -> DataFrame:
             .agg(F.avg("prcp").alias("avg_prcp"), F.count("prcp").alias("n_values")))
 
 
-def _station_year_writer(spark: SparkSession, table: str, countries: DataFrame | None, country_table: str | None):
+def _station_year_writer(table: str, countries: DataFrame | None, country_table: str | None):
     def write(updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
         rows = updates.select("station", "avg_prcp", "n_values", "yy")
         upsert_by_key(spark, table, rows, ["station", "yy"], "yy",
                       f"{table}/_staging/stream={batch_id}", STATION_YEAR_SCHEMA)
@@ -108,7 +109,7 @@ def _station_year_writer(spark: SparkSession, table: str, countries: DataFrame |
     return write
 
 
-def start_station_year_means(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str,
+def start_station_year_means(stream: DataFrame, table: str, checkpoint: str,
                              trigger: dict | None = None, countries: DataFrame | None = None,
                              country_table: str | None = None) -> StreamingQuery:
     """Keep a station-year means table current from the readings stream.
@@ -120,7 +121,7 @@ def start_station_year_means(spark: SparkSession, stream: DataFrame, table: str,
     carries the same values, so upserting it again changes nothing.
     """
     writer = (station_year_state(stream).writeStream.outputMode("update")
-              .foreachBatch(_station_year_writer(spark, table, countries, country_table)))
+              .foreachBatch(_station_year_writer(table, countries, country_table)))
     return _start(writer, checkpoint, trigger)
 
 
@@ -170,10 +171,11 @@ def cutoff_state(stream: DataFrame) -> DataFrame:
                  F.max("loaded_at").alias("last_loaded")))
 
 
-def _cutoff_writer(spark: SparkSession, table: str, delay_seconds: int):
+def _cutoff_writer(table: str, delay_seconds: int):
     running, closed, clock_log = f"{table}/_running", table, f"{table}/_clock"
 
     def write(updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
         rows = updates.select("station", "value_sum", "n_values", "n_counted", "n_late", "last_loaded", "yy")
         upsert_by_key(spark, running, rows, ["station", "yy"], "yy",
                       f"{running}/_staging/stream={batch_id}", RUNNING_SCHEMA)
@@ -205,7 +207,7 @@ def _cutoff_writer(spark: SparkSession, table: str, delay_seconds: int):
     return write
 
 
-def start_cutoff_means(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str,
+def start_cutoff_means(stream: DataFrame, table: str, checkpoint: str,
                        trigger: dict | None = None, delay_seconds: int = 86400) -> StreamingQuery:
     """Station-year means that close at 1 April of the following year.
 
@@ -217,7 +219,7 @@ def start_cutoff_means(spark: SparkSession, stream: DataFrame, table: str, check
     micro-batch rewrites the same rows.
     """
     writer = (cutoff_state(stream).writeStream.outputMode("update")
-              .foreachBatch(_cutoff_writer(spark, table, delay_seconds)))
+              .foreachBatch(_cutoff_writer(table, delay_seconds)))
     return _start(writer, checkpoint, trigger)
 
 

@@ -105,3 +105,14 @@ def test_multi_year_forecast_writes_one_file_per_year(spark, scratch):
     assert {r.yy for r in rows.collect()} == {2025, 2026}
     assert sorted(os.listdir(f"{scratch}/prediction")) == ["2025", "2026"]
     assert all(len(_parts(f"{scratch}/prediction/{y}", ".csv")) == 1 for y in ("2025", "2026"))
+
+
+def test_incremental_reads_prune_untouched_years(spark, scratch):
+    from pluvia.streaming import incremental as inc
+    from pluvia.streaming.tables import partition_filter
+
+    t = Tables(spark, data_dir("sf0.001"))
+    inc.refresh_station_year_means(spark, t.observations(), f"{scratch}/m", "0000")
+    old = spark.read.schema(inc.MEANS_SCHEMA).parquet(f"{scratch}/m").where(partition_filter("yy", [2001, None]))
+    plan = _plan(old)
+    assert "PartitionFilters: [" in plan and "yy" in plan.split("PartitionFilters: [")[1].split("]")[0]

@@ -57,7 +57,7 @@ def test_stream_means_restart(spark, scratch, odd):
     for write_part in _feed_in_parts(t.observations(), src, 3):
         write_part()
         streams.run_to_completion([streams.start_station_year_means(
-            spark, streams.read_observation_stream(spark, f"{src}/*"), f"{scratch}/sy", f"{scratch}/ck",
+            streams.read_observation_stream(spark, f"{src}/*"), f"{scratch}/sy", f"{scratch}/ck",
             countries=t.countries(), country_table=f"{scratch}/cy")])
     from pluvia.operators import climate
     want = climate.station_year_mean(climate.select_element(t.observations()), with_count=True)
@@ -72,7 +72,7 @@ def test_cutoff_stream_restart(spark, scratch, odd):
     for write_part in _feed_in_parts(t.observations(), src, 3):
         write_part()
         streams.run_to_completion([streams.start_cutoff_means(
-            spark, streams.read_observation_stream(spark, f"{src}/*"), f"{scratch}/closed", f"{scratch}/ck")])
+            streams.read_observation_stream(spark, f"{src}/*"), f"{scratch}/closed", f"{scratch}/ck")])
     from pluvia.streaming.jobs_sql import STATION_YEAR_MEAN_BEFORE_APRIL_CUTOFF
     from tests.frames import duck, rows_of_duck
     cols, got = rows_of_spark(streams.read_cutoff_means(spark, f"{scratch}/closed"))
