@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pluvia import schemas
@@ -72,9 +73,12 @@ def start_stream_ingest(stream: DataFrame, table: str, quarantine: str, checkpoi
             _start(rejected.option("path", quarantine), f"{checkpoint}/rejected", trigger)]
 
 
+ACCEPTED_SCHEMA = T.StructType(schemas.OBSERVATIONS.fields + [T.StructField("yy", T.IntegerType(), True)])
+
+
 def read_stream_table(spark: SparkSession, table: str) -> DataFrame:
     """Accepted rows of the streamed load, read through the sink's commit log."""
-    return spark.read.parquet(table).select(*schemas.OBSERVATION_COLUMNS, F.col("yy").cast("int").alias("yy"))
+    return spark.read.schema(ACCEPTED_SCHEMA).parquet(table).select(*ACCEPTED_SCHEMA.names)
 
 
 # ---------------------------------------------------------------------------------------
