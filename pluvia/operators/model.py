@@ -259,5 +259,5 @@ def select_model(models: DataFrame, model_id: int | None = None) -> LinearModel:
     else:
         row = models.where(F.col("model_id") == F.lit(model_id)).first()
     if row is None:
-        raise ValueError(f"model {model_id!r} not found")
+        raise ValueError("the model store is empty" if model_id is None else f"model {model_id} is not in the store")
     return LinearModel.from_row(row)
