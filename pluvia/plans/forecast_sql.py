@@ -15,7 +15,7 @@ from pluvia.plans.common_sql import (
     unscale,
     with_ctes,
 )
-from pluvia.plans.training_sql import final_fit_ctes
+from pluvia.plans.training_sql import exact_fit_ctes, final_fit_ctes
 
 
 def _station_predictions(year_expr: str) -> str:
@@ -93,7 +93,9 @@ FROM catalogue, model
 WHERE latitude < model.lat_min OR latitude > model.lat_max
    OR longitude < model.lon_min OR longitude > model.lon_max"""
 
-TRAINED_COUNTRY_FORECAST_2020 = "WITH RECURSIVE " + ",\n".join([*final_fit_ctes(), COUNTRIES]) + f""",
+def _trained_country_forecast(fit_ctes: list[str], recursive: bool) -> str:
+    head = "WITH RECURSIVE " if recursive else "WITH "
+    return head + ",\n".join([*fit_ctes, COUNTRIES]) + f""",
 preds AS (
     SELECT c.station,
            (fit.w1 * {scaled('2020', 'b.year_min', 'b.year_max', '3.0')}
@@ -105,3 +107,8 @@ preds AS (
 SELECT co.country, avg(p.prediction) AS avg_prcp
 FROM preds p JOIN countries co ON substr(p.station, 1, 2) = co.code
 GROUP BY co.country"""
+
+
+TRAINED_COUNTRY_FORECAST_2020 = _trained_country_forecast(final_fit_ctes(), recursive=True)
+
+EXACT_MODEL_COUNTRY_FORECAST_2020 = _trained_country_forecast(exact_fit_ctes(), recursive=False)

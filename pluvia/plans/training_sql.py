@@ -125,3 +125,47 @@ def final_fit_ctes() -> list[str]:
     """CTEs ending in ``b`` (bounds), ``s`` (scaled rows) and ``fit`` (final-preset weights)."""
     return [*_FEATURE_CTES, TRAINABLE, _bounds(1990, 2050), _scaled_rows(3.0, 0.8), _MOMENTS,
             _descent(500, 1.0, 10.0, True)]
+
+
+def _determinant(m: list[list[str]]) -> str:
+    """A determinant written out as its permutation expansion."""
+    from itertools import permutations
+
+    terms = []
+    for perm in permutations(range(len(m))):
+        inversions = sum(1 for i in range(len(perm)) for j in range(i + 1, len(perm)) if perm[i] > perm[j])
+        sign = "-" if inversions % 2 else "+"
+        terms.append(f"{sign} " + " * ".join(m[i][perm[i]] for i in range(len(m))))
+    return "(" + " ".join(terms) + ")"
+
+
+def _exact_fit_ctes() -> list[str]:
+    g = [["m.g11", "m.g12", "m.g13", "m.g14"],
+         ["m.g12", "m.g22", "m.g23", "m.g24"],
+         ["m.g13", "m.g23", "m.g33", "m.g34"],
+         ["m.g14", "m.g24", "m.g34", "1.0"]]
+    c = ["m.c1", "m.c2", "m.c3", "m.c4"]
+    cols = []
+    for j in range(4):
+        gj = [[c[i] if k == j else g[i][k] for k in range(4)] for i in range(4)]
+        cols.append(f"{_determinant(gj)} / {_determinant(g)} AS w{j + 1}")
+    solve = "fit AS (SELECT " + ",\n       ".join(cols) + " FROM m)"
+    return [*_FEATURE_CTES, TRAINABLE, _bounds(1990, 2050), _scaled_rows(3.0, 0.8), _MOMENTS, solve]
+
+
+def exact_fit_ctes() -> list[str]:
+    """CTEs ending in ``b`` (bounds), ``s`` (scaled rows) and ``fit`` (exact least-squares weights)."""
+    return _exact_fit_ctes()
+
+
+def _exact_fit_query() -> str:
+    return (with_ctes(*_exact_fit_ctes()) + """
+SELECT [fit.w1, fit.w2, fit.w3] AS weights, fit.w4 AS intercept,
+       (SELECT avg((label - (fit.w1 * year_s + fit.w2 * lat_s + fit.w3 * lon_s + fit.w4)) ^ 2)
+        FROM s WHERE NOT is_train) AS test_mse
+FROM fit""")
+
+
+# Exact least squares with intercept on the final preset's scaling and split, by Cramer's rule
+# on the normal equations.
+EXACT_LEAST_SQUARES_FIT = _exact_fit_query()

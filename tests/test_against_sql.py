@@ -22,6 +22,11 @@ from pluvia.plans import (
 from pluvia.streaming import jobs as streaming
 from pluvia.streaming import jobs_sql as streaming_sql
 
+# Solving the normal equations (LU in Spark's job, Cramer's rule in SQL) amplifies rounding
+# differences of the moments by the condition number of the moment matrix, so the exact fit
+# and the forecasts made with it agree to about 1e-8 rather than 1e-12.
+SOLVE_TOLERANCE = 1e-7
+
 CASES = [
     (history.station_year_mean, history_sql.STATION_YEAR_MEAN),
     (history.count_history_years, history_sql.HISTORY_YEAR_COUNT),
@@ -63,9 +68,11 @@ CASES = [
     (training.train_test_split, training_sql.FINAL_SPLIT),
     (training.fit_linear_model_final, training_sql.FINAL_PRESET_FIT),
     (training.fit_linear_model_prototype, training_sql.PROTOTYPE_PRESET_FIT),
+    (training.fit_least_squares_exact, training_sql.EXACT_LEAST_SQUARES_FIT, SOLVE_TOLERANCE),
     (training.train_and_evaluate, training_sql.TRAINED_FINAL_MODEL),
     (training.model_round_trip, training_sql.SAVED_MODELS),
     (forecast.forecast_by_country, forecast_sql.TRAINED_COUNTRY_FORECAST_2020),
+    (forecast.forecast_by_country_exact, forecast_sql.EXACT_MODEL_COUNTRY_FORECAST_2020, SOLVE_TOLERANCE),
     (forecast.forecast_by_country_saved_model, forecast_sql.COUNTRY_FORECAST_2020),
     (forecast.forecast_by_country_legacy_mode, forecast_sql.LEGACY_MODE_COUNTRY_FORECAST_2020),
     (forecast.forecast_by_station, forecast_sql.STATION_FORECAST_2016),
@@ -94,8 +101,9 @@ def tables(request):
     return d, duck(d)
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_sql(spark, tables, job, sql):
+@pytest.mark.parametrize("case", CASES, ids=[case[0].__name__ for case in CASES])
+def test_job_matches_sql(spark, tables, case):
+    job, sql, rel = (*case, 1e-9)[:3]
     d, con = tables
     cols, got = rows_of_spark(job(spark, d))
-    assert_same_rows(got, rows_of_duck(con, sql, cols), cols)
+    assert_same_rows(got, rows_of_duck(con, sql, cols), cols, rel=rel)
