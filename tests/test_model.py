@@ -164,3 +164,43 @@ def test_fit_on_a_lazy_frame_with_checkpoint(spark):
     a = mdl.fit_model(lazy, "final", checkpoint=True)
     b = mdl.fit_model(lazy, "final")
     assert a.model.weights == b.model.weights and a.test_mse == b.test_mse
+
+
+def test_random_split_fit_matches_row_by_row_descent(features):
+    p = feat.PRESETS["final"]
+    rows = feat.trainable_rows(features)
+    b = feat.feature_bounds(rows, p)
+    train, test = feat.scale_features(rows, b, p.scale).randomSplit([0.8, 0.2], seed=p.seed)
+
+    def arrays(df):
+        pdf = df.select("label", *mdl.FEATURES).toPandas()
+        x = np.hstack([pdf[list(mdl.FEATURES)].to_numpy(), np.ones((len(pdf), 1))])
+        return x, pdf["label"].to_numpy()
+
+    xt, yt = arrays(train)
+    xs, ys = arrays(test)
+    w, t, _ = _row_by_row_descent(xt, yt, p)
+    fit = mdl.fit_model(features, "final", split="random")
+    np.testing.assert_allclose(list(fit.model.weights) + [fit.model.intercept], w, rtol=1e-7, atol=1e-10)
+    assert fit.model.iterations == t and fit.n_train == len(yt) and fit.n_test == len(ys)
+    assert fit.test_mse == pytest.approx(float(((ys - xs @ w) ** 2).mean()), rel=1e-7)
+
+
+def test_exact_fit_recovers_a_linear_signal_on_held_out_rows(spark):
+    # Station-years made up for the test: a linear signal in year and position plus noise.
+    rng = np.random.default_rng(7)
+    rows = []
+    for i in range(120):
+        lat, lon = float(rng.uniform(-60, 70)), float(rng.uniform(-170, 170))
+        for yy in range(1995, 2010):
+            mean = 50 + 0.5 * (yy - 2000) + 0.3 * lat - 0.1 * lon + float(rng.normal(0, 1))
+            rows.append((mean, f"S{i:04d}", yy, lat, lon))
+    df = spark.createDataFrame(rows, "avg_prcp double, station string, yy int, latitude double, longitude double")
+    fit = mdl.fit_model(df, "exact")
+    b = fit.model.bounds
+    label_scale = 3.0 / (b.label_max - b.label_min)
+    noise_mse = (1.0 * label_scale) ** 2
+    assert fit.test_mse < 1.3 * noise_mse
+    pdf = df.toPandas()
+    baseline = float(((pdf.avg_prcp - pdf.avg_prcp.mean()) * label_scale).pow(2).mean())
+    assert fit.test_mse < 0.05 * baseline
