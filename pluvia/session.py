@@ -34,21 +34,26 @@ def build_session(master: str | None = None, app_name: str = "pluvia", shuffle_p
     return b.getOrCreate()
 
 
+_fallback_dirs: dict[int, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     When the session names none (a local session, as in tests), a fresh folder is
-    created and registered as the checkpoint folder; on a cluster the setting must point
-    at storage every executor can reach.
+    created and registered with ``SparkContext.setCheckpointDir``; on a cluster the
+    setting must point at storage every executor can reach.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     sc = _classic_context(spark)
     if not d and sc is not None:
         d = sc.getCheckpointDir()
+    if not d:
+        d = _fallback_dirs.get(id(spark))
     if not d:
         d = tempfile.mkdtemp(prefix="pluvia-work-")
         log.warning("spark.checkpoint.dir is unset; using %s, which only suits a single machine", d)
-        spark.conf.set("spark.checkpoint.dir", d)
+        _fallback_dirs[id(spark)] = d
     if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(d)
     return d.rstrip("/")
