@@ -183,3 +183,16 @@ def consecutive_dry_days(daily: DataFrame) -> DataFrame:
     return (counts.join(longest, ["station", "yy"], "left")
             .select("station", "yy", "n_days", "n_dry_days",
                     F.coalesce(F.col("max_dry_spell"), F.lit(0)).cast("bigint").alias("max_dry_spell")))
+
+
+def station_year_mean_covered(obs: DataFrame, min_days: int, element: str = PRCP) -> DataFrame:
+    """Station-year means restricted to years with at least ``min_days`` distinct reading days.
+
+    ``n_days`` counts distinct dates with a non-null value (as written, no calendar check);
+    the mean is over all non-null values of the year, as in the plain station-year mean.
+    """
+    readings = obs.where(F.col("element") == F.lit(element))
+    return (readings.groupBy("station", year_of("date").alias("yy"))
+            .agg(F.avg("value").alias("avg_prcp"), F.count("value").alias("n_values"),
+                 F.count_distinct(F.when(F.col("value").isNotNull(), F.col("date"))).alias("n_days"))
+            .where(F.col("n_days") >= F.lit(int(min_days))))

@@ -65,3 +65,12 @@ def stations_never_reporting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogued stations without any precipitation reading."""
     t = Tables(spark, tables_dir)
     return joins.stations_never_reporting(t.observations(), t.stations())
+
+
+# Distinct reading days a station-year needs for its mean to count as covered (about 80% of a year).
+MIN_COVERED_DAYS = 300
+
+
+def station_year_mean_covered(spark: SparkSession, tables_dir: str, min_days: int = MIN_COVERED_DAYS) -> DataFrame:
+    """Station-year mean precipitation only where the year has enough distinct reading days."""
+    return climate.station_year_mean_covered(Tables(spark, tables_dir).observations(), min_days)

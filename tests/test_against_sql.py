@@ -44,6 +44,7 @@ CASES = [
     (quality.station_year_coverage, quality_sql.STATION_YEAR_COVERAGE),
     (quality.quality_flag_counts, quality_sql.QUALITY_FLAG_COUNTS),
     (quality.station_year_mean_quality_filtered, quality_sql.STATION_YEAR_MEAN_QUALITY_FILTERED),
+    (quality.station_year_mean_covered, quality_sql.STATION_YEAR_MEAN_COVERED_300_DAYS),
     (quality.duplicate_readings_report, quality_sql.DUPLICATE_READINGS),
     (quality.station_year_mean_current, quality_sql.STATION_YEAR_MEAN_CURRENT),
     (quality.station_anomaly, quality_sql.STATION_ANOMALY),

@@ -47,3 +47,17 @@ def test_drought_flags(spark, fixture_dir):
     assert got[("United States", 2001)] == (2.5 / 31.25, True)
     assert got[("United States", 2000)] == (60 / 31.25, False)
     assert ("Gambia, The", 2001) not in got
+
+
+def test_covered_means_need_enough_reading_days(spark):
+    # Readings made up for the test: C reports 300 distinct days (one of them twice and one
+    # NULL on an extra day), D reports 299 days.
+    start = dt.date(2020, 1, 1)
+    days = [int((start + dt.timedelta(days=i)).strftime("%Y%m%d")) for i in range(301)]
+    rows = [reading("C", d, 2) for d in days[:300]] + [reading("C", days[0], 4, "1200"), reading("C", days[300], None)]
+    rows += [reading("D", d, 1) for d in days[:299]] + [reading("D", 20200230, 1)]
+    obs = spark.createDataFrame(rows, schemas.OBSERVATIONS)
+    got = {r.station: (r.n_days, r.n_values) for r in climate.station_year_mean_covered(obs, 300).collect()}
+    # D's impossible day 20200230 counts as written, which lifts it to 300 distinct dates.
+    assert got == {"C": (300, 301), "D": (300, 300)}
+    assert {r.station for r in climate.station_year_mean_covered(obs, 301).collect()} == set()
