@@ -7,7 +7,7 @@ import os
 import pytest
 
 from pluvia.operators import climate
-from pluvia.plans import catalogue, forecast, history, quality, training
+from pluvia.plans import catalogue, drought, forecast, history, quality, training
 from pluvia.plans.tables import Tables
 from tests.frames import data_dir
 
@@ -71,7 +71,9 @@ def _plan(df):
 
 @pytest.mark.parametrize("job", [history.station_year_mean, quality.quality_flag_counts,
                                  quality.station_year_mean_current, forecast.predict_saved_model,
-                                 forecast.residuals_by_country, history.country_precip_ranking])
+                                 forecast.residuals_by_country, history.country_precip_ranking,
+                                 quality.station_year_mean_covered, quality.approx_daily_prcp_quantiles,
+                                 drought.station_consecutive_dry_days, drought.country_drought_years])
 def test_plans_run_without_python_or_cartesian_products(spark, job):
     plan = _plan(job(spark, data_dir("sf0.01")))
     for op in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
