@@ -156,10 +156,11 @@ def estimate(measured: DataFrame, lang: str = "lang", source: str = "source", in
     """
     q = F.col(into)
     x = [f"x_{i}" for i in range(P)]
-    vectors = measured.where(~q["base_failed"]).select(
-        F.col(lang).cast("string").alias("lang"), F.col(source).cast("string").alias("source"),
+    vectors = measured.select(
+        (~q["base_failed"]).cast("long").alias("rows"), F.col(lang).cast("string").alias("lang"), F.col(source).cast("string").alias("source"),
         *(v.alias(c) for v, c in zip(_vector(q), x)))
-    vectors = stored(vectors.groupBy("lang", "source", *x).agg(F.count("*").alias("rows")), "quality-vectors")
+    # Counting before filtering has Spark measure each text once.
+    vectors = stored(vectors.groupBy("lang", "source", *x).agg(F.sum("rows").alias("rows")).where("rows > 0"), "quality-vectors")
     groups = stored(_groups(vectors), "quality-groups")
     own = F.col("v.lang").eqNullSafe(F.col("g.lang")) & F.col("v.source").eqNullSafe(F.col("g.source"))
     vectors = vectors.alias("v").join(groups.alias("g"), own).select("group", "rows", *x)
@@ -193,7 +194,8 @@ def estimate(measured: DataFrame, lang: str = "lang", source: str = "source", in
         if now is None or last - now < 1e-6:
             break
         last = now
-    return groups.join(best, "group").select("lang", "source", F.struct(*(c for c in best.columns if c != "group")).alias("estimate"))
+    found = F.struct(*(c for c in best.columns if c != "group")).alias("estimate")
+    return stored(groups.join(best, "group").select("lang", "source", found), "quality-estimates")
 
 
 def judge(measured: DataFrame, estimates: DataFrame, lang: str = "lang", source: str = "source",
@@ -211,7 +213,7 @@ def judge(measured: DataFrame, estimates: DataFrame, lang: str = "lang", source:
     distance, far = unused_name(measured, "distance"), math.sqrt(chi2_limit(TAIL))
     x = [unused_name(measured, f"x_{i}") for i in range(P)]
     counts = [q[f].alias(f) for f in measured.schema[into].dataType.names if f not in ("distance", "kept")]
-    kept = ~q["base_failed"] & (F.coalesce(F.col(distance), F.lit(0.0)) <= far)
+    kept = F.when(q["base_failed"], False).otherwise(F.coalesce(F.col(distance), F.lit(0.0)) <= far)
     return (measured.join(best, own, "left").withColumns(dict(zip(x, _vector(q))))
             .withColumn(distance, F.when(~q["base_failed"] & (e["n"] >= MIN_ROWS), F.sqrt(F.expr(_distance(x, f"{names[2]}.")))))
             .withColumn(into, F.struct(*counts, F.col(distance).alias("distance"), kept.alias("kept")))
