@@ -147,8 +147,9 @@ def build_filter(texts: DataFrame, tokens: int) -> CountFilter:
         return pa.table({"segment": parts["segment"][:1], "bits": pa.array([bits])})
 
     parts = texts.mapInArrow(pack, "segment int, grams binary, times binary")
-    built = dict(parts.groupBy("segment").applyInArrow(build, "segment int, bits binary").collect())
-    return CountFilter([bytes(built.get(s, b"")) for s in range(segments)])
+    built = stored(parts.groupBy("segment").applyInArrow(build, "segment int, bits binary"), "filter-segments")
+    bits = {segment: bits for segment, bits in built.toLocalIterator()}
+    return CountFilter([bits.get(s, b"") for s in range(segments)])
 
 
 def _log_probabilities(keys: np.ndarray, model: CountFilter, tokens: int, words: int) -> np.ndarray:
