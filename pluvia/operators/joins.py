@@ -1,8 +1,7 @@
 """Joins of measurements with the catalogue and the country list, and their gap reports.
 
-Dimensions are broadcast only behind a row-count check (:func:`bounded_broadcast`); past
-the bound the join is left to the planner, which shuffles both sides on the key, and
-adaptive execution may still switch to a broadcast once real sizes are known.
+Spark chooses how to join: it broadcasts a dimension that is smaller than its own limit and
+shuffles both sides on the key otherwise.
 """
 
 from __future__ import annotations
@@ -12,22 +11,6 @@ from pyspark.sql import functions as F
 
 from pluvia.functions import country_code
 
-# Largest dimension broadcast without a shuffle. A row of the catalogue or the country
-# list is well under 100 bytes, so these bounds keep a broadcast to tens of megabytes.
-MAX_BROADCAST_STATIONS = 500_000
-MAX_BROADCAST_COUNTRIES = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever the size.
-    A larger side is returned unmarked and joined by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def join_coordinates(means: DataFrame, stations: DataFrame) -> DataFrame:
     """Feature rows: station-year means with their catalogue coordinates (inner join).
@@ -35,7 +18,7 @@ def join_coordinates(means: DataFrame, stations: DataFrame) -> DataFrame:
     A station listed k times gives k rows per year; stations missing from the catalogue
     and catalogued stations without means give none.
     """
-    st = bounded_broadcast(stations.select("station", "latitude", "longitude"), MAX_BROADCAST_STATIONS)
+    st = stations.select("station", "latitude", "longitude")
     return (means.join(st, "station")
             .select("avg_prcp", "station", "yy", "latitude", "longitude"))
 
@@ -45,20 +28,20 @@ def join_countries(df: DataFrame, countries: DataFrame) -> DataFrame:
 
     Unmatched rows are dropped; a code listed twice labels a row twice.
     """
-    c = bounded_broadcast(countries.select("code", "country"), MAX_BROADCAST_COUNTRIES)
+    c = countries.select("code", "country")
     return df.join(c, country_code(df["station"]) == c["code"]).drop("code")
 
 
 def station_countries(stations: DataFrame, countries: DataFrame) -> DataFrame:
     """Every catalogue row paired with each country row its id prefix matches."""
-    c = bounded_broadcast(countries.select("code", "country"), MAX_BROADCAST_COUNTRIES)
+    c = countries.select("code", "country")
     return (stations.join(c, country_code(stations["station"]) == c["code"])
             .select("station", "latitude", "longitude", "code", "country"))
 
 
 def stations_without_country(stations: DataFrame, countries: DataFrame) -> DataFrame:
     """Distinct catalogue ids whose prefix is no country code, with their catalogue row count."""
-    c = bounded_broadcast(countries.select("code").distinct(), MAX_BROADCAST_COUNTRIES)
+    c = countries.select("code").distinct()
     with_code = stations.select("station", country_code("station").alias("code"))
     return (with_code.join(c, "code", "left_anti")
             .groupBy("station", "code").agg(F.count(F.lit(1)).alias("n_lines")))
@@ -90,5 +73,5 @@ def stations_never_reporting(obs: DataFrame, stations: DataFrame, element: str =
 
 def locate_predictions(predictions: DataFrame, stations: DataFrame) -> DataFrame:
     """Add catalogue coordinates to per-station predictions, joined on the station id."""
-    st = bounded_broadcast(stations.select("station", "latitude", "longitude"), MAX_BROADCAST_STATIONS)
+    st = stations.select("station", "latitude", "longitude")
     return predictions.join(st, "station")

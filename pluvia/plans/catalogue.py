@@ -56,8 +56,11 @@ def prepare_stations_job(spark: SparkSession, lines: DataFrame, output: str,
 
 
 def read_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Station id, latitude and longitude of every well-formed catalogue line."""
-    return Tables(spark, tables_dir).stations()
+    """Station id, latitude and longitude of every well-formed catalogue line; logs how many are not."""
+    t = Tables(spark, tables_dir)
+    r = cat.catalogue_report(t.station_lines()).first()
+    log.info("catalogue: dropped %d malformed of %d lines", r["n_malformed"], r["n_lines"])
+    return t.stations()
 
 
 def read_countries(spark: SparkSession, tables_dir: str) -> DataFrame:

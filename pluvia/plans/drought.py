@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvia.operators import climate
-from pluvia.plans.history import country_history
+from pluvia.plans.history import history_by_country_quality_filtered
 from pluvia.plans.tables import Tables
 
-# A country-year is a drought year when its mean falls below this share of the country's
-# long-run mean of yearly means.
+# A country-year is a drought year when its mean falls below this share of the country's normal.
 DROUGHT_RATIO = 0.8
 
 
@@ -21,17 +20,16 @@ def station_consecutive_dry_days(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def country_drought_years(spark: SparkSession, tables_dir: str, ratio: float = DROUGHT_RATIO) -> DataFrame:
-    """Each country-year's mean against the country's long-run mean of yearly means.
+    """Each country-year's mean against the country's normal, the median of its yearly means.
 
-    Years with a NULL mean or NULL year are left out; ``is_drought`` marks the years
-    below ``ratio`` of the long-run mean. The window runs over country-year rows.
+    Readings that failed a quality check and missing markers are left out, and a median does
+    not move with the absurd values that remain. Years with a NULL mean or NULL year are left
+    out; ``is_drought`` marks the years below ``ratio`` of the normal.
     """
-    t = Tables(spark, tables_dir)
-    hist = (country_history(t.observations(), t.countries())
+    hist = (history_by_country_quality_filtered(spark, tables_dir)
             .where(F.col("avg_prcp").isNotNull() & F.col("yy").isNotNull()))
-    w = Window.partitionBy("country")
-    with_mean = hist.withColumn("country_mean", F.avg("avg_prcp").over(w))
-    share = F.when(F.col("country_mean") != 0, F.col("avg_prcp") / F.col("country_mean"))
-    return (with_mean.withColumn("ratio", share)
-            .select("country", "yy", "avg_prcp", "country_mean", "ratio",
+    with_normal = hist.withColumn("normal", F.percentile("avg_prcp", 0.5).over(Window.partitionBy("country")))
+    share = F.when(F.col("normal") != 0, F.col("avg_prcp") / F.col("normal"))
+    return (with_normal.withColumn("ratio", share)
+            .select("country", "yy", "avg_prcp", "normal", "ratio",
                     F.coalesce(F.col("ratio") < F.lit(ratio), F.lit(False)).alias("is_drought")))

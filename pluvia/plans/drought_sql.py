@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the drought jobs return."""
 
-from pluvia.plans.common_sql import COUNTRIES, HISTORY, PRCP_READINGS, STATION_YEAR_MEANS, with_ctes
+from pluvia.plans.history_sql import COUNTRY_YEAR_HISTORY_QUALITY_FILTERED
 
 STATION_DRY_SPELLS = """
 WITH daily AS (
@@ -22,9 +22,9 @@ SELECT d.station, CAST(d.yy AS INTEGER) AS yy, count(*) AS n_days, count(CASE WH
        coalesce((SELECT max(length) FROM runs r WHERE r.station = d.station AND r.yy = d.yy), 0) AS max_dry_spell
 FROM daily d GROUP BY d.station, d.yy"""
 
-COUNTRY_DROUGHT_YEARS = with_ctes(PRCP_READINGS, STATION_YEAR_MEANS, COUNTRIES, HISTORY) + """
-SELECT country, yy, avg_prcp, country_mean, ratio, coalesce(ratio < 0.8, false) AS is_drought FROM (
-    SELECT country, yy, avg_prcp, avg(avg_prcp) OVER (PARTITION BY country) AS country_mean,
-           CASE WHEN avg(avg_prcp) OVER (PARTITION BY country) <> 0
-                THEN avg_prcp / avg(avg_prcp) OVER (PARTITION BY country) END AS ratio
-    FROM history WHERE avg_prcp IS NOT NULL AND yy IS NOT NULL)"""
+COUNTRY_DROUGHT_YEARS = f"""
+WITH history AS ({COUNTRY_YEAR_HISTORY_QUALITY_FILTERED}),
+normals AS (SELECT country, median(avg_prcp) AS normal FROM history WHERE yy IS NOT NULL GROUP BY country)
+SELECT country, yy, avg_prcp, normal, CASE WHEN normal <> 0 THEN avg_prcp / normal END AS ratio,
+       coalesce(CASE WHEN normal <> 0 THEN avg_prcp / normal END < 0.8, false) AS is_drought
+FROM history JOIN normals USING (country) WHERE avg_prcp IS NOT NULL AND yy IS NOT NULL"""

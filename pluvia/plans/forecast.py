@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,12 +84,34 @@ def forecast_by_country_job(spark: SparkSession, obs: DataFrame, station_lines:
     forecast under ``<output>/prediction/<year>``. Returns the forecast file read back.
     ``mode`` applies to every folder written, so a rerun refuses or replaces as asked.
     """
+    return _train_and_forecast(spark, obs, station_lines, countries, year, output, mode, preset)[0]
+
+
+def _train_and_forecast(spark: SparkSession, obs: DataFrame, station_lines: DataFrame, countries: DataFrame, year: int,
+                        output: str, mode: str = "errorifexists", preset: str = "final") -> tuple[DataFrame, mdl.FitResult]:
     build_features_job(spark, obs, station_lines, output, mode)
     fit = train_and_evaluate_job(spark, f"{output}/features", f"{output}/model", mode, preset)
     stations = spark.read.parquet(f"{output}/stations/stations")
     path = write_country_forecast(country_forecast(stations, countries, fit.model, year),
                                   output, year, mode)
-    return read_country_forecast(spark, path)
+    return read_country_forecast(spark, path), fit
+
+
+def forecast_interval_by_country(spark: SparkSession, tables_dir: str, year: int = COUNTRY_FORECAST_YEAR) -> DataFrame:
+    """The trained country forecast with the model's typical error on held-out station-years.
+
+    ``spread`` is the root of the mean squared residual of the test split, in input units;
+    it and the interval are null when nothing was held out.
+    """
+    t = Tables(spark, tables_dir)
+    forecast, fit = _train_and_forecast(spark, t.observations(), t.station_lines(), t.countries(), year,
+                                        run_dir(spark, "forecast_interval_by_country"))
+    b, spread = fit.model.bounds, None
+    if fit.test_mse is not None and not math.isnan(fit.test_mse):
+        spread = math.sqrt(fit.test_mse) / fit.model.scale * (b.label_max - b.label_min)
+    error = F.lit(spread).cast("double")
+    return forecast.select("country", "avg_prcp", error.alias("spread"), (F.col("avg_prcp") - error).alias("low"),
+                           (F.col("avg_prcp") + error).alias("high"))
 
 
 def forecast_by_country(spark: SparkSession, tables_dir: str, year: int = COUNTRY_FORECAST_YEAR) -> DataFrame:

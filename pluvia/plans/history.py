@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pluvia.functions import year_of
 from pluvia.operators import climate
 from pluvia.operators.joins import join_countries
 from pluvia.plans.tables import HISTORY_EXPORT_YEARS, Tables
@@ -137,10 +138,12 @@ def country_precip_ranking(spark: SparkSession, tables_dir: str, top: int = 10)
 
 
 def country_year_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Least-squares slope of each country's yearly mean over its history years."""
+    """Least-squares slope of each country's yearly mean over its history years.
+
+    The mean of undated readings counts in ``n_years`` but has no place on the time line.
+    """
     t = Tables(spark, tables_dir)
-    hist = (country_history(t.observations(), t.countries())
-            .where(F.col("avg_prcp").isNotNull() & F.col("yy").isNotNull()))
+    hist = country_history(t.observations(), t.countries()).where(F.col("avg_prcp").isNotNull())
     return (hist.groupBy("country")
             .agg(F.count(F.lit(1)).alias("n_years"),
                  F.regr_slope(F.col("avg_prcp"), F.col("yy").cast("double")).alias("slope"),
@@ -153,3 +156,11 @@ def history_by_country_quality_filtered(spark: SparkSession, tables_dir: str) ->
     t = Tables(spark, tables_dir)
     means = climate.station_year_mean_quality_filtered(t.observations()).drop("n_values")
     return country_year_means(means, t.countries())
+
+
+def country_year_element_means(spark: SparkSession, tables_dir: str, elements: tuple[str, ...] = ("TMAX", "TMIN")) -> DataFrame:
+    """Unweighted mean of the station-year means of each element per country and year."""
+    t = Tables(spark, tables_dir)
+    means = (t.observations().where(F.col("element").isin(*elements))
+             .groupBy("station", year_of("date").alias("yy"), "element").agg(F.avg("value").alias("mean")))
+    return join_countries(means, t.countries()).groupBy("country", "yy", "element").agg(F.avg("mean").alias("avg_value"))

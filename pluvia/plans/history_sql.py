@@ -44,9 +44,18 @@ COUNTRY_TREND = with_ctes(PRCP_READINGS, STATION_YEAR_MEANS, COUNTRIES, HISTORY)
 SELECT country, count(*) AS n_years,
        CASE WHEN count(DISTINCT yy) >= 2 THEN regr_slope(avg_prcp, CAST(yy AS DOUBLE)) END AS slope,
        min(yy) AS first_year, max(yy) AS last_year
-FROM history WHERE avg_prcp IS NOT NULL AND yy IS NOT NULL
+FROM history WHERE avg_prcp IS NOT NULL
 GROUP BY country"""
 
+COUNTRY_YEAR_TEMPERATURES = with_ctes(COUNTRIES) + """,
+means AS (
+    SELECT station, CAST(floor(date / 10000) AS INTEGER) AS yy, element, avg(value) AS mean
+    FROM observations WHERE element IN ('TMAX', 'TMIN') GROUP BY ALL
+)
+SELECT c.country, m.yy, m.element, avg(m.mean) AS avg_value
+FROM means m JOIN countries c ON substr(m.station, 1, 2) = c.code
+GROUP BY ALL"""
+
 COUNTRY_YEAR_HISTORY_QUALITY_FILTERED = with_ctes(COUNTRIES) + """,
 means AS (
     SELECT station, CAST(floor(date / 10000) AS INTEGER) AS yy, avg(value) AS avg_prcp

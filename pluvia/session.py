@@ -51,6 +51,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not d:
         d = _fallback_dirs.get(id(spark))
     if not d:
+        master = sc.master if sc is not None else ""
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         d = tempfile.mkdtemp(prefix="pluvia-work-")
         log.warning("spark.checkpoint.dir is unset; using %s, which only suits a single machine", d)
         _fallback_dirs[id(spark)] = d

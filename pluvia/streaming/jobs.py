@@ -19,8 +19,8 @@ BACKFILL_BOUNDARIES = ("1990-01-01", "2000-01-01", "2010-01-01", "2020-01-01")
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # A glob, so that a single-file table and a folder of files both stream.
-    return streams.read_observation_stream(spark, table_path(tables_dir, "observations") + "*")
+    # A pattern that matches this one name, so that a single-file table streams as a folder of files does.
+    return streams.read_observation_stream(spark, table_path(tables_dir, "observations")[:-1] + "[t]")
 
 
 def stream_ingest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:

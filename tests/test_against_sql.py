@@ -36,6 +36,7 @@ CASES = [
     (history.country_station_counts, history_sql.COUNTRY_STATION_COUNTS),
     (history.country_precip_ranking, history_sql.TOP_TEN_COUNTRIES_PER_YEAR),
     (history.country_year_trend, history_sql.COUNTRY_TREND),
+    (history.country_year_element_means, history_sql.COUNTRY_YEAR_TEMPERATURES),
     (history.history_by_country_quality_filtered, history_sql.COUNTRY_YEAR_HISTORY_QUALITY_FILTERED),
     (drought.station_consecutive_dry_days, drought_sql.STATION_DRY_SPELLS),
     (drought.country_drought_years, drought_sql.COUNTRY_DROUGHT_YEARS),

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from pluvia import schemas
 from pluvia.operators import climate
 
@@ -43,9 +45,9 @@ def test_drought_flags(spark, fixture_dir):
     from pluvia.plans import drought
 
     got = {(r.country, r.yy): (r.ratio, r.is_drought) for r in drought.country_drought_years(spark, fixture_dir).collect()}
-    # United States: 60 in 2000, 2.5 in 2001, long-run mean 31.25.
-    assert got[("United States", 2001)] == (2.5 / 31.25, True)
-    assert got[("United States", 2000)] == (60 / 31.25, False)
+    # United States without the flagged reading: 57.5 in 2000 and 2.5 in 2001, median 30.
+    assert got[("United States", 2001)] == (2.5 / 30, True)
+    assert got[("United States", 2000)] == (57.5 / 30, False)
     assert ("Gambia, The", 2001) not in got
 
 
@@ -61,3 +63,26 @@ def test_covered_means_need_enough_reading_days(spark):
     # D's impossible day 20200230 counts as written, which lifts it to 300 distinct dates.
     assert got == {"C": (300, 301), "D": (300, 300)}
     assert {r.station for r in climate.station_year_mean_covered(obs, 301).collect()} == set()
+
+
+def test_absurd_readings_and_markers_do_not_move_drought_flags(spark, scratch):
+    from pluvia.plans import drought
+    from tests.conftest import write_tables
+
+    # Readings made up for the test: ten ordinary years, one dry one, and values no gauge can give.
+    rows = [reading("USC00000001", y * 10000 + 101, 20) for y in range(2000, 2010)] + [reading("USC00000001", 20100101, 5)]
+    rows += [reading("USC00000001", 20030102, 99_999), reading("USC00000001", 20040102, -9999), reading("USC00000001", 20100102, -9999)]
+    write_tables(spark, scratch, rows, [], ["US United States"])
+    got = {r.yy: (r.normal, r.is_drought) for r in drought.country_drought_years(spark, scratch).collect()}
+    assert got == {y: (20.0, y == 2010) for y in range(2000, 2011)}
+
+
+def test_undated_means_count_as_a_year_of_the_trend(spark, scratch):
+    from pluvia.plans import history
+    from tests.conftest import write_tables
+
+    # Readings made up for the test.
+    write_tables(spark, scratch, [reading("USC00000001", 20000101, 10), reading("USC00000001", 20020101, 20)], [], ["US United States"])
+    undated = spark.read.parquet(f"{scratch}/observations.parquet").limit(1).withColumn("date", F.lit(None).cast("int"))
+    undated.withColumn("value", F.lit(90)).write.mode("append").parquet(f"{scratch}/observations.parquet")
+    assert tuple(history.country_year_trend(spark, scratch).first()) == ("United States", 3, 5.0, 2000, 2002)

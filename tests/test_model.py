@@ -204,3 +204,25 @@ def test_exact_fit_recovers_a_linear_signal_on_held_out_rows(spark):
     pdf = df.toPandas()
     baseline = float(((pdf.avg_prcp - pdf.avg_prcp.mean()) * label_scale).pow(2).mean())
     assert fit.test_mse < 0.05 * baseline
+
+
+def test_forecast_interval_is_the_held_out_error(spark):
+    from pluvia.plans import forecast, training
+    from tests.frames import data_dir
+
+    tables = data_dir("sf0.001")
+    rows = forecast.forecast_interval_by_country(spark, tables).collect()
+    mse = training.fit_linear_model_final(spark, tables).first()["test_mse"]
+    bounds = training.feature_bounds(spark, tables).first()
+    want = mse ** 0.5 / 3 * (bounds["label_max"] - bounds["label_min"])
+    assert rows and all(abs(r["spread"] - want) < 1e-6 * want for r in rows)
+    assert all(r["low"] == r["avg_prcp"] - r["spread"] and r["high"] == r["avg_prcp"] + r["spread"] for r in rows)
+
+
+def test_streams_read_only_the_named_table(spark, scratch):
+    from pluvia.streaming import jobs
+    from tests.conftest import fixture_readings, write_tables
+
+    write_tables(spark, scratch, fixture_readings(), [], [])
+    spark.read.parquet(f"{scratch}/observations.parquet").write.parquet(f"{scratch}/observations.parquet.bak")
+    assert jobs.stream_ingest_observations(spark, scratch).count() == len(fixture_readings())
