@@ -34,7 +34,7 @@ from pluvia.llm.columns import read_table, stored
 #: Weight of word pairs against single words.
 PAIR_WEIGHT = 0.1
 #: Bits for each entry, probes for each, and the largest size of the filter.
-ENTRY_BITS, PROBES, MAX_FILTER_BYTES = 8, 4, 256_000_000
+ENTRY_BITS, PROBES, MAX_FILTER_BYTES = 8, 4, 64_000_000
 #: Tokens that a segment of the filter should stand for.
 SEGMENT_TOKENS = 1_000_000
 #: Words whose exact counts go to every worker, at most.
@@ -83,12 +83,12 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 class CountFilter:
-    """The filter: ``places`` has the first bit and the number of bits of each segment."""
+    """The filter: the bytes of all segments, and the first bit and the number of bits of each."""
 
-    def __init__(self, segments: list[bytes]):
-        sizes = np.array([8 * len(s) for s in segments], np.uint64)
-        self.bits = np.frombuffer(b"".join(segments), np.uint8)
-        self.places = np.cumsum(np.concatenate([[0], sizes[:-1]])).astype(np.uint64), sizes
+    def __init__(self, bits: np.ndarray, sizes: list[int]):
+        self.bits = bits
+        ends = 8 * np.cumsum(sizes, dtype=np.uint64)
+        self.places = ends - 8 * np.array(sizes, np.uint64), 8 * np.array(sizes, np.uint64)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """About how often each n-gram was seen."""
@@ -148,8 +148,12 @@ def build_filter(texts: DataFrame, tokens: int) -> CountFilter:
 
     parts = texts.mapInArrow(pack, "segment int, grams binary, times binary")
     built = stored(parts.groupBy("segment").applyInArrow(build, "segment int, bits binary"), "filter-segments")
-    bits = {segment: bits for segment, bits in built.toLocalIterator()}
-    return CountFilter([bits.get(s, b"") for s in range(segments)])
+    lengths = dict(built.select("segment", F.octet_length("bits")).collect())
+    sizes = [lengths.get(s, 0) for s in range(segments)]
+    ends, bits = np.cumsum(sizes), np.zeros(sum(sizes), np.uint8)
+    for segment, part in built.toLocalIterator():
+        bits[ends[segment] - len(part):ends[segment]] = np.frombuffer(part, np.uint8)
+    return CountFilter(bits, sizes)
 
 
 def _log_probabilities(keys: np.ndarray, model: CountFilter, tokens: int, words: int) -> np.ndarray:

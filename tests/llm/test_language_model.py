@@ -44,7 +44,8 @@ def test_scores(spark, monkeypatch):
 def test_filter_counts_within_a_step():
     rng = np.random.default_rng(11)
     keys, times = rng.integers(0, 2**63, 20_000, dtype=np.uint64), rng.integers(1, 2000, 20_000)
-    model = lm.CountFilter([lm.filter_segment(keys, times, 10**9)])
+    segment = lm.filter_segment(keys, times, 10**9)
+    model = lm.CountFilter(np.frombuffer(segment, np.uint8), [len(segment)])
     ratio = model.counts(keys) / times
     assert (ratio > 0.7).all() and np.mean(ratio < 1.5) > 0.95
     assert np.mean(model.counts(rng.integers(0, 2**63, 20_000, dtype=np.uint64)) > 0) < 0.05
