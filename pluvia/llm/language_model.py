@@ -34,11 +34,11 @@ from pluvia.llm.columns import read_table, stored
 #: Weight of word pairs against single words.
 PAIR_WEIGHT = 0.1
 #: Bits for each entry, probes for each, and the largest size of the filter.
-ENTRY_BITS, PROBES, MAX_FILTER_BYTES = 8, 4, 64_000_000
+ENTRY_BITS, PROBES, MAX_FILTER_BYTES = 8, 4, 24_000_000
 #: Tokens that a segment of the filter should stand for.
 SEGMENT_TOKENS = 1_000_000
 #: Words whose exact counts go to every worker, at most.
-FREQUENT_WORDS = 1_000_000
+FREQUENT_WORDS = 200_000
 #: Tokens handled at a time.
 SLICE_TOKENS = 1_000_000
 END = np.uint64(1)
