@@ -30,6 +30,25 @@ def read_observations(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     return df.select(*schemas.OBSERVATION_COLUMNS)
 
 
+def parse_feed_lines(lines: DataFrame) -> DataFrame:
+    """The eight fields of each ``line`` of the headerless CSV feed, beside the line itself.
+
+    Blank lines are skipped and a trailing carriage return is dropped. Empty and missing fields,
+    and numbers that are not whole or don't fit an int, are NULL; further fields are ignored.
+    """
+    fields = schemas.OBSERVATIONS_CSV.fields
+    texts = F.from_csv("line", ", ".join(f"{f.name} string" for f in fields), {"escape": '"'})
+
+    def typed(field: T.StructField) -> Column:
+        text = F.col("fields")[field.name]
+        if field.dataType == T.IntegerType():
+            return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int")).alias(field.name)
+        return F.nullif(text, F.lit("")).alias(field.name)
+
+    return (lines.select(F.regexp_replace("line", r"\r\z", "").alias("line")).where(F.col("line").rlike(r"\S"))
+            .withColumn("fields", texts).select("line", *map(typed, fields)))
+
+
 def rejection_reason(required=schemas.REQUIRED_OBSERVATION_FIELDS) -> Column:
     """Name of the first NULL required field, or NULL when the row is complete."""
     return reduce(lambda acc, name: acc.when(F.col(name).isNull(), F.lit(name)),

@@ -1,9 +1,10 @@
 """Incremental maintenance of the current readings, the station-year means and the
 feature table as batches of readings arrive in ``loaded_at`` order.
 
-Every job takes one batch and a batch id, merges the batch into a year-partitioned
-Parquet table and records the id, so a batch replayed after a stop is skipped and the
-final table does not depend on where the batch boundaries fell.
+Every job takes one batch and a batch id. Readings and means are kept as one reduced delta per
+batch and merged on reading, so a batch never rewrites what others stored. Applied ids are
+recorded: a batch replayed after a stop is skipped, and one that was cut short replaces its own
+delta. The merged table does not depend on where the batch boundaries fell.
 """
 
 from __future__ import annotations
@@ -13,19 +14,21 @@ from pyspark.sql import functions as F
 
 from pluvia import schemas
 from pluvia.operators import climate
+from pluvia.operators.joins import join_coordinates
 from pluvia.operators.readings import current_readings
 from pluvia.streaming.tables import (
     batch_applied,
-    overwrite_partitions,
+    compact,
     partition_filter,
     partition_values,
-    publish_staging,
     read_or_none,
     record_batch,
+    store_batch,
+    write_partitions,
 )
 
-MEANS_SCHEMA = "station string, prcp_sum bigint, n_values bigint, n_rows bigint, yy int"
-CURRENT_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.OBSERVATIONS.fields) + ", ym int"
+SUMS_SCHEMA = "station string, prcp_sum bigint, n_values bigint, yy int, batch string"
+CURRENT_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.OBSERVATIONS.fields) + ", batch string"
 FEATURES_SCHEMA = "avg_prcp double, station string, latitude double, longitude double, yy int"
 CATALOGUE_SCHEMA = "station string, latitude double, longitude double"
 
@@ -50,105 +53,64 @@ def batches_by_load_time(obs: DataFrame, boundaries) -> list[tuple[str, DataFram
     return out
 
 
-def _staged(spark: SparkSession, table: str, batch_id: str, compute) -> str:
-    """Staging folder of one batch, computed once: a replay after a crash reuses it."""
-    staging = f"{table}/_staging/batch={batch_id}"
-    done = f"{table}/_staging/done={batch_id}"
-    if read_or_none(spark, done, "batch_id string") is None:
-        compute().write.mode("overwrite").parquet(staging)
-        spark.createDataFrame([(str(batch_id),)], "batch_id string").write.mode("overwrite").parquet(done)
-    return staging
-
-
-def _delta_path(table: str, batch_id: str) -> str:
-    return f"{table}/_staging/delta={batch_id}"
-
-
-def _materialized(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once and read it back, so the batch is scanned and reduced only once."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 # ---------------------------------------------------------------------------------------
 # Station-year means
 
-def _station_year_sums(readings: DataFrame) -> DataFrame:
-    prcp = climate.select_element(readings)
-    return (prcp.groupBy("station", "yy")
-            .agg(F.sum("prcp").cast("bigint").alias("prcp_sum"), F.count("prcp").alias("n_values"),
-                 F.count(F.lit(1)).alias("n_rows"))
-            .select("station", "prcp_sum", "n_values", "n_rows", "yy"))
-
-
 def refresh_station_year_means(spark: SparkSession, batch: DataFrame, table: str, batch_id: str) -> bool:
-    """Merge one batch of readings into the station-year sums table.
+    """Add one batch of readings to the table of station-year sums.
 
-    The batch is reduced to per-station-year sums, and only the years it touches are
-    re-aggregated with their stored sums. Returns False when the batch was applied before.
+    Returns False when the batch was applied before.
     """
     if batch_applied(spark, table, batch_id):
         return False
-
-    def compute():
-        delta = _materialized(spark, _station_year_sums(batch), _delta_path(table, batch_id))
-        years = partition_values(delta, "yy")
-        old = read_or_none(spark, table, MEANS_SCHEMA)
-        rows = delta if old is None or not years else old.where(partition_filter("yy", years)).unionByName(delta)
-        return (rows.groupBy("station", "yy")
-                .agg(F.sum("prcp_sum").cast("bigint").alias("prcp_sum"),
-                     F.sum("n_values").cast("bigint").alias("n_values"),
-                     F.sum("n_rows").cast("bigint").alias("n_rows"))
-                .select("station", "prcp_sum", "n_values", "n_rows", "yy"))
-
-    publish_staging(spark, table, "yy", _staged(spark, table, batch_id, compute))
+    sums = (climate.select_element(batch).groupBy("station", "yy")
+            .agg(F.sum("prcp").cast("bigint").alias("prcp_sum"), F.count("prcp").alias("n_values")))
+    store_batch(sums, table, batch_id)
     record_batch(spark, table, batch_id)
     return True
 
 
+def _station_year_sums(spark: SparkSession, table: str) -> DataFrame:
+    return (spark.read.schema(SUMS_SCHEMA).parquet(table).groupBy("station", "yy")
+            .agg(F.sum("prcp_sum").cast("bigint").alias("prcp_sum"), F.sum("n_values").cast("bigint").alias("n_values")))
+
+
 def read_station_year_means(spark: SparkSession, table: str) -> DataFrame:
     """The maintained means: ``station, yy, avg_prcp, n_values``."""
-    t = spark.read.schema(MEANS_SCHEMA).parquet(table)
-    return t.select("station", "yy",
-                    F.when(F.col("n_values") > 0, F.col("prcp_sum") / F.col("n_values")).alias("avg_prcp"),
-                    "n_values")
+    return _station_year_sums(spark, table).select(
+        "station", "yy", F.when(F.col("n_values") > 0, F.col("prcp_sum") / F.col("n_values")).alias("avg_prcp"), "n_values")
 
 
-# ---------------------------------------------------------------------------------------
-# Current readings
+def compact_station_year_means(spark: SparkSession, table: str, into: str) -> None:
+    """Merge the batches so far into the new table ``into``."""
+    compact(spark, _station_year_sums(spark, table), table, into)
 
-def _year_month(date: str = "date"):
-    """``yyyyMM`` of a ``yyyyMMdd`` date: the partition of the current-readings table."""
-    return F.floor(F.col(date) / F.lit(100)).cast("int")
 
+# ---------------------------------------------------------------------------------------
+# Current readings
 
 def upsert_observation_corrections(spark: SparkSession, batch: DataFrame, table: str, batch_id: str) -> bool:
-    """Merge re-delivered and re-issued readings into the table of current readings.
+    """Add one batch of readings, re-delivered and re-issued ones included.
 
-    Per reading identity the latest ``loaded_at`` wins (then the greatest value). The
-    table is partitioned by the reading's month (``ym``), which every version of a
-    reading shares, so a batch rewrites only the months it touches: for a daily feed,
-    the current month and the few months late readings fall in, not whole years.
-    Returns False for a replayed batch.
+    Per reading identity the latest ``loaded_at`` wins (then the greatest value), within the
+    batch before it is stored and among batches on reading. Returns False for a replayed batch.
     """
     if batch_applied(spark, table, batch_id):
         return False
-
-    def compute():
-        delta = _materialized(spark, current_readings(batch).withColumn("ym", _year_month()),
-                              _delta_path(table, batch_id))
-        months = partition_values(delta, "ym")
-        old = read_or_none(spark, table, CURRENT_SCHEMA)
-        rows = delta if old is None or not months else old.where(partition_filter("ym", months)).unionByName(delta)
-        return current_readings(rows.drop("ym")).withColumn("ym", _year_month())
-
-    publish_staging(spark, table, "ym", _staged(spark, table, batch_id, compute))
+    store_batch(current_readings(batch), table, batch_id)
     record_batch(spark, table, batch_id)
     return True
 
 
 def read_current_readings(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(CURRENT_SCHEMA).parquet(table).select(*schemas.OBSERVATION_COLUMNS)
+    """The current version of every reading. A filter on station, date, element or obstime reaches the files."""
+    return current_readings(spark.read.schema(CURRENT_SCHEMA).parquet(table))
+
+
+def compact_current_readings(spark: SparkSession, table: str, into: str) -> None:
+    """Merge the batches so far into the new table ``into``, ordered by date so that readers can skip files."""
+    merged = read_current_readings(spark, table).repartitionByRange("date", "station").sortWithinPartitions("date", "station")
+    compact(spark, merged, table, into)
 
 
 # ---------------------------------------------------------------------------------------
@@ -181,35 +143,26 @@ def refresh_features(spark: SparkSession, batch: DataFrame, stations: DataFrame,
     """Keep the feature table equal to the feature ETL over all readings so far and the
     current catalogue.
 
-    The station-year sums live in ``<table>/_means`` and the catalogue last used in
-    ``<table>/_catalogue``. Rewritten are the years the batch touches and the years of
-    stations whose listings changed. Returns False for a replayed batch.
+    ``table`` is a folder that holds the feature ``rows``, the station-year ``means`` and the
+    ``catalogue`` last used. A batch rewrites the years it touches; a changed catalogue
+    replaces all rows, so that those of stations no longer listed go. Returns False for a
+    replayed batch.
     """
     if batch_applied(spark, table, batch_id):
         return False
-    means_table, cat_path = f"{table}/_means", f"{table}/_catalogue"
-    refresh_station_year_means(spark, batch, means_table, batch_id)
-    means = read_station_year_means(spark, means_table)
-
-    batch_years = partition_values(spark.read.parquet(_delta_path(means_table, batch_id)), "yy")
-    old_cat = read_or_none(spark, f"{cat_path}/current", CATALOGUE_SCHEMA)
-    changed = changed_stations(old_cat, stations)
-    catalogue_changed = old_cat is None or changed.limit(1).count() > 0
-    changed_years = partition_values(means.join(changed, "station", "left_semi"), "yy") if catalogue_changed else []
-    years = sorted(set(batch_years) | set(changed_years), key=lambda v: (v is None, v))
-    if years:
-        rows = (means.where(partition_filter("yy", years))
-                .join(stations.select("station", "latitude", "longitude"), "station")
-                .select("avg_prcp", "station", "latitude", "longitude", "yy"))
-        overwrite_partitions(spark, rows, table, "yy", f"{table}/_staging/features={batch_id}")
-    if catalogue_changed:
-        stations.write.mode("overwrite").parquet(f"{cat_path}/next")
-        spark.read.parquet(f"{cat_path}/next").write.mode("overwrite").parquet(f"{cat_path}/current")
+    refresh_station_year_means(spark, batch, f"{table}/means", batch_id)
+    rows = (join_coordinates(read_station_year_means(spark, f"{table}/means"), stations)
+            .select("avg_prcp", "station", "latitude", "longitude", "yy"))
+    if changed_stations(read_or_none(spark, f"{table}/catalogue", CATALOGUE_SCHEMA), stations).isEmpty():
+        delta = spark.read.schema(SUMS_SCHEMA).parquet(f"{table}/means").where(F.col("batch") == F.lit(str(batch_id)))
+        write_partitions(rows.where(partition_filter("yy", partition_values(delta, "yy"))), f"{table}/rows", "yy", "dynamic")
+    else:
+        write_partitions(rows, f"{table}/rows", "yy", "static")
+        stations.select("station", "latitude", "longitude").write.mode("overwrite").parquet(f"{table}/catalogue")
     record_batch(spark, table, batch_id)
     return True
 
 
 def read_feature_table(spark: SparkSession, table: str) -> DataFrame:
-    return (spark.read.schema(FEATURES_SCHEMA).parquet(table)
+    return (spark.read.schema(FEATURES_SCHEMA).parquet(f"{table}/rows")
             .select("avg_prcp", "station", "yy", "latitude", "longitude"))
-

@@ -18,9 +18,26 @@ from pluvia.streaming import streams
 BACKFILL_BOUNDARIES = ("1990-01-01", "2000-01-01", "2010-01-01", "2020-01-01")
 
 
-def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+# Input files of one micro-batch, so that a failure never repeats a whole backlog.
+FILES_PER_TRIGGER = 1000
+
+
+def _stream_path(tables_dir: str, name: str) -> str:
     # A pattern that matches this one name, so that a single-file table streams as a folder of files does.
-    return streams.read_observation_stream(spark, table_path(tables_dir, "observations")[:-1] + "[t]")
+    return table_path(tables_dir, name)[:-1] + "[t]"
+
+
+def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.read_observation_stream(spark, _stream_path(tables_dir, "observations"), FILES_PER_TRIGGER)
+
+
+def stream_csv_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of the headerless CSV feed, streamed into the readings table."""
+    out = run_dir(spark, "stream_csv_feed")
+    lines = streams.read_feed_stream(spark, _stream_path(tables_dir, "feed_lines"), "parquet", FILES_PER_TRIGGER)
+    streams.run_to_completion(streams.start_feed_ingest(
+        lines, f"{out}/observations", f"{out}/quarantine", f"{out}/checkpoint"))
+    return streams.read_feed_table(spark, f"{out}/observations")
 
 
 def stream_ingest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +67,7 @@ def stream_country_year_means(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_station_year_means_late_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Station-year means closed at 1 April of the following year, from the readings stream."""
+    """Station-year means of readings loaded before 1 April of the following year, from the readings stream."""
     out = run_dir(spark, "stream_station_year_means_late_cutoff")
     streams.run_to_completion([streams.start_cutoff_means(
         _stream(spark, tables_dir), f"{out}/closed", f"{out}/checkpoint")])

@@ -8,6 +8,8 @@ processed are not read again and output already committed is not written twice.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,7 @@ from pluvia import schemas
 from pluvia.functions import year_of
 from pluvia.operators import climate
 from pluvia.operators.joins import join_countries
-from pluvia.sources.observations import accepted_observations, rejected_observations
+from pluvia.sources.observations import accepted_observations, parse_feed_lines, rejected_observations
 from pluvia.streaming.tables import (
     null_safe_key_join,
     partition_filter,
@@ -66,11 +68,39 @@ def start_stream_ingest(stream: DataFrame, table: str, quarantine: str, checkpoi
     Both go through Spark's file sink, whose commit log makes the output exactly once
     across restarts; each has its own checkpoint under ``checkpoint``.
     """
-    accepted = (accepted_observations(stream).writeStream.format("parquet").outputMode("append")
-                .partitionBy("yy"))
-    rejected = rejected_observations(stream).writeStream.format("parquet").outputMode("append")
-    return [_start(accepted.option("path", table), f"{checkpoint}/accepted", trigger),
-            _start(rejected.option("path", quarantine), f"{checkpoint}/rejected", trigger)]
+    return _start_load(accepted_observations(stream), rejected_observations(stream), table, quarantine, checkpoint, trigger)
+
+
+def _start_load(accepted: DataFrame, rejected: DataFrame, table: str, quarantine: str, checkpoint: str,
+                trigger: dict | None) -> list[StreamingQuery]:
+    # Rows of a year meet before the write, or every task would add a file to every year.
+    by_year = accepted.hint("rebalance", "yy").writeStream.format("parquet").outputMode("append").partitionBy("yy")
+    others = rejected.writeStream.format("parquet").outputMode("append")
+    return [_start(by_year.option("path", table), f"{checkpoint}/accepted", trigger),
+            _start(others.option("path", quarantine), f"{checkpoint}/rejected", trigger)]
+
+
+def read_feed_stream(spark: SparkSession, path: str, fmt: str = "text", max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of the headerless CSV feed as a file stream: text files, or Parquet with a ``line`` column."""
+    reader = spark.readStream.format(fmt).schema("value string" if fmt == "text" else "line string")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.load(path).toDF("line")
+
+
+def start_feed_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
+                      trigger: dict | None = None) -> list[StreamingQuery]:
+    """Append the readings of the CSV feed to a ``yy``-partitioned table and unusable lines, as written, to quarantine."""
+    parsed = parse_feed_lines(lines)
+    usable = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in schemas.REQUIRED_OBSERVATION_FIELDS])
+    accepted = parsed.where(usable).drop("line").withColumn("yy", year_of("date"))
+    return _start_load(accepted, parsed.where(~usable).select("line"), table, quarantine, checkpoint, trigger)
+
+
+def read_feed_table(spark: SparkSession, table: str) -> DataFrame:
+    """Readings of the streamed CSV feed."""
+    schema = T.StructType(schemas.OBSERVATIONS_CSV.fields + [T.StructField("yy", T.IntegerType(), True)])
+    return spark.read.schema(schema).parquet(table).select(*schema.names)
 
 
 ACCEPTED_SCHEMA = T.StructType(schemas.OBSERVATIONS.fields + [T.StructField("yy", T.IntegerType(), True)])
@@ -95,8 +125,7 @@ def _station_year_writer(table: str, countries: DataFrame | None, country_table:
     def write(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         rows = updates.select("station", "avg_prcp", "n_values", "yy")
-        upsert_by_key(spark, table, rows, ["station", "yy"], "yy",
-                      f"{table}/_staging/stream={batch_id}", STATION_YEAR_SCHEMA)
+        upsert_by_key(spark, table, rows, ["station", "yy"], "yy", STATION_YEAR_SCHEMA)
         if countries is None:
             return
         # Country-years touched by this batch, recomputed from the current station-years.
@@ -107,8 +136,7 @@ def _station_year_writer(table: str, countries: DataFrame | None, country_table:
         recomputed = (null_safe_key_join(join_countries(current, countries), touched, ["country", "yy"], "left_semi")
                       .groupBy("country", "yy").agg(F.avg("avg_prcp").alias("avg_prcp"))
                       .select("country", "avg_prcp", "yy"))
-        upsert_by_key(spark, country_table, recomputed, ["country", "yy"], "yy",
-                      f"{country_table}/_staging/stream={batch_id}", COUNTRY_YEAR_SCHEMA)
+        upsert_by_key(spark, country_table, recomputed, ["country", "yy"], "yy", COUNTRY_YEAR_SCHEMA)
 
     return write
 
@@ -181,8 +209,7 @@ def _cutoff_writer(table: str, delay_seconds: int):
     def write(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         rows = updates.select("station", "value_sum", "n_values", "n_counted", "n_late", "last_loaded", "yy")
-        upsert_by_key(spark, running, rows, ["station", "yy"], "yy",
-                      f"{running}/_staging/stream={batch_id}", RUNNING_SCHEMA)
+        upsert_by_key(spark, running, rows, ["station", "yy"], "yy", RUNNING_SCHEMA)
         # The arrival clock: the latest load time seen, as of the batches before this one.
         log = read_or_none(spark, clock_log, CLOCK_SCHEMA)
         prev = None if log is None else log.where(F.col("batch_id") < batch_id).agg(F.max("clock")).first()[0]
@@ -205,8 +232,7 @@ def _cutoff_writer(table: str, delay_seconds: int):
                 .select("station",
                         F.when(F.col("n_values") > 0, F.col("value_sum") / F.col("n_values")).alias("avg_prcp"),
                         "n_late", _ntz(clock).alias("as_of"), "yy"))
-        upsert_by_key(spark, closed, emit, ["station", "yy"], "yy",
-                      f"{closed}/_staging/stream={batch_id}", CLOSED_SCHEMA)
+        upsert_by_key(spark, closed, emit, ["station", "yy"], "yy", CLOSED_SCHEMA)
 
     return write
 
@@ -228,8 +254,12 @@ def start_cutoff_means(stream: DataFrame, table: str, checkpoint: str,
 
 
 def read_cutoff_means(spark: SparkSession, table: str) -> DataFrame:
-    """Closed station-years: ``station, yy, avg_prcp, n_late``."""
-    t = read_or_none(spark, table, CLOSED_SCHEMA)
-    if t is None:
+    """``station, yy, avg_prcp, n_late`` of closed station-years and, so far, of those still open."""
+    columns = ["station", "yy", "avg_prcp", "n_late"]
+    closed, running = read_or_none(spark, table, CLOSED_SCHEMA), read_or_none(spark, f"{table}/_running", RUNNING_SCHEMA)
+    if closed is None or running is None:
         return spark.createDataFrame([], "station string, yy int, avg_prcp double, n_late bigint")
-    return t.select("station", "yy", "avg_prcp", "n_late")
+    mean = F.when(F.col("n_values") > 0, F.col("value_sum") / F.col("n_values"))
+    still_open = (running.where(F.col("n_counted") > 0).withColumn("avg_prcp", mean)
+                  .join(closed.select("station", "yy"), ["station", "yy"], "left_anti"))
+    return closed.select(columns).unionByName(still_open.select(columns))

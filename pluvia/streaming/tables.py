@@ -1,11 +1,11 @@
-"""Year-partitioned Parquet tables maintained in place, batch by batch.
-
-A change is computed into a staging folder inside the table (``_staging``) and then
-copied over the affected ``yy`` partitions with dynamic partition overwrite, so the
-partitions a batch does not touch are never rewritten. Folders starting with an
-underscore are invisible to Spark's readers, so staging data and the batch log never
-show up as table rows. A batch log (``_batches``) records applied batch ids so that a
-replayed batch is recognised and skipped.
+"""Parquet tables that grow batch by batch.
+
+Two ways to take a batch in. ``store_batch`` keeps each batch in its own partition and leaves
+merging to the reader, so a batch writes about its own size; ``compact`` merges the batches so
+far into a new table. ``upsert_by_key`` replaces rows in place: the changed partitions are
+computed into one staging folder inside the table, used again by every batch, and copied over
+with dynamic partition overwrite. Folders starting with an underscore are invisible to
+Spark's readers, so staging data and the batch log never show up as table rows.
 """
 
 from __future__ import annotations
@@ -54,25 +54,36 @@ def record_batch(spark: SparkSession, table: str, batch_id: str) -> None:
      .write.mode("append").parquet(f"{table}/_batches"))
 
 
-def applied_batches(spark: SparkSession, table: str) -> list[str]:
+def store_batch(rows: DataFrame, table: str, batch_id: str) -> None:
+    """Keep ``rows`` as the partition ``batch`` of the table; a batch stored again replaces itself."""
+    (rows.withColumn("batch", F.lit(str(batch_id)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table))
+
+
+def compact(spark: SparkSession, merged: DataFrame, table: str, into: str) -> None:
+    """Start the new table ``into`` with ``merged``, the batches of ``table`` as one.
+
+    It takes over the log of applied batches, so that later ones can go there.
+    """
+    store_batch(merged, into, "merged")
     log = read_or_none(spark, f"{table}/_batches", BATCH_LOG_SCHEMA)
-    return [] if log is None else sorted(r[0] for r in log.select("batch_id").distinct().collect())
+    if log is not None:
+        log.coalesce(1).write.parquet(f"{into}/_batches")
 
 
-def overwrite_partitions(spark: SparkSession, rows: DataFrame, table: str, partition_col: str,
-                         staging: str) -> None:
+def overwrite_partitions(spark: SparkSession, rows: DataFrame, table: str, partition_col: str) -> None:
     """Replace the partitions present in ``rows`` with ``rows``; leave the others alone.
 
-    ``rows`` may read from ``table`` itself: it is materialised in ``staging`` first.
-    Staging is written with overwrite, so a retry recomputes it from scratch.
+    ``rows`` may read from ``table`` itself: it is stored in the staging folder first.
     """
+    staging = f"{table}/_staging"
     rows.write.mode("overwrite").parquet(staging)
-    publish_staging(spark, table, partition_col, staging)
+    write_partitions(spark.read.schema(rows.schema).parquet(staging), table, partition_col, "dynamic")
 
 
-def publish_staging(spark: SparkSession, table: str, partition_col: str, staging: str) -> None:
-    (spark.read.parquet(staging).hint("rebalance", partition_col)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_partitions(rows: DataFrame, table: str, partition_col: str, replace: str) -> None:
+    """Write ``rows``, replacing the partitions they touch (``dynamic``) or the whole table (``static``)."""
+    (rows.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", replace)
      .partitionBy(partition_col).parquet(table))
 
 
@@ -82,7 +93,7 @@ def null_safe_key_join(left: DataFrame, right: DataFrame, keys: list[str], how:
 
 
 def upsert_by_key(spark: SparkSession, table: str, updates: DataFrame, keys: list[str], partition_col: str,
-                  staging: str, schema: str) -> None:
+                  schema: str) -> None:
     """Replace rows of ``table`` whose ``keys`` appear in ``updates`` (NULL keys equal), insert the rest.
 
     Only the partitions ``updates`` touches are read and rewritten. Applying the same
@@ -95,4 +106,4 @@ def upsert_by_key(spark: SparkSession, table: str, updates: DataFrame, keys: lis
         kept = null_safe_key_join(old.where(partition_filter(partition_col, touched)),
                                   updates.select(*keys), keys, "left_anti")
         merged = kept.unionByName(updates)
-    overwrite_partitions(spark, merged, table, partition_col, staging)
+    overwrite_partitions(spark, merged, table, partition_col)
