@@ -101,7 +101,8 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
             (F.get("ends", new + i) + shift - len(END)).alias("end")))
         return F.transform(F.filter(spans, lambda s: s["target"]), lambda s: F.struct(s["start"], s["end"]))
 
-    return talks.select("*", F.posexplode("cuts").alias("window", "cut")).select(
+    # No conversation lacks a cut. The outer form keeps Spark from filtering on that, which would compute the sums anew for each turn.
+    return talks.select("*", F.posexplode_outer("cuts").alias("window", "cut")).select(
         conversation, "window",
         F.array_join(F.transform(shown, lambda t: F.concat(t["head"], t["body"], F.lit(END))), "").alias("text"),
         let(F.when(F.col("system") == 1, F.get("ends", F.lit(0))).otherwise(0), places).alias("loss"),
