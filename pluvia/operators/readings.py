@@ -20,7 +20,7 @@ def duplicate_readings(obs: DataFrame) -> DataFrame:
     """Identities delivered more than once, with row count, distinct values and load times."""
     return (obs.groupBy(*IDENTITY)
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_distinct("value").alias("n_values"),
+                 F.size(F.collect_set("value")).cast("bigint").alias("n_values"),
                  F.min("loaded_at").alias("first_loaded"),
                  F.max("loaded_at").alias("last_loaded"))
             .where(F.col("n_rows") >= 2))

@@ -92,8 +92,8 @@ def build_features_rounded(spark: SparkSession, tables_dir: str) -> DataFrame:
 def features_parquet_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows stored as Parquet in the current and the legacy layout, read back.
 
-    Returns the current-layout copy; the legacy copy (``yy`` bigint, ``longitude`` text)
-    is written beside it under ``legacy`` and reads back to the same rows.
+    The legacy copy (``yy`` bigint, ``longitude`` text) is made from the current one as read
+    back, and its rows are returned, so they have passed through both.
     """
     t = Tables(spark, tables_dir)
     out = run_dir(spark, "features_parquet_round_trip")
@@ -103,7 +103,7 @@ def features_parquet_round_trip(spark: SparkSession, tables_dir: str) -> DataFra
     legacy = current.select("avg_prcp", "station", F.col("yy").cast("bigint").alias("yy"), "latitude",
                             F.col("longitude").cast("string").alias("longitude"))
     write_table(legacy, f"{out}/legacy", mode="errorifexists")
-    return current
+    return read_features(spark, f"{out}/legacy")
 
 
 def feature_bounds(spark: SparkSession, tables_dir: str, preset: str = "final") -> DataFrame:
@@ -160,9 +160,10 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "train_and_evaluate")
     t = Tables(spark, tables_dir)
     build_features_job(spark, t.observations(), t.station_lines(), out)
-    fit = train_and_evaluate_job(spark, f"{out}/features", f"{out}/model")
+    train_and_evaluate_job(spark, f"{out}/features", f"{out}/model")
+    evaluation = spark.read.parquet(f"{out}/model_evaluation").select("model_id", "test_mse")
     cols = [c for c in schemas.MODEL_COLUMNS if c not in ("model_id", "trained_at")]
-    return load_models(spark, f"{out}/model").select(*cols, F.lit(fit.test_mse).alias("test_mse"))
+    return load_models(spark, f"{out}/model").join(evaluation, "model_id").select(*cols, "test_mse")
 
 
 def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,3 +116,39 @@ def test_refresh_features_follows_catalogue_changes(spark, scratch, odd):
         inc.refresh_features(spark, batch, stations, table, batch_id)
     assert not inc.refresh_features(spark, batches[-1][1], stations, table, batches[-1][0])
     _same(inc.read_feature_table(spark, table), training.feature_rows(t.observations(), stations))
+
+
+def test_features_of_delisted_stations_go(spark, scratch, odd):
+    _, t = odd
+    (first, batch), (second, rest) = inc.batches_by_load_time(t.observations(), ("2012-01-01",))
+    inc.refresh_features(spark, batch, t.stations(), f"{scratch}/features", first)
+    inc.refresh_features(spark, rest, t.stations().limit(0), f"{scratch}/features", second)
+    assert inc.read_feature_table(spark, f"{scratch}/features").isEmpty()
+
+
+def test_compacted_readings_take_further_batches(spark, scratch, odd):
+    from pluvia.operators.readings import current_readings
+
+    _, t = odd
+    (first, batch), (second, rest) = inc.batches_by_load_time(t.observations(), ("2012-01-01",))
+    inc.upsert_observation_corrections(spark, batch, f"{scratch}/a", first)
+    inc.compact_current_readings(spark, f"{scratch}/a", f"{scratch}/b")
+    assert not inc.upsert_observation_corrections(spark, batch, f"{scratch}/b", first)
+    assert inc.upsert_observation_corrections(spark, rest, f"{scratch}/b", second)
+    _same(inc.read_current_readings(spark, f"{scratch}/b"), current_readings(t.observations()))
+
+
+def test_csv_feed_sets_unusable_lines_aside(spark, scratch):
+    # Feed lines made up for the test, some of them broken on purpose.
+    good = ['A,20200101,PRCP,5,,,S,0700\r', '"A",20200102,PRCP,M,,,S,"07,""x"""', "A,20200103,PRCP", "A,20200104, PRCP,12.5,,,S,7,more",
+            'A,20200105,PRCP,99999999999,"",,,']
+    bad = ["A,2020-01-01,PRCP,5,,,S,", ",20200101,PRCP,5,,,S,", "A", "station,date,element,value"]
+    spark.createDataFrame([(x,) for x in good + bad + ["", "  "]], "line string").write.parquet(f"{scratch}/feed")
+    for _ in range(2):
+        lines = streams.read_feed_stream(spark, f"{scratch}/feed", "parquet")
+        streams.run_to_completion(streams.start_feed_ingest(lines, f"{scratch}/table", f"{scratch}/aside", f"{scratch}/ck"))
+    got = {tuple(r) for r in streams.read_feed_table(spark, f"{scratch}/table").collect()}
+    assert got == {("A", 20200101, "PRCP", 5, None, None, "S", "0700", 2020), ("A", 20200102, "PRCP", None, None, None, "S", '07,"x"', 2020),
+                   ("A", 20200103, "PRCP", None, None, None, None, None, 2020), ("A", 20200104, " PRCP", None, None, None, "S", "7", 2020),
+                   ("A", 20200105, "PRCP", None, None, None, None, None, 2020)}
+    assert sorted(r.line for r in spark.read.parquet(f"{scratch}/aside").collect()) == sorted(bad)
