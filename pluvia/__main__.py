@@ -51,10 +51,12 @@ def parser() -> argparse.ArgumentParser:
     _inputs(p, observations=True, countries=True)
     p.add_argument("--years", type=int, nargs="*", default=None, help="only these years")
     p.add_argument("--names", choices=["full", "first_token"], default="full")
+    p.add_argument("--min-days", type=int, default=None, help="leave out station-years with usable readings on fewer days")
 
     p = sub.add_parser("build-features", help="station-year means with coordinates, as Parquet")
     _inputs(p, observations=True, stations=True)
     p.add_argument("--rounded", action="store_true", help="round the means to whole numbers")
+    p.add_argument("--min-days", type=int, default=None, help="leave out station-years with usable readings on fewer days")
 
     p = sub.add_parser("prepare-stations", help="parse the catalogue into Parquet and station text")
     _inputs(p, stations=True)
@@ -69,6 +71,12 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--model-id", type=int, default=None, help="default: the lowest id in the store")
     p.add_argument("--year", type=int, required=True)
 
+    p = sub.add_parser("forecast-by-country-saved-model", help="the country forecast for a year from a saved model")
+    _inputs(p, stations=True, countries=True)
+    p.add_argument("--models", required=True, help="model store written by train-and-evaluate")
+    p.add_argument("--model-id", type=int, default=None, help="default: the lowest id in the store")
+    p.add_argument("--year", type=int, required=True)
+
     for name, sp in sub.choices.items():
         sp.add_argument("--output", required=True)
         sp.add_argument("--mode", choices=["errorifexists", "overwrite"], default="errorifexists")
@@ -86,12 +94,13 @@ def run(args: argparse.Namespace, spark: SparkSession) -> str:
     if args.command == "history-by-country":
         obs = read_observations(spark, args.observations, args.observations_format)
         countries = read_countries(_lines(spark, args.countries, args.lines_format), names=args.names)
-        df = history.history_export_job(spark, obs, countries, out, mode, years=args.years)
+        df = history.history_export_job(spark, obs, countries, out, mode, years=args.years,
+                                        min_days=args.min_days)
         return f"{df.count()} country-years in {out}"
     if args.command == "build-features":
         obs = read_observations(spark, args.observations, args.observations_format)
         df = training.build_features_job(spark, obs, _lines(spark, args.stations, args.lines_format), out, mode,
-                                         rounded=args.rounded)
+                                         rounded=args.rounded, min_days=args.min_days)
         return f"{df.count()} feature rows in {out}/features"
     if args.command == "prepare-stations":
         r = catalogue.prepare_stations_job(spark, _lines(spark, args.stations, args.lines_format), out, mode)
@@ -106,6 +115,13 @@ def run(args: argparse.Namespace, spark: SparkSession) -> str:
         path = forecast.write_station_forecast(forecast.station_forecast(stations, model, args.year), out,
                                                args.year, mode)
         return f"station forecast for {args.year} with model {model.model_id} in {path}"
+    if args.command == "forecast-by-country-saved-model":
+        model = mdl.select_model(load_models(spark, args.models), args.model_id)
+        stations = read_stations(_lines(spark, args.stations, args.lines_format))
+        countries = read_countries(_lines(spark, args.countries, args.lines_format))
+        path = forecast.write_country_forecast(forecast.country_forecast(stations, countries, model, args.year), out,
+                                               args.year, mode)
+        return f"country forecast for {args.year} with model {model.model_id} in {path}"
     raise ValueError(args.command)
 
 

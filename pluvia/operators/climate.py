@@ -20,6 +20,8 @@ MISSING_MARKER = -9999
 
 # Measurement flag of a trace amount.
 TRACE_FLAG = "T"
+# A day with less precipitation is dry: 1 mm, in the readings' tenths of a millimetre.
+WET_DAY = 10
 
 
 def select_element(obs: DataFrame, element: str = PRCP) -> DataFrame:
@@ -44,10 +46,9 @@ def station_year_mean(readings: DataFrame, with_count: bool = False) -> DataFram
     return readings.groupBy("station", "yy").agg(*aggs)
 
 
-def station_year_mean_rounded(readings: DataFrame) -> DataFrame:
-    """Station-year mean rounded to a whole number, halves away from zero."""
-    return (station_year_mean(readings)
-            .select("station", "yy", F.round("avg_prcp", 0).alias("avg_prcp")))
+def rounded_means(means: DataFrame) -> DataFrame:
+    """Station-year means rounded to whole numbers, halves away from zero."""
+    return means.select("station", "yy", F.round("avg_prcp", 0).alias("avg_prcp"))
 
 
 def quality_filtered(readings_with_flags: DataFrame) -> DataFrame:
@@ -147,51 +148,46 @@ def approx_daily_quantiles(obs: DataFrame, element: str = PRCP, accuracy: int =
                     F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90")))
 
 
-def valid_daily_precipitation(obs: DataFrame, element: str = PRCP) -> DataFrame:
+def valid_daily_precipitation(obs: DataFrame, element: str = PRCP, wet_from: int = WET_DAY) -> DataFrame:
     """One row per station and calendar day with at least one usable reading.
 
-    Usable means non-null and not the missing marker; impossible days such as 20110230
-    have no calendar date and are left out. ``wet`` is true when any reading of the day
-    is above zero. Readings are reduced per day with partial aggregation, so an hourly
-    station contributes one row per day.
+    Usable means non-null, not the missing marker and not failed by a quality check;
+    impossible days such as 20110230 have no calendar date and are left out. ``wet`` is
+    true when any reading of the day reaches ``wet_from``. Readings are reduced per day with
+    partial aggregation, so an hourly station contributes one row per day.
     """
     day = F.to_date(F.try_to_timestamp(F.col("date").cast("string"), F.lit("yyyyMMdd")))
-    usable = (obs.where((F.col("element") == F.lit(element)) & F.col("value").isNotNull()
-                        & (F.col("value") != MISSING_MARKER))
+    usable = (quality_filtered(obs.where((F.col("element") == F.lit(element)) & F.col("value").isNotNull()))
               .select("station", day.alias("day"), "value")
               .where(F.col("day").isNotNull()))
     return (usable.groupBy("station", "day")
-            .agg((F.max("value") > 0).alias("wet"))
+            .agg((F.max("value") >= wet_from).alias("wet"))
             .withColumn("yy", F.year("day")))
 
 
 def consecutive_dry_days(daily: DataFrame) -> DataFrame:
     """Longest run of consecutive dry calendar days per station-year.
 
-    A day is dry when it has usable readings and none is above zero; a day without
-    usable readings breaks a run. Runs are found as islands: among dry days, the day
-    number minus the day's rank within the station-year is constant along a run. The
-    window partitions hold at most one station-year of days.
+    A day without usable readings breaks a run, as a wet day does. The day number minus the
+    count of dry days so far stays the same along a run and grows at each break, so it names
+    the run. The window partitions hold at most one station-year of days.
     """
-    dry = daily.where(~F.col("wet"))
-    w = Window.partitionBy("station", "yy").orderBy("day")
-    runs = (dry.withColumn("run", F.datediff("day", F.lit("1970-01-01")) - F.row_number().over(w))
-            .groupBy("station", "yy", "run").agg(F.count(F.lit(1)).alias("length")))
-    longest = runs.groupBy("station", "yy").agg(F.max("length").alias("max_dry_spell"))
-    counts = (daily.groupBy("station", "yy")
-              .agg(F.count(F.lit(1)).alias("n_days"), F.count(F.when(~F.col("wet"), 1)).alias("n_dry_days")))
-    return (counts.join(longest, ["station", "yy"], "left")
-            .select("station", "yy", "n_days", "n_dry_days",
-                    F.coalesce(F.col("max_dry_spell"), F.lit(0)).cast("bigint").alias("max_dry_spell")))
+    so_far = F.count_if(~F.col("wet")).over(Window.partitionBy("station", "yy").orderBy("day"))
+    runs = (daily.withColumn("run", F.datediff("day", F.lit("1970-01-01")) - so_far)
+            .groupBy("station", "yy", "run")
+            .agg(F.count(F.lit(1)).alias("days"), F.count_if(~F.col("wet")).alias("dry")))
+    return runs.groupBy("station", "yy").agg(
+        F.sum("days").alias("n_days"), F.sum("dry").alias("n_dry_days"), F.max("dry").alias("max_dry_spell"))
 
 
 def station_year_mean_covered(obs: DataFrame, min_days: int, element: str = PRCP) -> DataFrame:
     """Station-year means restricted to years with at least ``min_days`` distinct reading days.
 
-    ``n_days`` counts distinct dates with a non-null value (as written, no calendar check);
-    the mean is over all non-null values of the year, as in the plain station-year mean.
+    Only usable readings count, for the days and for the mean: missing markers and readings
+    that failed a quality check are left out. ``n_days`` counts distinct dates with a non-null
+    value (as written, no calendar check).
     """
-    readings = obs.where(F.col("element") == F.lit(element))
+    readings = quality_filtered(obs.where(F.col("element") == F.lit(element)))
     return (readings.groupBy("station", year_of("date").alias("yy"))
             .agg(F.avg("value").alias("avg_prcp"), F.count("value").alias("n_values"),
                  F.count_distinct(F.when(F.col("value").isNotNull(), F.col("date"))).alias("n_days"))

@@ -129,7 +129,3 @@ def with_split(rows: DataFrame, train_fraction: float, seed: int = 0) -> DataFra
     """
     h = split_hash("station", "yy", seed)
     return rows.withColumn("h", h).withColumn("is_train", (F.col("h") / F.lit(4294967296.0)) < F.lit(train_fraction))
-
-
-def bounds_to_frame(spark: SparkSession, bounds: Bounds) -> DataFrame:
-    return spark.createDataFrame([bounds.as_dict()], ", ".join(f"{c} double" for c in BOUND_COLUMNS))

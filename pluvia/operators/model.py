@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import math
 import time
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -150,11 +150,17 @@ def gradient_descent(m: Moments, p: Preset) -> tuple[np.ndarray, int, bool]:
 
 
 def least_squares(m: Moments) -> np.ndarray:
-    """Exact minimiser of the training squared error from the normal equations."""
-    try:
-        return np.linalg.solve(m.G, m.c)
-    except np.linalg.LinAlgError:
-        return np.linalg.lstsq(m.G, m.c, rcond=None)[0]
+    """Exact minimiser of the training squared error from the normal equations.
+
+    A feature that is the same in all rows says nothing about its effect and gets weight 0.
+    """
+    squares = np.diag(m.G)
+    means = m.G[:, -1] if len(m.G) > len(FEATURES) else np.zeros(len(m.G))
+    used = squares - means ** 2 > 1e-12 * squares
+    used[len(FEATURES):] = True  # the intercept
+    w = np.zeros(len(m.G))
+    w[used] = np.linalg.lstsq(m.G[np.ix_(used, used)], m.c[used], rcond=None)[0]
+    return w
 
 
 def mse_from_moments(m: Moments, w: np.ndarray) -> float:
@@ -242,9 +248,31 @@ def mean_squared_error(df: DataFrame, label: str = "label", prediction: str = "p
                   F.avg(F.pow(F.col(label) - F.col(prediction), 2)).alias("mse"))
 
 
-def with_label_bounds(model: LinearModel, label_min: float, label_max: float) -> LinearModel:
-    """The model with other label bounds, e.g. a fixed ``0..8000`` unscaling range."""
-    return replace(model, bounds=replace(model.bounds, label_min=float(label_min), label_max=float(label_max)))
+def evaluate_models(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """``n_rows`` and ``mse``, in scaled label units, of every model of a model table on all ``rows``.
+
+    A residual is linear in mean, year and coordinates, so its mean square follows from their
+    means and covariances: one pass over the rows serves any number of models.
+    """
+    inputs = {"avg_prcp": "label", "yy": "year", "latitude": "lat", "longitude": "lon"}
+    names = list(inputs)
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    found = rows.agg(F.count(F.lit(1)), *(F.avg(c) for c in names), *(F.covar_pop(a, b) for a, b in pairs)).first()
+    n, means, spread = found[0], dict(zip(names, found[1:])), dict(zip(pairs, found[1 + len(names):]))
+
+    def number(x: float | None) -> Column:
+        return F.lit(x).cast("double")
+
+    slope, mean = {}, -F.col("intercept")
+    for i, (c, bound) in enumerate(inputs.items()):
+        low, high = F.col(f"{bound}_min"), F.col(f"{bound}_max")
+        weight = F.lit(1.0) if i == 0 else -F.col("weights")[i - 1]
+        slope[c] = F.when(high != low, weight * F.col("scale") / (high - low)).otherwise(0.0)
+        mean = mean + slope[c] * (number(means[c]) - low)
+    mse = mean * mean
+    for a, b in pairs:
+        mse = mse + slope[a] * slope[b] * number(spread[a, b]) * (1 if a == b else 2)
+    return models.select("model_id", F.lit(n).cast("bigint").alias("n_rows"), mse.alias("mse"))
 
 
 def models_frame(spark: SparkSession, models) -> DataFrame:

@@ -14,7 +14,7 @@ DROUGHT_RATIO = 0.8
 
 
 def station_consecutive_dry_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Days with usable readings, dry days and the longest dry spell per station-year."""
+    """Days with usable readings, days below 1 mm and the longest run of those, per station-year."""
     obs = Tables(spark, tables_dir).observations()
     return climate.consecutive_dry_days(climate.valid_daily_precipitation(obs))
 

@@ -4,10 +4,10 @@ from pluvia.plans.history_sql import COUNTRY_YEAR_HISTORY_QUALITY_FILTERED
 
 STATION_DRY_SPELLS = """
 WITH daily AS (
-    SELECT station, d AS day, year(d) AS yy, max(value) > 0 AS wet
+    SELECT station, d AS day, year(d) AS yy, max(value) >= 10 AS wet
     FROM (SELECT station, CAST(try_strptime(CAST(date AS VARCHAR), '%Y%m%d') AS DATE) AS d, value
           FROM observations
-          WHERE element = 'PRCP' AND value IS NOT NULL AND value <> -9999)
+          WHERE element = 'PRCP' AND value <> -9999 AND qflag IS NULL)
     WHERE d IS NOT NULL
     GROUP BY station, d
 ),

@@ -222,25 +222,10 @@ def predict_saved_model(spark: SparkSession, tables_dir: str, model_id: int | No
             .select("station", "yy", "avg_prcp", "prediction_scaled", "prediction"))
 
 
-def evaluate_saved_model(spark: SparkSession, tables_dir: str, models_per_pass: int = 100) -> DataFrame:
-    """Mean squared error of every saved model on all trainable rows, in scaled label units.
-
-    The model store is a small registry, so its rows are read to the driver and each
-    model contributes one error column to an aggregation: the feature rows are scanned
-    once per ``models_per_pass`` models, not once per model.
-    """
+def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean squared error of every saved model on all trainable rows, in scaled label units."""
     t = Tables(spark, tables_dir)
-    models = [mdl.LinearModel.from_row(r) for r in t.saved_models().orderBy("model_id").collect()]
-    rows = _trainable(t)
-    out = []
-    for start in range(0, len(models), models_per_pass):
-        chunk = models[start:start + models_per_pass]
-        aggs = [F.count(F.lit(1)).alias("n_rows")]
-        aggs += [F.avg(F.pow(mdl.scaled_label(m) - mdl.prediction_expr(m), 2)).alias(f"mse_{i}")
-                 for i, m in enumerate(chunk)]
-        r = rows.agg(*aggs).first()
-        out += [(m.model_id, r["n_rows"], r[f"mse_{i}"]) for i, m in enumerate(chunk)]
-    return spark.createDataFrame(out, "model_id bigint, n_rows bigint, mse double")
+    return mdl.evaluate_models(_trainable(t), t.saved_models())
 
 
 def residuals_by_country(spark: SparkSession, tables_dir: str, model_id: int | None = None) -> DataFrame:

@@ -24,8 +24,13 @@ def dates_in_years(date: str, years) -> F.Column:
     return cond
 
 
-def station_year_means(obs: DataFrame) -> DataFrame:
-    """Station-year mean precipitation of a readings DataFrame."""
+def station_year_means(obs: DataFrame, min_days: int | None = None) -> DataFrame:
+    """Station-year mean precipitation of a readings DataFrame.
+
+    With ``min_days``, only of years with usable readings on so many days.
+    """
+    if min_days is not None:
+        return climate.station_year_mean_covered(obs, min_days).select("station", "yy", "avg_prcp")
     return climate.station_year_mean(climate.select_element(obs))
 
 
@@ -40,8 +45,8 @@ def country_year_means(means: DataFrame, countries: DataFrame) -> DataFrame:
             .groupBy("country", "yy").agg(F.avg("avg_prcp").alias("avg_prcp")))
 
 
-def country_history(obs: DataFrame, countries: DataFrame) -> DataFrame:
-    return country_year_means(station_year_means(obs), countries)
+def country_history(obs: DataFrame, countries: DataFrame, min_days: int | None = None) -> DataFrame:
+    return country_year_means(station_year_means(obs, min_days), countries)
 
 
 def export_history(history: DataFrame, output: str, mode: str = "errorifexists") -> None:
@@ -54,15 +59,17 @@ def read_history_export(spark: SparkSession, output: str) -> DataFrame:
 
 
 def history_export_job(spark: SparkSession, obs: DataFrame, countries: DataFrame, output: str,
-                       mode: str = "errorifexists", years=None) -> DataFrame:
+                       mode: str = "errorifexists", years=None, min_days: int | None = None) -> DataFrame:
     """History export of every year present, or of ``years`` only; returns the export read back.
 
+    ``min_days`` leaves out station-years with usable readings on fewer days.
+
     The year filter is applied to the readings, ahead of the aggregation, so it reaches
     the scan and only the requested years are aggregated.
     """
     if years is not None:
         obs = obs.where(dates_in_years("date", years))
-    export_history(country_history(obs, countries), output, mode)
+    export_history(country_history(obs, countries, min_days), output, mode)
     return read_history_export(spark, output)
 
 
@@ -71,10 +78,10 @@ def station_year_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_year_means(Tables(spark, tables_dir).observations())
 
 
-def history_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+def history_by_country(spark: SparkSession, tables_dir: str, min_days: int | None = None) -> DataFrame:
     """Country-year history written as one CSV file per year, read back."""
     t = Tables(spark, tables_dir)
-    return history_export_job(spark, t.observations(), t.countries(), run_dir(spark, "history_by_country"))
+    return history_export_job(spark, t.observations(), t.countries(), run_dir(spark, "history_by_country"), min_days=min_days)
 
 
 def history_by_country_first_token(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,5 +80,5 @@ FROM observations WHERE element = 'PRCP' AND value IS NOT NULL GROUP BY ALL"""
 STATION_YEAR_MEAN_COVERED_300_DAYS = """
 SELECT station, CAST(floor(date / 10000) AS INTEGER) AS yy, avg(value) AS avg_prcp, count(value) AS n_values,
        count(DISTINCT CASE WHEN value IS NOT NULL THEN date END) AS n_days
-FROM observations WHERE element = 'PRCP'
+FROM observations WHERE element = 'PRCP' AND qflag IS NULL AND value <> -9999
 GROUP BY ALL HAVING count(DISTINCT CASE WHEN value IS NOT NULL THEN date END) >= 300"""

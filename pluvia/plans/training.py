@@ -11,6 +11,7 @@ from pluvia import schemas
 from pluvia.operators import climate, features as feat, model as mdl
 from pluvia.operators.joins import join_coordinates
 from pluvia.plans.catalogue import prepare_stations_job
+from pluvia.plans.history import station_year_means
 from pluvia.plans.tables import Tables
 from pluvia.session import run_dir
 from pluvia.sources.files import read_features, write_table
@@ -19,32 +20,34 @@ from pluvia.sources.models import load_models, save_models
 log = logging.getLogger(__name__)
 
 
-def feature_rows(obs: DataFrame, stations: DataFrame, rounded: bool = False) -> DataFrame:
+def feature_rows(obs: DataFrame, stations: DataFrame, rounded: bool = False, min_days: int | None = None) -> DataFrame:
     """Station-year PRCP means joined to catalogue coordinates.
 
     The readings are filtered and aggregated before the join, so only station-year
-    rows meet the catalogue.
+    rows meet the catalogue. ``min_days`` leaves out years with usable readings on fewer days.
     """
-    readings = climate.select_element(obs)
-    means = climate.station_year_mean_rounded(readings) if rounded else climate.station_year_mean(readings)
+    means = station_year_means(obs, min_days)
+    if rounded:
+        means = climate.rounded_means(means)
     return join_coordinates(means, stations)
 
 
 def build_features_job(spark: SparkSession, obs: DataFrame, station_lines: DataFrame, output: str,
-                       mode: str = "errorifexists", rounded: bool = False) -> DataFrame:
+                       mode: str = "errorifexists", rounded: bool = False, min_days: int | None = None) -> DataFrame:
     """Feature ETL: parse the catalogue once (Parquet and station text copies), aggregate the
     readings, join, and write the feature table to ``<output>/features``. Returns the table
     read back, which also cuts the lineage for the jobs that train on it."""
     prepared = prepare_stations_job(spark, station_lines, f"{output}/stations", mode, report=False)
     stations = spark.read.parquet(prepared.parquet_path)
     path = f"{output}/features"
-    write_table(feature_rows(obs, stations, rounded), path, mode)
+    write_table(feature_rows(obs, stations, rounded, min_days), path, mode)
     return read_features(spark, path)
 
 
-def _features(spark: SparkSession, tables_dir: str, job: str, rounded: bool = False) -> DataFrame:
+def _features(spark: SparkSession, tables_dir: str, job: str, rounded: bool = False, min_days: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return build_features_job(spark, t.observations(), t.station_lines(), run_dir(spark, job), rounded=rounded)
+    return build_features_job(spark, t.observations(), t.station_lines(), run_dir(spark, job), rounded=rounded,
+                              min_days=min_days)
 
 
 def fit_frame(spark: SparkSession, fit: mdl.FitResult) -> DataFrame:
@@ -79,9 +82,9 @@ def evaluation_frame(spark: SparkSession, fit: mdl.FitResult) -> DataFrame:
         "iterations int, converged boolean")
 
 
-def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_features(spark: SparkSession, tables_dir: str, min_days: int | None = None) -> DataFrame:
     """Feature table: station-year mean precipitation with station coordinates."""
-    return _features(spark, tables_dir, "build_features")
+    return _features(spark, tables_dir, "build_features", min_days=min_days)
 
 
 def build_features_rounded(spark: SparkSession, tables_dir: str) -> DataFrame:

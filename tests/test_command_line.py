@@ -34,6 +34,9 @@ def test_pipelines_from_the_command_line(spark, scratch):
     go("forecast-by-station", "--stations", f["stations.txt"], "--models", f"{scratch}/t/model", "--year", "2016",
        "--output", f"{scratch}/s")
     assert spark.read.csv(f"{scratch}/s/2016").count() == 6
+    go("forecast-by-country-saved-model", "--stations", f["stations.txt"], "--countries", f["countries.txt"],
+       "--models", f"{scratch}/t/model", "--year", "2020", "--output", f"{scratch}/m")
+    assert spark.read.csv(f"{scratch}/m/prediction/2020").count() == 4
     msg = go("forecast-by-country", *common, "--stations", f["stations.txt"], "--countries", f["countries.txt"],
              "--year", "2020", "--output", f"{scratch}/c")
     assert msg.startswith("4 countries forecast")

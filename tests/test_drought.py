@@ -6,30 +6,34 @@ from pyspark.sql import functions as F
 
 from pluvia import schemas
 from pluvia.operators import climate
+from pluvia.plans.history import station_year_means
+from pluvia.plans.training import feature_rows
 
 T0 = dt.datetime(2021, 1, 1)
 
 
-def reading(station, date, value, obstime=None, element="PRCP"):
-    return (station, date, element, value, None, None, "S", obstime, T0)
+def reading(station, date, value, obstime=None, element="PRCP", qflag=None):
+    return (station, date, element, value, None, qflag, "S", obstime, T0)
 
 
 def test_dry_spells(spark):
     # Readings made up for the test.
     rows = [
-        # Station A: 2020-02-27..03-02 dry except 03-01 wet; 02-29 exists in 2020.
-        reading("A", 20200227, 0), reading("A", 20200228, 0), reading("A", 20200229, 0),
-        reading("A", 20200301, 5), reading("A", 20200302, 0),
+        # Station A: 2020-02-27..03-02 dry (below 10, or 1 mm) except 03-01 wet; 02-29 exists in 2020.
+        reading("A", 20200227, 9), reading("A", 20200228, 0), reading("A", 20200229, 0),
+        reading("A", 20200301, 10), reading("A", 20200302, 0),
         # A day reported twice: one hourly reading wet makes the day wet.
-        reading("A", 20200310, 0, "0100"), reading("A", 20200310, 3, "0200"),
+        reading("A", 20200310, 0, "0100"), reading("A", 20200310, 30, "0200"),
         # Missing marker, NULL value and an impossible day are not usable days.
         reading("A", 20200311, -9999), reading("A", 20200312, None), reading("A", 20200230, 0),
         reading("A", 20200313, 0), reading("A", 20200314, 0),
         # Other elements do not count.
         reading("A", 20200315, 0, element="TMAX"),
+        # Nor does a reading that failed a quality check.
+        reading("A", 20200315, 0, qflag="X"),
         # Station B: one dry day, then a gap, then two dry days; and a wet-only year.
         reading("B", 20190101, 0), reading("B", 20190103, 0), reading("B", 20190104, 0),
-        reading("B", 20180101, 7),
+        reading("B", 20180101, 70),
     ]
     obs = spark.createDataFrame(rows, schemas.OBSERVATIONS)
     got = {(r.station, r.yy): (r.n_days, r.n_dry_days, r.max_dry_spell)
@@ -58,12 +62,19 @@ def test_covered_means_need_enough_reading_days(spark):
     days = [int((start + dt.timedelta(days=i)).strftime("%Y%m%d")) for i in range(301)]
     rows = [reading("C", d, 2) for d in days[:300]] + [reading("C", days[0], 4, "1200"), reading("C", days[300], None)]
     rows += [reading("D", d, 1) for d in days[:299]] + [reading("D", 20200230, 1)]
+    # E's last days hold only a marker and a failed reading.
+    rows += [reading("E", d, 1) for d in days[:298]] + [reading("E", days[298], -9999), reading("E", days[299], 1, qflag="X")]
     obs = spark.createDataFrame(rows, schemas.OBSERVATIONS)
     got = {r.station: (r.n_days, r.n_values) for r in climate.station_year_mean_covered(obs, 300).collect()}
     # D's impossible day 20200230 counts as written, which lifts it to 300 distinct dates.
     assert got == {"C": (300, 301), "D": (300, 300)}
     assert {r.station for r in climate.station_year_mean_covered(obs, 301).collect()} == set()
 
+    stations = spark.createDataFrame([(s, 1.0, 2.0) for s in "CDE"], "station string, latitude double, longitude double")
+    assert {r.station for r in feature_rows(obs, stations).collect()} == {"C", "D", "E"}
+    assert {r.station for r in feature_rows(obs, stations, min_days=300).collect()} == {"C", "D"}
+    assert station_year_means(obs, min_days=300).count() == 2
+
 
 def test_absurd_readings_and_markers_do_not_move_drought_flags(spark, scratch):
     from pluvia.plans import drought

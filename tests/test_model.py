@@ -1,5 +1,7 @@
 """The fits against brute-force versions, MLlib, and the split's properties."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -226,3 +228,29 @@ def test_streams_read_only_the_named_table(spark, scratch):
     write_tables(spark, scratch, fixture_readings(), [], [])
     spark.read.parquet(f"{scratch}/observations.parquet").write.parquet(f"{scratch}/observations.parquet.bak")
     assert jobs.stream_ingest_observations(spark, scratch).count() == len(fixture_readings())
+
+
+def test_a_constant_feature_gets_no_weight(spark):
+    # Station-years made up for the test: all of one year, rising with latitude.
+    rows = [(f"S{i}", 2020, float(i), float(i * 7 % 40), 3.0 * i) for i in range(40)]
+    df = spark.createDataFrame(rows, "station string, yy int, latitude double, longitude double, avg_prcp double")
+    model = mdl.fit_model(df, "exact").model
+    assert model.weights[0] == 0.0
+    at = spark.createDataFrame([(2020, 10.0, 5.0), (2030, 10.0, 5.0)], "yy int, latitude double, longitude double")
+    now, later = [r.prediction for r in mdl.predict(at, model).orderBy("yy").collect()]
+    assert now == later and abs(now - 30.0) < 1e-6
+
+
+def test_models_are_evaluated_as_row_by_row(spark):
+    # Station-years and models made up for the test; the second model has equal year bounds.
+    rows = [(2000 + i % 20, float(i % 50), float(i % 90), float(i * i % 700)) for i in range(200)]
+    df = spark.createDataFrame(rows, "yy int, latitude double, longitude double, avg_prcp double")
+    models = [mdl.LinearModel(preset="final", scale=100.0, weights=(0.3, -0.2, 0.7), intercept=4.0, model_id=k, trained_at=dt.datetime(2021, 1, 1),
+                              bounds=mdl.Bounds(0.0, 700.0, 1990.0, last, -10.0, 60.0, 0.0, 90.0))
+              for k, last in ((1, 2050.0), (2, 1990.0))]
+    got = {r.model_id: (r.n_rows, r.mse) for r in mdl.evaluate_models(df, mdl.models_frame(spark, models)).collect()}
+    for m in models:
+        residuals = [(r.label - r.p) ** 2 for r in df.select(mdl.scaled_label(m).alias("label"), mdl.prediction_expr(m).alias("p")).collect()]
+        assert got[m.model_id][0] == 200
+        assert abs(got[m.model_id][1] - sum(residuals) / 200) < 1e-8
+    assert mdl.evaluate_models(df.limit(0), mdl.models_frame(spark, models)).first().mse is None
