@@ -6,8 +6,9 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pluvia.operators import joins
+from pluvia.operators import climate, joins
 from pluvia.plans.tables import Tables
 from pluvia.session import run_dir
 from pluvia.sources import catalogue as cat
@@ -103,3 +104,25 @@ def stations_without_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogued stations whose id prefix is not a listed country code."""
     t = Tables(spark, tables_dir)
     return joins.stations_without_country(t.stations(), t.countries())
+
+
+def compare_catalogues(current: DataFrame, following: DataFrame, obs: DataFrame) -> DataFrame:
+    """Stations added, removed or moved between two catalogues, with the years each has readings for.
+
+    A station may be listed at several places; it has moved if the set of them differs.
+    """
+    old, new = F.bool_or(F.col("version") == 0), F.bool_or(F.col("version") == 1)
+    places = (current.withColumn("version", F.lit(0)).unionByName(following.withColumn("version", F.lit(1)))
+              .groupBy("station", "latitude", "longitude").agg(old.alias("old"), new.alias("new")))
+    change = F.when(~F.bool_or("old"), "added").when(~F.bool_or("new"), "removed").otherwise("moved")
+    changed = (places.groupBy("station").agg(change.alias("change"), F.bool_or(F.col("old") != F.col("new")).alias("differs"))
+               .where("differs").drop("differs"))
+    years = (climate.select_element(obs).where(F.col("yy").isNotNull()).select("station", "yy").distinct()
+             .groupBy("station").agg(F.count(F.lit(1)).alias("n_years")))
+    return changed.join(years, "station", "left").select("station", "change", F.coalesce("n_years", F.lit(0)).cast("bigint").alias("n_years"))
+
+
+def catalogue_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the next station catalogue changes, and how many feature years each change touches."""
+    t = Tables(spark, tables_dir)
+    return compare_catalogues(t.stations(), cat.read_stations(t.next_station_lines()), t.observations())

@@ -21,3 +21,14 @@ STATIONS_WITHOUT_COUNTRY = with_ctes(CATALOGUE, COUNTRIES) + """
 SELECT station, substr(station, 1, 2) AS code, count(*) AS n_lines
 FROM catalogue WHERE substr(station, 1, 2) NOT IN (SELECT code FROM countries)
 GROUP BY station"""
+
+NEXT_CATALOGUE = CATALOGUE.replace("catalogue AS", "following AS").replace("station_lines", "station_lines_next")
+
+CATALOGUE_CHANGES = with_ctes(CATALOGUE, NEXT_CATALOGUE) + """,
+gone AS (SELECT station, latitude, longitude FROM catalogue EXCEPT SELECT station, latitude, longitude FROM following),
+came AS (SELECT station, latitude, longitude FROM following EXCEPT SELECT station, latitude, longitude FROM catalogue),
+years AS (SELECT station, count(DISTINCT date // 10000) AS n_years FROM observations WHERE element = 'PRCP' GROUP BY station)
+SELECT station, coalesce(n_years, 0) AS n_years,
+       CASE WHEN station NOT IN (SELECT station FROM catalogue) THEN 'added'
+            WHEN station NOT IN (SELECT station FROM following) THEN 'removed' ELSE 'moved' END AS change
+FROM (SELECT station FROM gone UNION SELECT station FROM came) LEFT JOIN years USING (station)"""

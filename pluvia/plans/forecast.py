@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
-from pyspark.sql import DataFrame, SparkSession
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvia.operators import features as feat, model as mdl
-from pluvia.operators.joins import join_countries
+from pluvia.operators.joins import join_coordinates, join_countries
 from pluvia.plans import history as hist
 from pluvia.plans.tables import (
     COMPARISON_HISTORY_YEAR,
@@ -260,3 +262,46 @@ def forecast_by_country_exact(spark: SparkSession, tables_dir: str, year: int =
     t = Tables(spark, tables_dir)
     return forecast_by_country_job(spark, t.observations(), t.station_lines(), t.countries(), year,
                                    run_dir(spark, "forecast_by_country_exact"), preset="exact")
+
+
+def _fits_by_year(rows: DataFrame) -> list[tuple]:
+    """For each year, the rows before it and the least-squares weights fitted to them: constant, year, latitude, longitude.
+
+    One row of sums per year comes to the Spark driver. Years without a unique fit are left out.
+    """
+    x = [F.lit(1.0), (F.col("yy") - 2000) / 100, F.col("latitude") / 90, F.col("longitude") / 180]
+    pairs = [(i, j) for i in range(4) for j in range(i + 1)]
+    sums = rows.groupBy("yy").agg(*(F.sum(x[i] * x[j]) for i, j in pairs), *(F.sum(c * F.col("avg_prcp")) for c in x))
+    squares, products, fits = np.zeros((4, 4)), np.zeros(4), []
+    for yy, *found in sorted(sums.collect()):
+        if np.linalg.matrix_rank(squares, tol=1e-11 * max(1.0, squares.max()), hermitian=True) == 4:
+            w = np.linalg.solve(squares, products) / (1, 100, 90, 180)
+            fits.append((yy, round(squares[0, 0]), float(w[0] - 2000 * w[1]), *w[1:].tolist()))
+        for (i, j), value in zip(pairs, found):
+            squares[i, j] += value
+            squares[j, i] = squares[i, j]
+        products += found[len(pairs):]
+    return fits
+
+
+def backtest(means: DataFrame, stations: DataFrame, countries: DataFrame) -> DataFrame:
+    """Errors of country forecasts made from earlier years only, against those of the long-run mean.
+
+    Forecasts are linear, so a country's mean forecast is the forecast for its mean coordinates.
+    """
+    fits = means.sparkSession.createDataFrame(
+        _fits_by_year(join_coordinates(means, stations)), "yy int, n_train bigint, w double, w_year double, w_lat double, w_lon double")
+    centres = join_countries(stations, countries).groupBy("country").agg(F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon"))
+    earlier = Window.partitionBy("country").orderBy("yy").rowsBetween(Window.unboundedPreceding, -1)
+    observed = hist.country_year_means(means, countries).withColumn("naive", F.avg("avg_prcp").over(earlier)).where("naive IS NOT NULL")
+    forecast = F.expr("w + w_year * yy + w_lat * lat + w_lon * lon")
+    return (observed.join(centres, "country").join(fits, "yy").groupBy("yy", "n_train")
+            .agg(F.count(F.lit(1)).alias("n_countries"), F.median(F.abs(forecast - F.col("avg_prcp"))).alias("median_error"),
+                 F.median(F.abs(F.col("naive") - F.col("avg_prcp"))).alias("median_naive_error")))
+
+
+def backtest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good the forecast of each past year would have been."""
+    t = Tables(spark, tables_dir)
+    means = hist.known_means(t.observations())
+    return backtest(means, t.stations(), t.countries())

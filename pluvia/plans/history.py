@@ -171,3 +171,33 @@ def country_year_element_means(spark: SparkSession, tables_dir: str, elements: t
     means = (t.observations().where(F.col("element").isin(*elements))
              .groupBy("station", year_of("date").alias("yy"), "element").agg(F.avg("value").alias("mean")))
     return join_countries(means, t.countries()).groupBy("country", "yy", "element").agg(F.avg("mean").alias("avg_value"))
+
+
+def known_means(obs: DataFrame) -> DataFrame:
+    """Station-year means of usable readings, where both mean and year are known."""
+    means = climate.station_year_mean_quality_filtered(obs).select("station", "yy", "avg_prcp")
+    return means.where(F.col("avg_prcp").isNotNull() & F.col("yy").isNotNull())
+
+
+def area_weighted_means(means: DataFrame, stations: DataFrame, cell: int = 5) -> DataFrame:
+    """Mean of station-year means per year over the globe, each cell of ``cell`` degrees weighted by its area.
+
+    Cells include their southern and western edges. Catalogue rows off the globe are left out.
+    """
+    lat, lon = F.col("latitude"), F.col("longitude")
+    row = F.least(F.floor(lat / cell), F.lit(90 // cell - 1))
+    first = F.row_number().over(Window.partitionBy("station").orderBy("latitude", "longitude")) == 1
+    places = (stations.where(lat.between(-90, 90) & lon.between(-180, 180))
+              .select("station", row.alias("row"), F.floor(F.when(lon == 180, -180).otherwise(lon) / cell).alias("column"),
+                      first.cast("int").alias("first")))
+    cells = (means.join(places, "station").groupBy("yy", "row", "column")
+             .agg(F.avg("avg_prcp").alias("mean"), F.sum("first").alias("stations")))
+    area = F.sin(F.radians((F.col("row") + 1) * cell)) - F.sin(F.radians(F.col("row") * cell))
+    return cells.groupBy("yy").agg(F.count(F.lit(1)).alias("n_cells"), F.sum("stations").alias("n_stations"),
+                                   (F.sum(F.col("mean") * area) / F.sum(area)).alias("avg_prcp"))
+
+
+def world_year_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean precipitation of the observed land per year, so that dense networks do not dominate."""
+    t = Tables(spark, tables_dir)
+    return area_weighted_means(known_means(t.observations()), t.stations())

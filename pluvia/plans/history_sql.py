@@ -1,6 +1,7 @@
 """DuckDB SQL stating what the history jobs return."""
 
 from pluvia.plans.common_sql import (
+    CATALOGUE,
     COUNTRIES,
     FIRST_TOKEN_COUNTRIES,
     HISTORY,
@@ -65,3 +66,16 @@ means AS (
 ),
 """ + HISTORY.strip() + """
 SELECT country, yy, avg_prcp FROM history"""
+
+WORLD_YEAR_MEANS = with_ctes(CATALOGUE) + """,
+means AS (
+    SELECT station, date // 10000 AS yy, avg(value) AS v FROM observations
+    WHERE element = 'PRCP' AND qflag IS NULL AND value <> -9999 AND date IS NOT NULL GROUP BY ALL),
+located AS (
+    SELECT yy, station, v, CASE WHEN latitude = 90 THEN 85 ELSE 5 * floor(latitude / 5) END AS south,
+           CASE WHEN longitude = 180 THEN -180 ELSE 5 * floor(longitude / 5) END AS west
+    FROM means JOIN catalogue USING (station) WHERE abs(latitude) <= 90 AND abs(longitude) <= 180),
+cells AS (SELECT yy, sin(radians(south + 5)) - sin(radians(south)) AS area, avg(v) AS v FROM located GROUP BY yy, south, west)
+SELECT yy, count(*) AS n_cells, (SELECT count(DISTINCT station) FROM located l WHERE l.yy = c.yy) AS n_stations,
+       sum(v * area) / sum(area) AS avg_prcp
+FROM cells c GROUP BY yy"""

@@ -34,6 +34,9 @@ class Tables:
     def station_lines(self) -> DataFrame:
         return self.spark.read.parquet(table_path(self.dir, "station_lines")).select("line")
 
+    def next_station_lines(self) -> DataFrame:
+        return self.spark.read.parquet(table_path(self.dir, "station_lines_next")).select("line")
+
     def country_lines(self) -> DataFrame:
         return self.spark.read.parquet(table_path(self.dir, "country_lines")).select("line")
 

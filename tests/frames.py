@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-INPUT_TABLES = ("observations", "station_lines", "country_lines", "saved_models")
+INPUT_TABLES = ("observations", "station_lines", "station_lines_next", "country_lines", "saved_models")
 
 
 def data_dir(scale: str) -> str:
@@ -20,7 +20,7 @@ def data_dir(scale: str) -> str:
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in INPUT_TABLES:
+    for t in (t for t in INPUT_TABLES if os.path.exists(f"{tables_dir}/{t}.parquet")):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con
 

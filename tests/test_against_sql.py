@@ -38,6 +38,7 @@ CASES = [
     (history.country_year_trend, history_sql.COUNTRY_TREND),
     (history.country_year_element_means, history_sql.COUNTRY_YEAR_TEMPERATURES),
     (history.history_by_country_quality_filtered, history_sql.COUNTRY_YEAR_HISTORY_QUALITY_FILTERED),
+    (history.world_year_means, history_sql.WORLD_YEAR_MEANS),
     (drought.station_consecutive_dry_days, drought_sql.STATION_DRY_SPELLS),
     (drought.country_drought_years, drought_sql.COUNTRY_DROUGHT_YEARS),
     (quality.element_year_means, quality_sql.ELEMENT_YEAR_MEANS),
@@ -62,6 +63,7 @@ CASES = [
     (catalogue.country_text_round_trip, catalogue_sql.COUNTRY_ROWS),
     (catalogue.station_countries, catalogue_sql.STATION_COUNTRIES),
     (catalogue.stations_without_country, catalogue_sql.STATIONS_WITHOUT_COUNTRY),
+    (catalogue.catalogue_changes, catalogue_sql.CATALOGUE_CHANGES),
     (training.build_features, training_sql.FEATURE_ROWS),
     (training.build_features_rounded, training_sql.ROUNDED_FEATURE_ROWS),
     (training.features_parquet_round_trip, training_sql.FEATURE_ROWS),

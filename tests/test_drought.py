@@ -97,3 +97,33 @@ def test_undated_means_count_as_a_year_of_the_trend(spark, scratch):
     undated = spark.read.parquet(f"{scratch}/observations.parquet").limit(1).withColumn("date", F.lit(None).cast("int"))
     undated.withColumn("value", F.lit(90)).write.mode("append").parquet(f"{scratch}/observations.parquet")
     assert tuple(history.country_year_trend(spark, scratch).first()) == ("United States", 3, 5.0, 2000, 2002)
+
+
+def test_precipitation_index_follows_the_fitted_gamma_distribution(spark):
+    import math
+    from statistics import NormalDist
+
+    from pluvia.plans import drought
+
+    assert math.isclose(drought.gamma_share(1.0, 0.7), 1 - math.exp(-0.7), rel_tol=1e-13)
+    assert math.isclose(drought.gamma_share(2.0, 30.0), 1 - 31 * math.exp(-30), rel_tol=1e-13)
+    assert drought.gamma_share(3.0, 1e6) == 1.0
+
+    # Monthly means made up for the test: country A varies, B never does, C lacks each February.
+    rows = [("A", 2000 + y, m, float((y * 7 + m * 3) % 11)) for y in range(12) for m in range(1, 13)]
+    rows += [("B", 2000 + y, m, 5.0) for y in range(12) for m in range(1, 13)]
+    rows += [("C", 2000 + y, m, 5.0 + y) for y in range(12) for m in range(1, 13) if m != 2]
+    got = drought.precipitation_index(spark.createDataFrame(rows, "country string, yy int, mm int, prcp double")).collect()
+    value = {(y, m): p for c, y, m, p in rows if c == "A"}
+    june = {y: sum(value[y, m] for m in (4, 5, 6)) / 3 for y in range(2000, 2012)}
+    mean = sum(june.values()) / 12
+    a = math.log(mean) - sum(map(math.log, june.values())) / 12
+    shape = (1 + math.sqrt(1 + 4 * a / 3)) / (4 * a)
+    found = {r.yy: r for r in got if r.country == "A" and r.mm == 6}
+    assert set(found) == set(june)
+    for y, p in june.items():
+        want = NormalDist().inv_cdf(drought.gamma_share(shape, p * shape / mean))
+        assert math.isclose(found[y].prcp_3m, p) and math.isclose(found[y].spi, max(-3.09, min(3.09, want)), abs_tol=1e-9)
+    assert {r.spi for r in got if r.country == "B"} == {None}
+    assert {r.mm for r in got if r.country == "C"} == {1, 5, 6, 7, 8, 9, 10, 11, 12}
+    assert (2000, 1) not in {(r.yy, r.mm) for r in got}

@@ -254,3 +254,40 @@ def test_models_are_evaluated_as_row_by_row(spark):
         assert got[m.model_id][0] == 200
         assert abs(got[m.model_id][1] - sum(residuals) / 200) < 1e-8
     assert mdl.evaluate_models(df.limit(0), mdl.models_frame(spark, models)).first().mse is None
+
+
+def test_backtest_matches_a_fit_for_each_year(spark):
+    from pluvia.plans import forecast
+
+    # Station-years made up for the test: five stations of two countries; the first year has no
+    # earlier rows and the second no unique fit.
+    places = {"AA1": (1.0, 5.0), "AA2": (12.0, -7.0), "AA3": (-3.0, 40.0), "BB1": (33.0, 8.0), "BB2": (20.0, 21.0)}
+    means = [(s, y, float((i * 13 + y * 7) % 31)) for i, s in enumerate(places) for y in range(2001, 2008) if (i + y) % 4]
+    got = forecast.backtest(
+        spark.createDataFrame(means, "station string, yy int, avg_prcp double"),
+        spark.createDataFrame([(s, *p) for s, p in places.items()], "station string, latitude double, longitude double"),
+        spark.createDataFrame([("AA", "Ay"), ("BB", "Bee")], "code string, country string")).collect()
+
+    def observed(code, year):
+        values = [v for s, y, v in means if s[:2] == code and y == year]
+        return sum(values) / len(values) if values else None
+
+    want = {}
+    for year in range(2001, 2009):
+        earlier = [(1.0, y, *places[s], v) for s, y, v in means if y < year]
+        x = np.array(earlier).reshape(-1, 5)
+        if len(x) < 4 or len({r[1] for r in earlier}) < 2:
+            continue
+        w = np.linalg.lstsq(x[:, :4], x[:, 4], rcond=None)[0]
+        errors, naive = [], []
+        for code in ("AA", "BB"):
+            past = [o for y in range(2001, year) if (o := observed(code, y)) is not None]
+            if observed(code, year) is not None and past:
+                errors.append(abs(np.mean([w @ (1.0, year, *p) for s, p in places.items() if s[:2] == code]) - observed(code, year)))
+                naive.append(abs(np.mean(past) - observed(code, year)))
+        if errors:
+            want[year] = (len(x), len(errors), np.median(errors), np.median(naive))
+    assert want and {r.yy for r in got} == set(want)
+    for r in got:
+        assert (r.n_train, r.n_countries) == want[r.yy][:2]
+        assert (r.median_error, r.median_naive_error) == pytest.approx(want[r.yy][2:], abs=1e-7)
