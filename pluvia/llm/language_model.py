@@ -5,13 +5,14 @@ counts are rounded to half powers of two, and an n-gram is entered once for each
 count. Looking it up means probing step after step until one is missing. The model mixes the
 share of a pair among the pairs with the same first word with the share of the single word.
 
-Counting is spread by hash: each slice of documents sends its n-grams, packed, to segments of
-the filter, which are built apart and put together on the Spark driver. The filter's size is
-bounded; where it would not suffice, each segment enters its most frequent n-grams first.
+The filter grows with the training texts and holds every n-gram of them, so no worker has all of
+it. It is spread by hash over segments of bounded size. Texts are handled in slices: each slice
+sends its distinct n-grams to their segments, a segment is filled from those of the training
+texts and answers all that were sent, and the answers meet the slice again, where the texts are
+scored. Both ways go through a shuffle; nothing that grows with the texts is gathered in one place.
 
-Beside the model's score stands a simple exact one, from single words with add-one smoothing. It
-needs the exact count of every word. The frequent words, a bounded number, go to all workers;
-the rare ones are joined to their counts.
+Beside the model's score stands a simple exact one, from single words with add-one smoothing. The
+segments count words exactly for it.
 
 Words are lower-cased (A-Z) and separated by white space; each text ends with an end mark that
 counts as a token, so null and empty texts have one. Repeated rows get equal scores. Where
@@ -26,19 +27,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pluvia.llm.columns import read_table, stored
+from pluvia.llm.columns import read_table
 
 #: Weight of word pairs against single words.
 PAIR_WEIGHT = 0.1
-#: Bits for each entry, probes for each, and the largest size of the filter.
-ENTRY_BITS, PROBES, MAX_FILTER_BYTES = 8, 4, 24_000_000
+#: Bits for each entry of the filter, and probes for each.
+ENTRY_BITS, PROBES = 8, 4
 #: Tokens that a segment of the filter should stand for.
 SEGMENT_TOKENS = 1_000_000
-#: Words whose exact counts go to every worker, at most.
-FREQUENT_WORDS = 200_000
 #: Tokens handled at a time.
 SLICE_TOKENS = 1_000_000
 END = np.uint64(1)
@@ -51,11 +52,6 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * _ODD ^ (x >> np.uint64(32))
 
 
-def _pairs(keys: np.ndarray) -> np.ndarray:
-    """Keys of each token with the one before it; an end mark stands before the first."""
-    return _mixed(np.concatenate([[END], keys[:-1]]) * _ODD + keys)
-
-
 def _slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Token keys of consecutive texts, and the number of tokens of each text."""
     keys, lengths, size = [], [], 0
@@ -92,6 +88,10 @@ class CountFilter:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """About how often each n-gram was seen."""
+        return _count(self.steps(keys))
+
+    def steps(self, keys: np.ndarray) -> np.ndarray:
+        """The number of steps entered for each n-gram."""
         segment = (keys % np.uint64(len(self.places[0]))).astype(np.int64)
         first, size = self.places[0][segment], self.places[1][segment]
         steps, todo = np.zeros(len(keys), np.int64), np.flatnonzero(size)
@@ -102,21 +102,26 @@ class CountFilter:
             if not len(todo):
                 break
             steps[todo] = step
-        return np.where(steps > 1, 2 ** ((steps - 0.5) / 2), steps)
+        return steps
+
+
+def _count(steps: np.ndarray) -> np.ndarray:
+    return np.where(steps > 1, 2 ** ((steps - 0.5) / 2), steps)
 
 
 def _bit(keys: np.ndarray, step: np.ndarray | int, probe: int) -> np.ndarray:
     return _mixed(keys + np.asarray(step).astype(np.uint64) * np.uint64(0x632BE59BD9B4E019) + np.uint64(probe * 0x1000003))
 
 
-def filter_segment(keys: np.ndarray, times: np.ndarray, most_bytes: int) -> bytes:
-    """One segment, from n-grams and how often each part of the corpus saw them."""
+def filter_segment(keys: np.ndarray, times: np.ndarray, most_bytes: int | None = None) -> bytes:
+    """One segment, from n-grams and how often each part of the corpus saw them.
+
+    Every n-gram is entered. A bound on the size makes wrong answers more frequent instead.
+    """
     keys, back = np.unique(keys, return_inverse=True)
     steps = 1 + np.floor(2 * np.log2(np.bincount(back, weights=times) + 1e-9)).clip(0).astype(np.int64)
-    order = np.argsort(-steps, kind="stable")
-    order = order[:np.searchsorted(np.cumsum(steps[order]), most_bytes * 8 // ENTRY_BITS, side="right")]
-    keys, steps = keys[order], steps[order]
     size = max(8, int(steps.sum()) * ENTRY_BITS // 8)
+    size = min(size, most_bytes or size)
     bits = np.zeros(8 * size, bool)
     for step in range(1, int(steps.max(initial=0)) + 1):
         some = keys[steps >= step]
@@ -125,45 +130,74 @@ def filter_segment(keys: np.ndarray, times: np.ndarray, most_bytes: int) -> byte
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-def build_filter(texts: DataFrame, tokens: int) -> CountFilter:
-    """The filter over all words and pairs of the texts, which hold so many tokens."""
-    segments = tokens // SEGMENT_TOKENS + 1
+class _Slice:
+    """The distinct words and pairs of consecutive texts, and where they go.
+
+    ``ids`` are the places of the tokens' words in ``words``. An end mark stands before the first token.
+    """
+
+    def __init__(self, ids: np.ndarray, words: np.ndarray, segments: int):
+        first = np.concatenate([np.flatnonzero(words == END), ids[:-1]]).astype(np.int64)
+        pairs, self.pair_ids = np.unique(first * len(words) + ids, return_inverse=True)
+        pairs = _mixed(words[pairs // len(words)] * _ODD + words[pairs % len(words)])
+        #: Within a segment 32 bits tell pairs apart far better than the filter does.
+        self.pairs = (pairs >> np.uint64(32)).astype(np.uint32)
+        self.first, self.ids, self.words = first, ids, words
+        self.word_order, self.word_ends = self._dealt(words, segments)
+        self.pair_order, self.pair_ends = self._dealt(pairs & np.uint64(0xFFFFFFFF), segments)
+
+    @staticmethod
+    def _dealt(keys: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
+        """The keys' order by segment, and where each segment begins and ends in it."""
+        segment = (keys % np.uint64(segments)).astype(np.int64)
+        order = np.argsort(segment, kind="stable")
+        return order, np.searchsorted(segment[order], np.arange(segments + 1))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, _ in _slices(batch.column(0)):
-                grams, times = np.unique(np.concatenate([keys, _pairs(keys)]), return_counts=True)
-                segment = grams % np.uint64(segments)
-                order = np.argsort(segment, kind="stable")
-                ends = np.searchsorted(segment[order], np.arange(segments + 1).astype(np.uint64))
-                grams, times = grams[order], times[order].astype(np.uint32)
-                cuts = list(zip(ends[:-1], ends[1:]))
-                yield pa.RecordBatch.from_arrays([pa.array(range(segments), pa.int32()), pa.array([grams[a:b].tobytes() for a, b in cuts]),
-                                                  pa.array([times[a:b].tobytes() for a, b in cuts])], ["segment", "grams", "times"])
-
-    def build(parts: pa.Table) -> pa.Table:
-        grams, times = (b"".join(parts[c].to_pylist()) for c in ("grams", "times"))
-        bits = filter_segment(np.frombuffer(grams, np.uint64), np.frombuffer(times, np.uint32), MAX_FILTER_BYTES // segments)
-        return pa.table({"segment": parts["segment"][:1], "bits": pa.array([bits])})
-
-    parts = texts.mapInArrow(pack, "segment int, grams binary, times binary")
-    built = stored(parts.groupBy("segment").applyInArrow(build, "segment int, bits binary"), "filter-segments")
-    lengths = dict(built.select("segment", F.octet_length("bits")).collect())
-    sizes = [lengths.get(s, 0) for s in range(segments)]
-    ends, bits = np.cumsum(sizes), np.zeros(sum(sizes), np.uint8)
-    for segment, part in built.toLocalIterator():
-        bits[ends[segment] - len(part):ends[segment]] = np.frombuffer(part, np.uint8)
-    return CountFilter(bits, sizes)
-
-
-def _log_probabilities(keys: np.ndarray, model: CountFilter, tokens: int, words: int) -> np.ndarray:
-    single, back = np.unique(keys, return_inverse=True)
-    seen = model.counts(single)[back]
-    pairs, pair_back = np.unique(_pairs(keys), return_inverse=True)
-    together = model.counts(pairs)[pair_back]
-    before = np.concatenate([model.counts(np.array([END])), seen[:-1]])
-    share = np.minimum(together / np.maximum(before, 1), 1)
-    return np.log10(PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * (seen + 1) / (tokens + words + 1))
+
+#: What travels between slices and segments. Keys and their times in training go to a segment; in the same
+#: columns it sends back steps of words, exact word counts and steps of pairs. A slice's own row, with the
+#: segment -1 - slice, passes through: its words, the texts' lengths, packed word ids and the other columns.
+_PARCEL = ["segment", "slice", "words", "word_times", "pairs", "pair_times", "docs"]
+_PARCEL_TYPE = "segment long, slice long, words binary, word_times binary, pairs binary, pair_times binary, docs binary"
+
+
+def _parcels(rows: list[tuple]) -> pa.Table:
+    kinds = [pa.int64()] * 2 + [pa.binary()] * 5
+    return pa.table([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * len(kinds), kinds)], names=_PARCEL)
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _packed(ids: np.ndarray) -> bytes:
+    """Small numbers, compressed byte by byte of equal weight."""
+    return pa.compress(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * n, "zstd", asbytes=True), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+
+
+def _answered(parts: pa.Table) -> pa.Table:
+    """Fill one segment from what the slices sent, and answer each: exact word counts, steps of words and of pairs."""
+    if parts["segment"][0].as_py() < 0:
+        return parts
+    words, word_times = _joined(parts["words"], np.uint64), _joined(parts["word_times"], np.uint32)
+    pairs, pair_times = _mixed(_joined(parts["pairs"], np.uint32).astype(np.uint64)), _joined(parts["pair_times"], np.uint32)
+    grams, times = np.concatenate([words, pairs]), np.concatenate([word_times, pair_times])
+    bits = filter_segment(grams[times > 0], times[times > 0])
+    single, back = np.unique(words, return_inverse=True)
+    exact = np.bincount(back, weights=word_times, minlength=len(single)).astype(np.int64)[back]
+    grams, back = np.unique(grams, return_inverse=True)
+    steps = CountFilter(np.frombuffer(bits, np.uint8), [len(bits)]).steps(grams).astype(np.uint8)[back]
+    rows, word, pair, segment = [], 0, len(words), parts["segment"][0].as_py()
+    for slice_, w, p in zip(parts["slice"].to_pylist(), parts["words"].to_pylist(), parts["pairs"].to_pylist()):
+        w, p = len(w) // 8, len(p) // 4
+        rows.append((segment, slice_, steps[word:word + w].tobytes(), exact[word:word + w].tobytes(), steps[pair:pair + p].tobytes(), None, None))
+        word, pair = word + w, pair + p
+    return _parcels(rows)
 
 
 def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame:
@@ -172,47 +206,59 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
     Text is replaced by the columns ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (exact, single words) and ``score`` (the model), both in log10.
     """
-    spark = docs.sparkSession
-    texts = docs.where(learn).select(text)
-    counts = stored(_word_counts(texts), "word-counts")
-    tokens, words = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    model = build_filter(texts, tokens)
-
-    least, total = 1, 0
-    for times, n in counts.groupBy("times").count().orderBy(F.desc("times")).toLocalIterator():
-        total += n
-        if total > FREQUENT_WORDS:
-            least = times + 1
-            break
-    frequent = counts.where(F.col("times") >= least).toPandas().sort_values("word")
-    shared = spark.sparkContext.broadcast((model, frequent["word"].to_numpy(), frequent["times"].to_numpy()))
-
-    def score(texts: pa.Array) -> pa.Array:
-        model, common, times = shared.value
-        rows = []
-        for keys, lengths in _slices(texts):
-            starts = np.cumsum(lengths) - lengths
-            scores = np.add.reduceat(_log_probabilities(keys, model, tokens, words), starts)
-            signed = keys.view(np.int64)
-            at = np.searchsorted(common, signed).clip(0, max(0, len(common) - 1))
-            known = common[at] == signed if len(common) else np.zeros(len(keys), bool)
-            exact = np.where(known, np.log10(times[at] + 1.0), 0) if len(common) else np.zeros(len(keys))
-            bases, found = np.add.reduceat(exact, starts), np.add.reduceat(known.astype(np.int64), starts)
-            rare = np.split(signed[~known], np.cumsum(np.add.reduceat((~known).astype(np.int64), starts))[:-1])
-            rows += zip(lengths.tolist(), found.tolist(), bases.tolist(), scores.tolist(), rare)
-        kinds = [("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64()))]
-        columns = list(zip(*rows)) or [[]] * len(kinds)
-        return pa.StructArray.from_arrays([pa.array(c, k) for c, (_, k) in zip(columns, kinds)], [n for n, _ in kinds])
-
-    scored = F.arrow_udf(score, "struct<n_tokens:long,n_known:long,base:double,score:double,rare:array<long>>")
+    tokens, words = _word_counts(docs.where(learn).select(text)).agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
+    segments = tokens // SEGMENT_TOKENS + 1
     rest = [c for c in docs.columns if c != text]
-    rows = stored(docs.select(F.struct(*rest).alias("doc"), F.monotonically_increasing_id().alias("row"), scored(F.col(text)).alias("s")), "scores")
-    rare = (rows.select("row", F.explode("s.rare").alias("word")).join(counts.where(F.col("times") < least), "word")
-            .groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("times") + 1)).alias("base")))
-    none = F.lit(0)
-    return rows.join(rare, "row", "left").select(
-        "doc.*", "s.n_tokens", (F.col("s.n_known") + F.coalesce("known", none)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("s.base") + F.coalesce("base", F.lit(0.0)) - F.col("s.n_tokens") * math.log10(tokens + words + 1)).alias("base_score"), "s.score")
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            start = 0
+            for keys, lengths in _slices(batch.column(0)):
+                rows = batch.slice(start, len(lengths))
+                start += len(lengths)
+                learned = np.repeat(rows.column(1).to_numpy(zero_copy_only=False), lengths)
+                words, ids, times = np.unique(keys, return_inverse=True, return_counts=True)
+                order = np.argsort(-times, kind="stable")  # small numbers for frequent words
+                place = np.empty(len(order), np.int64)
+                place[order] = np.arange(len(order))
+                s = _Slice(place[ids], words[order], segments)
+                word_times = np.bincount(s.ids, weights=learned, minlength=len(s.words)).astype(np.uint32)[s.word_order]
+                pair_times = np.bincount(s.pair_ids, weights=learned, minlength=len(s.pairs)).astype(np.uint32)[s.pair_order]
+                by_word, by_pair = s.words[s.word_order], s.pairs[s.pair_order]
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, (kept := rows.select(range(2, rows.num_columns))).schema) as out:
+                    out.write_batch(kept)
+                parcels = [(-1 - number, number, s.words.tobytes(), lengths.astype(np.int64).tobytes(), _packed(s.ids), None, sink.getvalue().to_pybytes())]
+                for k in range(segments):
+                    w, p = slice(*s.word_ends[k:k + 2]), slice(*s.pair_ends[k:k + 2])
+                    if w.start < w.stop or p.start < p.stop:
+                        parcels.append((k, number, by_word[w].tobytes(), word_times[w].tobytes(), by_pair[p].tobytes(), pair_times[p].tobytes(), None))
+                yield from _parcels(parcels).to_batches()
+                number += 1
+
+    def score(key: tuple, parts: pa.Table) -> pa.Table:
+        parts = parts.sort_by("segment").to_pylist()
+        own, answers = parts[0], parts[1:]
+        lengths = np.frombuffer(own["word_times"], np.int64)
+        s = _Slice(_unpacked(own["pairs"], int(lengths.sum())), np.frombuffer(own["words"], np.uint64), segments)
+        exact, seen, together = np.empty(len(s.words), np.int64), np.empty(len(s.words)), np.empty(len(s.pairs))
+        exact[s.word_order] = np.frombuffer(b"".join(a["word_times"] for a in answers), np.int64)
+        seen[s.word_order] = _count(np.frombuffer(b"".join(a["words"] for a in answers), np.uint8).astype(np.int64))
+        together[s.pair_order] = _count(np.frombuffer(b"".join(a["pairs"] for a in answers), np.uint8).astype(np.int64))
+        share = np.minimum(together[s.pair_ids] / np.maximum(seen, 1)[s.first], 1)
+        scores = np.log10(PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * ((seen + 1) / (tokens + words + 1))[s.ids])
+        base = (np.log10(exact + 1.0) - math.log10(tokens + words + 1))[s.ids]
+        starts = np.cumsum(lengths) - lengths
+        kept = pa.ipc.open_stream(own["docs"]).read_all()
+        values = [lengths, np.add.reduceat((exact > 0)[s.ids].astype(np.int64), starts), np.full(len(lengths), tokens, np.int64),
+                  np.add.reduceat(base, starts), np.add.reduceat(scores, starts)]
+        return pa.table([*kept.columns, *map(pa.array, values)], names=[f.name for f in result])
+
+    result = T.StructType([*docs.select(*rest).schema, *(T.StructField(c, T.LongType()) for c in ("n_tokens", "n_known", "train_tokens")),
+                           *(T.StructField(c, T.DoubleType()) for c in ("base_score", "score"))])
+    sent = docs.select(text, F.coalesce(learn, F.lit(False)).alias("learn"), *rest).mapInArrow(send, _PARCEL_TYPE)
+    return sent.groupBy("segment").applyInArrow(_answered, _PARCEL_TYPE).groupBy("slice").applyInArrow(score, result)
 
 
 def scoring_report(spark: SparkSession, tables_dir: str) -> DataFrame:

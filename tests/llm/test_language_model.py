@@ -11,7 +11,6 @@ from pluvia.llm import language_model as lm
 
 
 def test_scores(spark, monkeypatch):
-    monkeypatch.setattr(lm, "FREQUENT_WORDS", 20)  # the other words are joined
     monkeypatch.setattr(lm, "SLICE_TOKENS", 700)
     monkeypatch.setattr(lm, "SEGMENT_TOKENS", 900)
     rng = random.Random(10)
@@ -52,6 +51,22 @@ def test_filter_counts_within_a_step():
     assert len(lm.filter_segment(keys, times, 5000)) <= 5000
 
 
+def test_a_full_segment_keeps_every_ngram():
+    keys = np.random.default_rng(12).integers(0, 2**63, 20_000, dtype=np.uint64)
+    segment = lm.filter_segment(keys, np.ones(len(keys)), 5000)
+    assert (lm.CountFilter(np.frombuffer(segment, np.uint8), [len(segment)]).counts(keys) > 0).all()
+
+
+def test_pairs_seen_once_count_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(lm, "SEGMENT_TOKENS", 20_000)
+    rng = random.Random(13)
+    texts = [" ".join(f"w{rng.randint(0, 999)}" for _ in range(1000)) for _ in range(200)]
+    mixed = [" ".join(rng.sample(t.split(), 1000)) for t in texts]
+    df = spark.createDataFrame([(i, i >= 200, t) for i, t in enumerate(texts + mixed)], "doc_id long, held_out boolean, text string")
+    got = {r["doc_id"]: r["score"] for r in lm.score_texts(df, ~df["held_out"]).collect()}
+    assert all(got[i] > got[i + 200] + 100 for i in range(200))  # same words, but only one order was learned
+
+
 def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, True, "a b")], "doc_id long, held_out boolean, text string")
     row = lm.score_texts(df, ~df["held_out"]).first()
