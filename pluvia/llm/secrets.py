@@ -4,7 +4,8 @@ Three kinds of strong finding are always reported: values assigned to a telling
 key ids, and long hexadecimal strings. Weaker parts are common in harmless text: a login name,
 a short or unnamed token, the address of a service. They are reported only where parts of
 another role start within ``SCOPE`` characters: an identifier or an endpoint needs a secret
-nearby, a weak secret needs an identifier or an endpoint.
+nearby, a weak secret needs an identifier or an endpoint. An unnamed token is a long run of mixed
+letters and digits; inside another part, such as the path of an address, it is no part of its own.
 
 The parts of a text are sorted by position and each is joined with those in its scope. Parts of
 one kind don't overlap, so only so many can start within a scope, which bounds that join. All of
@@ -22,19 +23,22 @@ from pluvia.llm.columns import let, read_table
 #: Characters from the start of one part to that of another of the same credential, at most.
 SCOPE = 200
 
-ASSIGN, ACCESS, HEX, LOGIN, TOKEN, ENDPOINT = "assign", "access", "hex", "login", "token", "endpoint"
+ASSIGN, ACCESS, HEX, LOGIN, TOKEN, ENDPOINT, UNNAMED = "assign", "access", "hex", "login", "token", "endpoint", "unnamed"
 #: Each kind in the order of reports: pattern, the group whose length counts, and the least length.
 KINDS = {
     ASSIGN: (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     ACCESS: (r"AKIA[A-Z0-9]+", 0, 18),
     HEX: (r"[0-9a-f]{16,}", 0, 16),
     LOGIN: (r"""(?i:\b(?:user(?:name)?|login|account|client_?id))["']?\x20*[:=]\x20*["']?([A-Za-z0-9@+_.-]+)""", 1, 3),
-    TOKEN: (r"""(?i:(?:password|passwd|secret|token|api_?key|pwd|pass))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=!@-]+)""", 1, 6),
+    TOKEN: (r"""(?i:(?:password|passwd|secret|token|api_?key|pwd|pass|key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=!@-]+)""", 1, 6),
     ENDPOINT: (r"\b(?:https?|ftp|ssh|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]+", 0, 8),
+    # Upper and lower case and a digit, and no long word in lower case, as paths and identifiers have.
+    UNNAMED: (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])"
+              r"(?![A-Za-z0-9+/_-]*?[a-z]{9})[A-Za-z0-9+/_-]{32,}+={0,2}", 0, 32),
 }
 STRONG = 3
 #: Kinds that hold the secret part; the others say whose it is or where it is used.
-SECRET = (ASSIGN, HEX, TOKEN)
+SECRET = (ASSIGN, HEX, TOKEN, UNNAMED)
 #: At most so many parts start within a scope on one side, as none is shorter than eight characters.
 NEIGHBOURS = len(KINDS) * (SCOPE // 8 + 1)
 PART = "array<struct<start:int,kind:int,end:int>>"
@@ -62,6 +66,17 @@ def _matches(text: Column, order: int) -> Column:
     return F.when(text.rlike(pattern), let(found, located)).otherwise(none)
 
 
+def _separate(parts: Column) -> Column:
+    """All parts but unnamed tokens that lie inside another part."""
+    unnamed = list(KINDS).index(UNNAMED)
+
+    def kept(part: Column, i: Column) -> Column:
+        before = F.slice(parts, F.greatest(i + 1 - NEIGHBOURS, F.lit(1)), F.lit(NEIGHBOURS))
+        return (part["kind"] != unnamed) | ~F.exists(before, lambda q: (q["kind"] != unnamed) & (q["start"] <= part["start"]) & (q["end"] > part["start"]))
+
+    return F.filter(parts, kept)
+
+
 def _linked(parts: Column) -> Column:
     """Strong parts, and weak ones with a complementary part in scope."""
     secret = [k in SECRET for k in KINDS]
@@ -83,7 +98,7 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
     body = F.coalesce(F.col(text), F.lit(""))
     parts = F.sort_array(F.concat(*(_matches(body, i) for i in range(len(KINDS)))))
     names = F.array(*map(F.lit, KINDS))
-    return docs.withColumn(into, F.transform(let(parts, _linked), lambda p: F.struct(
+    return docs.withColumn(into, F.transform(let(let(parts, _separate), _linked), lambda p: F.struct(
         F.get(names, p["kind"]).alias("kind"), p["start"].alias("start"), p["end"].alias("end"))))
 
 

@@ -39,6 +39,15 @@ def test_weak_parts_need_a_complement_in_scope(spark):
     assert kinds == [[], [], [], ["login", "token"], [], ["endpoint", "hex"], [], ["access", "token"]]
 
 
+def test_long_secrets_are_linked_to_their_key_id(spark):
+    bare = "wJ4rXUt/nF3MIkT7" + "dENGbPx+RfiCYz5EK8LQ2abc"
+    path = "https://example.com/aB3/" + "Xy7/" * 10
+    texts = [f"{KEY} aws_secret_access_key = {bare}", f"{KEY}\n{bare}\n", bare, f"login: maria private_key={bare}", f"{KEY} token = {bare}",
+             path, "login: maria /usr/lib/Python3/site/packages/documentation/index", f"access_key={bare}", f"{bare} login: maria"]
+    kinds = [[s.split(":")[0] for s in spans] for spans in found(spark, texts)]
+    assert kinds == [["access", "token"], ["access", "unnamed"], [], ["login", "token"], ["access", "assign"], [], [], [], ["unnamed", "login"]]
+
+
 def test_report_on_odd_rows(spark, scratch):
     spark.createDataFrame([(None, None), (1, HEX), (1, HEX)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     rows = secrets.secrets_report(spark, scratch).collect()
