@@ -7,6 +7,9 @@ themselves, so the second pass gives them the label of the nearest decided block
 marks its article, only blocks inside count, and short ones look for neighbours only there: a
 one-word paragraph or a heading stays with its article.
 
+Some pages are wrapped whole in a form, or in an element named after a menu or a banner. Such a
+wrapper is told by what it encloses, and the page is then read again without its mark.
+
 Null, empty and textless pages give an empty text. A page cut off in the middle of its markup is
 read up to there. Repeated pages give equal texts.
 """
@@ -41,6 +44,7 @@ ASIDE_NAMES = frozenset("""
 ad ads advert advertisement adverts sponsor sponsored promo cookie cookies consent gdpr notice popup modal newsletter subscribe
 comment comments disqus respond nav navbar navigation menu breadcrumb breadcrumbs pagination footer share sharing social related
 """.split())
+COMMENT_NAMES = frozenset("comment comments disqus respond".split())
 FRAME_NAMES = frozenset("header masthead banner sidebar widget topbar toolbar".split())
 TAG = re.compile(r"""
     <!--.*?(?:-->|\Z)
@@ -57,21 +61,48 @@ OUT, UNSURE, IN = -1, 0, 1
 class _Element:
     """An open element: whether it, or one around it, is the article, an aside or a link."""
 
-    def __init__(self, name: str, attributes: str, parent: _Element | None):
+    def __init__(self, name: str, attributes: str, parent: _Element | None, wrapper: bool = False):
         names = set(re.split(r"[^a-z]+", " ".join("".join(m) for m in NAMES.findall(attributes)).lower())) if attributes else set()
         whole = name in ("html", "body", "article", "main")
         frame = bool(parent and parent.frame) or name == "header" or (not whole and bool(names & FRAME_NAMES))
         self.name = name
-        self.aside = bool(parent and parent.aside) or name in ASIDES or (name not in ("html", "body") and bool(names & ASIDE_NAMES))
+        self.marked = not wrapper and (name in ASIDES or (name not in ("html", "body") and bool(names & ASIDE_NAMES)))
+        self.comments = bool(names & COMMENT_NAMES)
+        self.aside = bool(parent and parent.aside) or self.marked
         self.article = not self.aside and (bool(parent and parent.article) or name in ("article", "main") or "main" in names)
         self.frame = frame and not self.article
         self.link = name == "a" or bool(parent and parent.link)
 
 
-def _blocks(page: str) -> list[tuple[str, int, bool, bool]]:
+def _wrappers(asides: list[_Element], marks: dict[str, int], blocks: list[tuple[str, int, bool, bool]]) -> frozenset[int]:
+    """The numbers of those asides that enclose the page's main part.
+
+    That is its ``<main>``, or most of its text together with its title, its first article or, in a
+    form, a block of running text. Articles in a comment section don't make that the main part.
+    """
+    sizes = [0]
+    for text, linked, *_ in blocks:
+        sizes.append(sizes[-1] + max(0, len(text) - linked))
+
+    def encloses(e: _Element) -> bool:
+        def holds(name: str) -> bool:
+            return e.number <= marks.get(name, -1) <= e.last_number
+
+        if holds("main"):
+            return True
+        if 2 * (sizes[e.last_block] - sizes[e.first_block]) <= sizes[-1]:
+            return False
+        return holds("h1") or (not e.comments and holds("article")) or (
+            e.name == "form" and "article" not in marks and any(_first_label(t, n, False) == IN for t, n, *_ in blocks[e.first_block:e.last_block]))
+
+    return frozenset(e.number for e in asides if encloses(e))
+
+
+def _blocks(page: str, wrappers: frozenset[int] = frozenset()) -> list[tuple[str, int, bool, bool]]:
     """The blocks with text: the text, how many characters are links, whether in the article, whether aside."""
     blocks, text, linked = [], [], 0
     stack = [_Element("", "", None)]
+    number, asides, marks = 0, [], {}
 
     def put(piece: str) -> None:
         nonlocal linked
@@ -101,13 +132,25 @@ def _blocks(page: str) -> list[tuple[str, int, bool, bool]]:
         if not name or name in VOID:
             continue
         if not tag["close"]:
-            stack.append(_Element(name, tag["attributes"], stack[-1]))
+            number += 1
+            stack.append(e := _Element(name, tag["attributes"], stack[-1], number in wrappers))
+            e.number, e.first_block = number, len(blocks)
+            if name in ("main", "article", "h1"):
+                marks.setdefault(name, number)
+            if e.marked:
+                asides.append(e)
         elif any(e.name == name for e in stack):
-            while stack.pop().name != name:
-                pass
+            while True:
+                e = stack.pop()
+                e.last_number, e.last_block = number, len(blocks)
+                if e.name == name:
+                    break
     put(page[at:])
     end_block()
-    return blocks
+    for e in stack:
+        e.last_number, e.last_block = number, len(blocks)
+    found = frozenset() if wrappers else _wrappers(asides, marks, blocks)
+    return _blocks(page, found) if found else blocks
 
 
 def _first_label(text: str, linked: int, article: bool) -> int:

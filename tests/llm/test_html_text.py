@@ -19,6 +19,15 @@ def test_unmarked_page_goes_by_its_blocks():
     assert main_text(page) == f"A heading\n{PROSE}\nYes.\n{PROSE}"
 
 
+def test_a_wrapper_around_the_page_is_no_aside():
+    inner = f'<nav><a href="/">Home</a></nav><article><p>{PROSE}</p></article><div class="comments"><article>Me too</article></div>'
+    for start, end in (("<form>", "</form>"), ('<div class="page nav-open">', "</div>"), ('<div id="share"><main>', "</main></div>")):
+        assert main_text(f"<body>{start}{inner}{end}</body>") == PROSE
+    assert main_text(f"<body><form><div>{PROSE}</div></form></body>") == PROSE
+    comments = f"<div id='comments'>{f'<article>{PROSE}</article>' * 5}</div>"
+    assert main_text(f"<body><h1>Title</h1><div>{PROSE}</div>{comments}</body>") == f"Title\n{PROSE}"
+
+
 def test_odd_pages(spark):
     pages = {None: "", "": "", "<p": "", "<article><p>cut &am": "cut &am", "plain": "plain", "<article><p>x</p><foot": "x",
              "<article>" + "<p>w</p>" * 30_000: "\n".join("w" * 30_000), "</p></article>": ""}
