@@ -4,8 +4,9 @@ A page is cut into blocks at block-level markup. The first pass decides what it
 menus, footers, adverts, comments and the like are out; elsewhere, long blocks with the usual
 share of stop words are text and blocks made of links are not. Short blocks say too little by
 themselves, so the second pass gives them the label of the nearest decided block. Where the page
-marks its article, only blocks inside count, and short ones look for neighbours only there: a
-one-word paragraph or a heading stays with its article.
+marks its article, only blocks inside count, and the mark speaks for them: lists of links and long
+links are out, and an undecided block only where it stands alone between two such blocks. A
+one-word paragraph, a heading or a single short link stays with its article.
 
 Some pages are wrapped whole in a form, or in an element named after a menu or a banner. Such a
 wrapper is told by what it encloses, and the page is then read again without its mark.
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,6 +57,8 @@ TAG = re.compile(r"""
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 TEXT_WORDS, SHORT_WORDS, STOP_SHARE, LINK_SHARE = 20, 8, 0.2, 0.4
+#: So many blocks of links in a row are a list of links, also in an article.
+LINK_LIST = 3
 OUT, UNSURE, IN = -1, 0, 1
 
 
@@ -71,7 +75,9 @@ class _Element:
         self.aside = bool(parent and parent.aside) or self.marked
         self.article = not self.aside and (bool(parent and parent.article) or name in ("article", "main") or "main" in names)
         self.frame = frame and not self.article
-        self.link = name == "a" or bool(parent and parent.link)
+        # The title of an article often links to the article itself.
+        title = bool(parent and parent.article and parent.name in ("h1", "h2"))
+        self.link = (name == "a" and not title) or bool(parent and parent.link)
 
 
 def _wrappers(asides: list[_Element], marks: dict[str, int], blocks: list[tuple[str, int, bool, bool]]) -> frozenset[int]:
@@ -155,14 +161,14 @@ def _blocks(page: str, wrappers: frozenset[int] = frozenset()) -> list[tuple[str
 
 def _first_label(text: str, linked: int, article: bool) -> int:
     words = text.lower().split()
-    if linked > LINK_SHARE * len(text) and not article:
-        return OUT
+    if linked > LINK_SHARE * len(text):
+        return UNSURE if article and len(words) < SHORT_WORDS else OUT
     if len(words) < SHORT_WORDS:
         return UNSURE
     stops = sum(w in STOP_WORDS for w in words) / len(words)
-    if article or (len(words) >= TEXT_WORDS and stops >= STOP_SHARE):
+    if stops >= STOP_SHARE and (article or len(words) >= TEXT_WORDS):
         return IN
-    return UNSURE if stops >= STOP_SHARE or len(words) < TEXT_WORDS else OUT
+    return UNSURE if article or stops >= STOP_SHARE or len(words) < TEXT_WORDS else OUT
 
 
 def main_text(page: str | None) -> str:
@@ -171,6 +177,15 @@ def main_text(page: str | None) -> str:
     marked = any(article for _, _, article, _ in blocks)
     blocks = [b for b in blocks if b[2]] if marked else blocks
     labels = [OUT if aside and not article else _first_label(text, linked, article) for text, linked, article, aside in blocks]
+    if marked:
+        start = 0
+        for links, run in groupby(linked > LINK_SHARE * len(text) for text, linked, *_ in blocks):
+            end = start + len(list(run))
+            if links and end - start >= LINK_LIST:
+                labels[start:end] = [OUT] * (end - start)
+            start = end
+        between = [0 < i < len(labels) - 1 and labels[i - 1] == labels[i + 1] == OUT for i in range(len(labels))]
+        labels = [label or (OUT if alone else IN) for label, alone in zip(labels, between)]
     # Nearest decided label on either side and its distance; a tie, or no decided block, counts as text.
     before, after = [(len(labels), IN)] * len(labels), [(len(labels), IN)] * len(labels)
     for near, order in ((before, range(len(labels))), (after, range(len(labels) - 1, -1, -1))):

@@ -28,6 +28,14 @@ def test_a_wrapper_around_the_page_is_no_aside():
     assert main_text(f"<body><h1>Title</h1><div>{PROSE}</div>{comments}</body>") == f"Title\n{PROSE}"
 
 
+def test_links_and_adverts_inside_an_article_are_out():
+    links = "".join(f'<li><a href="/{i}">Some page {i}</a></li>' for i in range(5))
+    advert = '<p><a href="/buy">Save fifty percent today on shoes, hats, coats, gloves</a></p>'
+    page = f"""<article><h1><a href="/this">A title of eight words that links here</a></h1><p>{PROSE}</p><ul>{links}</ul><p>Sponsored</p>{advert}
+    <p>Yes.</p><p>{PROSE}</p><p><a href="/x">A link</a></p></article>"""
+    assert main_text(page) == f"A title of eight words that links here\n{PROSE}\nYes.\n{PROSE}\nA link"
+
+
 def test_odd_pages(spark):
     pages = {None: "", "": "", "<p": "", "<article><p>cut &am": "cut &am", "plain": "plain", "<article><p>x</p><foot": "x",
              "<article>" + "<p>w</p>" * 30_000: "\n".join("w" * 30_000), "</p></article>": ""}
