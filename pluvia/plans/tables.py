@@ -40,6 +40,12 @@ class Tables:
     def country_lines(self) -> DataFrame:
         return self.spark.read.parquet(table_path(self.dir, "country_lines")).select("line")
 
+    def network_stations(self) -> DataFrame:
+        return self.spark.read.parquet(table_path(self.dir, "network_stations")).select("station", "latitude", "longitude").distinct()
+
+    def network_readings(self) -> DataFrame:
+        return self.spark.read.parquet(table_path(self.dir, "network_readings")).select("station", "date", "value", "loaded_at")
+
     def stations(self) -> DataFrame:
         return read_stations(self.station_lines())
 

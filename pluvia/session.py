@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +75,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark)}/pluvia/{job}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new table in the shared folder and read back.
+
+    Later steps start from the files, so a lost executor costs only its own tasks, and Spark
+    knows the table's size when it chooses how to join it.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(sf_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet tables."""
     return os.path.join(sf_dir, f"{name}.parquet")

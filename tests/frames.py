@@ -10,7 +10,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-INPUT_TABLES = ("observations", "station_lines", "station_lines_next", "country_lines", "saved_models")
+INPUT_TABLES = ("observations", "station_lines", "station_lines_next", "country_lines", "saved_models",
+                "network_readings", "network_stations")
 
 
 def data_dir(scale: str) -> str:
@@ -52,6 +53,8 @@ def _key(v):
         return (0, "")
     if isinstance(v, bool):
         return (1, str(v))
+    if isinstance(v, (int, float)) and not isinstance(v, bool) and abs(v) >= 1e6 and v == int(v):
+        return (2, f"{float(v):.15e}")  # dates differ in their last digits
     if isinstance(v, float):
         return (2, f"{v:.6e}")
     if isinstance(v, int):
