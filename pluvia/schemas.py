@@ -20,6 +20,14 @@ OBSERVATION_COLUMNS = [f.name for f in OBSERVATIONS.fields]
 # The headerless CSV export of the feed carries the first eight columns only.
 OBSERVATIONS_CSV = T.StructType(OBSERVATIONS.fields[:8])
 
+# Daily precipitation of the dense network.
+NETWORK_READINGS = T.StructType([
+    T.StructField("station", T.StringType(), False),
+    T.StructField("date", T.IntegerType(), True),
+    T.StructField("value", T.IntegerType(), True),
+    T.StructField("loaded_at", T.TimestampNTZType(), False),
+])
+
 # Fields a reading must carry to be loaded.
 REQUIRED_OBSERVATION_FIELDS = ("station", "date", "element")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pluvia.plans.tables import Tables
 from pluvia.session import run_dir, table_path
 from pluvia.streaming import incremental as inc
-from pluvia.streaming import streams
+from pluvia.streaming import network, streams
 
 # Arrival batches of the backfills: readings loaded in each decade form one batch.
 BACKFILL_BOUNDARIES = ("1990-01-01", "2000-01-01", "2010-01-01", "2020-01-01")
@@ -74,6 +74,22 @@ def stream_station_year_means_late_cutoff(spark: SparkSession, tables_dir: str)
     return streams.read_cutoff_means(spark, f"{out}/closed")
 
 
+def stream_silent_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alarms for stations of the dense network that sent nothing for 30 days, with the time they resumed."""
+    out = run_dir(spark, "stream_silent_stations")
+    stream = network.read_network_stream(spark, _stream_path(tables_dir, "network_readings"), FILES_PER_TRIGGER)
+    streams.run_to_completion([network.start_silence_alarms(stream, f"{out}/silences", f"{out}/checkpoint")])
+    return network.read_alarms(spark, f"{out}/silences")
+
+
+def stream_without_resent_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dense network's readings without those sent again within 30 days."""
+    out = run_dir(spark, "stream_without_resent_readings")
+    stream = network.read_network_stream(spark, _stream_path(tables_dir, "network_readings"), FILES_PER_TRIGGER)
+    streams.run_to_completion([network.start_without_resent(stream, f"{out}/readings", f"{out}/checkpoint")])
+    return network.read_kept(spark, f"{out}/readings")
+
+
 def refresh_station_year_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station-year means maintained batch by batch over the feed in arrival order."""
     table = f"{run_dir(spark, 'refresh_station_year_means')}/station_year"

@@ -24,3 +24,21 @@ SELECT station, yy, avg(CASE WHEN counted THEN value END) AS avg_prcp,
        count(CASE WHEN NOT counted THEN 1 END) AS n_late
 FROM r GROUP BY station, yy
 HAVING count(CASE WHEN counted THEN 1 END) > 0"""
+
+SILENT_STATIONS = """
+WITH loads AS (SELECT DISTINCT station, loaded_at FROM network_readings), gaps AS (
+    SELECT *, lead(loaded_at) OVER (PARTITION BY station ORDER BY loaded_at) AS resumed_at, max(loaded_at) OVER () AS clock FROM loads
+)
+SELECT station, loaded_at AS last_loaded, loaded_at + INTERVAL 30 DAY AS alarm_at, resumed_at FROM gaps
+WHERE resumed_at > loaded_at + INTERVAL 30 DAY OR (resumed_at IS NULL AND clock >= loaded_at + INTERVAL 30 DAY)"""
+
+READINGS_SENT_ONCE = """
+WITH RECURSIVE kept AS (
+    SELECT station, date, value, min(loaded_at) AS loaded_at FROM network_readings GROUP BY station, date, value
+    UNION ALL
+    SELECT k.station, k.date, k.value, min(r.loaded_at)
+    FROM kept k JOIN network_readings r ON r.station = k.station AND r.date IS NOT DISTINCT FROM k.date
+        AND r.value IS NOT DISTINCT FROM k.value AND r.loaded_at > k.loaded_at + INTERVAL 30 DAY
+    GROUP BY k.station, k.date, k.value
+)
+SELECT * FROM kept"""

@@ -53,7 +53,7 @@ def _key(v):
         return (0, "")
     if isinstance(v, bool):
         return (1, str(v))
-    if isinstance(v, (int, float)) and not isinstance(v, bool) and abs(v) >= 1e6 and v == int(v):
+    if isinstance(v, (int, float)) and not isinstance(v, bool) and 1e6 <= abs(v) < math.inf and v == int(v):
         return (2, f"{float(v):.15e}")  # dates differ in their last digits
     if isinstance(v, float):
         return (2, f"{v:.6e}")

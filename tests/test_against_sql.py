@@ -14,8 +14,14 @@ from pluvia.plans import (
     history_sql,
     ingest,
     ingest_sql,
+    network,
+    network_sql,
+    overview,
+    overview_sql,
     quality,
     quality_sql,
+    questions,
+    questions_sql,
     training,
     training_sql,
 )
@@ -94,6 +100,15 @@ CASES = [
     (streaming.refresh_station_year_means, streaming_sql.STATION_YEAR_MEAN_AND_COUNT),
     (streaming.upsert_observation_corrections, streaming_sql.CURRENT_READINGS),
     (streaming.refresh_features, training_sql.FEATURE_ROWS),
+    (streaming.stream_silent_stations, streaming_sql.SILENT_STATIONS),
+    (streaming.stream_without_resent_readings, streaming_sql.READINGS_SENT_ONCE),
+    (network.suspect_daily_readings, network_sql.SUSPECT_READINGS),
+    (network.complete_daily_rain, network_sql.COMPLETE_DAYS),
+    (network.station_return_levels, network_sql.RETURN_LEVELS),
+    (network.station_rain_estimates, network_sql.RAIN_ESTIMATES),
+    (overview.reading_totals, overview_sql.READING_TOTALS),
+    (overview.model_data_revisions, overview_sql.MODEL_DATA_REVISIONS),
+    (questions.ask, questions_sql.WETTEST_YEARS_AND_STATIONS),
 ]
 
 SCALES = ["sf0.01", "odd"]
