@@ -12,6 +12,9 @@ covariance from them. Vectors are whole numbers on a fine grid, so the sums are
 rerun gives the same verdicts. Only sums per source and band are shuffled, so a source that
 holds a third of the corpus costs no more than a small one.
 
+Sources with few documents share an estimate with others of their language, and what is left over is
+held against all documents, so every text that passes the limits is judged however small its group.
+
 Null, empty and blank texts have no words and fail the word limit. Repeated rows are judged
 alike. A null language or source counts as a value of its own.
 """
@@ -28,16 +31,22 @@ from pluvia.llm.columns import let, read_table, stored, unused_name, words
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: The statistics of a vector, and the spread below which differences in each are ordinary.
-SPREADS = {"word_length": 0.03, "symbols": 0.04, "repeated_lines": 0.15, "repeated_words": 0.15}
+#: The statistics of a vector, and the spread below which differences in each are ordinary. Of clean
+#: texts, one in a thousand has a third of its lines or a quarter of its words repeated; texts with
+#: two fifths of the lines or a third of the words repeated are beyond the limit by that alone.
+SPREADS = {"word_length": 0.03, "symbols": 0.04, "repeated_lines": 0.07, "repeated_words": 0.06}
+#: The same for word length where languages are mixed, as they differ in it.
+MIXED_WORD_LENGTH = 0.12
 #: Vectors are stored as whole multiples of 1/GRID.
 GRID = 1024
 #: Share of a source's rows that the MCD rests on.
 BULK = 0.75
 #: Chance that an ordinary document lies beyond the limit, under normal statistics.
 TAIL = 1e-6
-#: Sources with fewer documents share one estimate per language, and such languages one in all.
-MIN_ROWS = 200
+#: Sources with fewer documents share one estimate per language: eight for each statistic.
+MIN_ROWS = 32
+#: The estimate over all documents.
+EVERYONE = "all"
 MAX_STEPS = 20
 P = len(SPREADS)
 PAIRS = [(i, j) for i in range(P) for j in range(i + 1)]
@@ -145,7 +154,14 @@ def _groups(vectors: DataFrame) -> DataFrame:
     small = F.col("rows") < MIN_ROWS
     rest = F.sum(F.when(small, F.col("rows"))).over(Window.partitionBy("lang"))
     own, shared = F.to_json(F.struct("lang", "source")), F.to_json(F.struct(F.col("lang").alias("rest_of")))
-    return sizes.select("lang", "source", F.when(~small, own).when(rest >= MIN_ROWS, shared).otherwise("rest").alias("group"))
+    return sizes.select("lang", "source", F.when(~small, own).when(rest >= MIN_ROWS, shared).otherwise(EVERYONE).alias("group"))
+
+
+def _members(groups: DataFrame) -> DataFrame:
+    """The documents that each estimate rests on, by language and source; the one over all has everyone."""
+    own = groups.where(F.col("group") != EVERYONE)
+    everyone = groups.withColumn("group", F.lit(EVERYONE)).join(groups.select("group").distinct(), "group", "left_semi")
+    return own.unionByName(everyone)
 
 
 def estimate(measured: DataFrame, lang: str = "lang", source: str = "source", into: str = "quality") -> DataFrame:
@@ -163,14 +179,15 @@ def estimate(measured: DataFrame, lang: str = "lang", source: str = "source", in
     vectors = stored(vectors.groupBy("lang", "source", *x).agg(F.sum("rows").alias("rows")).where("rows > 0"), "quality-vectors")
     groups = stored(_groups(vectors), "quality-groups")
     own = F.col("v.lang").eqNullSafe(F.col("g.lang")) & F.col("v.source").eqNullSafe(F.col("g.source"))
-    vectors = vectors.alias("v").join(groups.alias("g"), own).select("group", "rows", *x)
-    floor = [(s * GRID) ** 2 for s in SPREADS.values()]
+    vectors = vectors.alias("v").join(_members(groups).alias("g"), own).select("group", "rows", *x)
+    floor = [f"{(s * GRID) ** 2}D" for s in SPREADS.values()]
+    floor[0] = f"if(group = '{EVERYONE}', {(MIXED_WORD_LENGTH * GRID) ** 2}D, {floor[0]})"
 
     quartiles = vectors.groupBy("group").agg(F.sum("rows").alias("n"), *(
         F.expr(f"percentile({c}, array(0.25, 0.5, 0.75), rows)").alias(c) for c in x))
     best = stored(_whitened(quartiles.selectExpr(
         "group", "n", *(f"x_{i}[1] AS m_{i}" for i in range(P)),
-        *(f"power((x_{i}[2] - x_{i}[0]) / 1.349, 2) + {floor[i]}D AS c_{i}{i}" if i == j else f"0D AS c_{i}{j}" for i, j in PAIRS))),
+        *(f"power((x_{i}[2] - x_{i}[0]) / 1.349, 2) + {floor[i]} AS c_{i}{i}" if i == j else f"0D AS c_{i}{j}" for i, j in PAIRS))),
         "quality-start")
 
     widen = BULK / (1 - _chi2_above(chi2_limit(1 - BULK), P + 2))
@@ -188,7 +205,7 @@ def estimate(measured: DataFrame, lang: str = "lang", source: str = "source", in
                                            *(F.expr(f"sum(q_{i}{j}) AS q_{i}{j}") for i, j in PAIRS)))
         best = stored(_whitened(bulk.selectExpr(
             "group", "n", *(f"x_{i} / h AS m_{i}" for i in range(P)),
-            *(f"(q_{i}{j} / h - m_{i} * m_{j}) * {widen}D + {floor[i] if i == j else 0.0}D AS c_{i}{j}" for i, j in PAIRS))),
+            *(f"(q_{i}{j} / h - m_{i} * m_{j}) * {widen}D + {floor[i] if i == j else '0D'} AS c_{i}{j}" for i, j in PAIRS))),
             "quality-step")
         now = best.agg(F.sum("log_det")).first()[0]
         if now is None or last - now < 1e-6:
@@ -203,8 +220,7 @@ def judge(measured: DataFrame, estimates: DataFrame, lang: str = "lang", source:
     """Add ``distance`` and ``kept`` to the struct ``into``.
 
     A document is kept if it passes the fixed limits and does not lie beyond the limit of its
-    language and source. Where fewer than ``MIN_ROWS`` documents back the estimate there is no
-    distance (null), and the fixed limits alone decide.
+    language and source. Documents that fail the fixed limits have no distance.
     """
     names = [unused_name(measured, c) for c in estimates.columns]
     best = estimates.toDF(*names)
@@ -215,15 +231,15 @@ def judge(measured: DataFrame, estimates: DataFrame, lang: str = "lang", source:
     counts = [q[f].alias(f) for f in measured.schema[into].dataType.names if f not in ("distance", "kept")]
     kept = F.when(q["base_failed"], False).otherwise(F.coalesce(F.col(distance), F.lit(0.0)) <= far)
     return (measured.join(best, own, "left").withColumns(dict(zip(x, _vector(q))))
-            .withColumn(distance, F.when(~q["base_failed"] & (e["n"] >= MIN_ROWS), F.sqrt(F.expr(_distance(x, f"{names[2]}.")))))
+            .withColumn(distance, F.when(~q["base_failed"], F.sqrt(F.expr(_distance(x, f"{names[2]}.")))))
             .withColumn(into, F.struct(*counts, F.col(distance).alias("distance"), kept.alias("kept")))
             .drop(distance, *x, *names))
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with the columns they came with."""
+    """The documents that the rules keep, with the columns they came with. Each text is measured once."""
     into = unused_name(docs, "quality")
-    measured = measure(docs, into=into)
+    measured = stored(measure(docs, into=into), "quality-measured")
     return judge(measured, estimate(measured, into=into), into=into).where(F.col(into)["kept"]).drop(into)
 
 
