@@ -233,11 +233,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest ``key``."""
-    into = unused_name(docs, "near")
-    first = near_duplicates(docs, key, text, into=into).where(F.col(key).eqNullSafe(F.col(into)["component_id"]))
-    group = unused_name(first, "group")
-    return first.withColumn(group, F.col(into)["group"]).dropDuplicates([group]).drop(group, into)
+    """One document of each group of near duplicates, the one with the smallest ``key``.
+
+    Groups are found from keys and fingerprints alone. Texts are read again only to filter them, and
+    only rows that share key and fingerprint are compared with each other.
+    """
+    fp, kept_key, kept_fp, rows = (unused_name(docs, c) for c in ("fp", "kept_key", "kept_fp", "rows"))
+    prints = stored(docs.withColumn(fp, fingerprint_column(F.col(text))), "simhash-prints")
+    near = link_fingerprints(prints.select(F.col(key).alias("key"), F.col(fp).alias("own"), F.col(fp).alias("fp")), "fp", "key")
+    firsts = near.where(F.col("key").eqNullSafe(F.col("near.component_id"))).groupBy("near.group", "key", "own").agg(F.count("*").alias("rows"))
+    firsts = firsts.groupBy("group").agg(F.min(F.struct("key", "own", "rows")).alias("first")).select("first.*").toDF(kept_key, kept_fp, rows)
+    kept = prints.join(firsts, F.col(key).eqNullSafe(F.col(kept_key)) & (F.col(fp) == F.col(kept_fp)))
+    repeated = kept.where(F.col(rows) > 1).dropDuplicates([fp])
+    return kept.where(F.col(rows) == 1).unionByName(repeated).select(docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
