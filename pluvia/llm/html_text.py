@@ -2,7 +2,8 @@
 
 A page is cut into blocks at block-level markup. The first pass decides what it can: blocks in
 menus, footers, adverts, comments and the like are out; elsewhere, long blocks with the usual
-share of stop words are text and blocks made of links are not. Short blocks say too little by
+share of stop words are text and blocks made of links are not. Stop words are known for four
+languages; elsewhere a long block is text if it ends like a sentence. Short blocks say too little by
 themselves, so the second pass gives them the label of the nearest decided block. Where the page
 marks its article, only blocks inside count, and the mark speaks for them: lists of links and long
 links are out, and an undecided block only where it stands alone between two such blocks. A
@@ -18,6 +19,7 @@ read up to there. Repeated pages give equal texts.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from itertools import groupby
 
@@ -38,6 +40,12 @@ BLOCKS = frozenset("""
 address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
 head header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul
 """.split())
+#: Elements that the start of another one closes, where no element of the second kind lies between.
+#: Any block closes an open paragraph.
+CLOSED_BY = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
+    "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
+}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that never hold article text.
 ASIDES = frozenset("nav footer aside form menu dialog button select head".split())
@@ -57,6 +65,9 @@ TAG = re.compile(r"""
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 TEXT_WORDS, SHORT_WORDS, STOP_SHARE, LINK_SHARE = 20, 8, 0.2, 0.4
+#: Text without spaces counts as one word for so many characters.
+WORD_CHARS = 8
+SENTENCE_END = re.compile(r"""[.!?…。！？।؟]["'”’»)\]]*$""")
 #: So many blocks of links in a row are a list of links, also in an article.
 LINK_LIST = 3
 OUT, UNSURE, IN = -1, 0, 1
@@ -70,6 +81,9 @@ class _Element:
         whole = name in ("html", "body", "article", "main")
         frame = bool(parent and parent.frame) or name == "header" or (not whole and bool(names & FRAME_NAMES))
         self.name = name
+        #: The nearest block element, this one or one around it.
+        self.block = self if name in BLOCKS or parent is None else parent.block
+        self.parent = parent
         self.marked = not wrapper and (name in ASIDES or (name not in ("html", "body") and bool(names & ASIDE_NAMES)))
         self.comments = bool(names & COMMENT_NAMES)
         self.aside = bool(parent and parent.aside) or self.marked
@@ -126,6 +140,28 @@ def _blocks(page: str, wrappers: frozenset[int] = frozenset()) -> list[tuple[str
             text.clear()
             linked = 0
 
+    def close(last: _Element) -> None:
+        """Take elements off the stack up to and with ``last``."""
+        while True:
+            e = stack.pop()
+            still_open[e.name] -= 1
+            e.last_number, e.last_block = number, len(blocks)
+            if e is last:
+                break
+
+    def close_implied(name: str) -> None:
+        """Close what HTML closes by itself when the block ``name`` starts."""
+        if stack[-1].block.name == "p":
+            close(stack[-1].block)
+        closed, between = CLOSED_BY.get(name, ((), ()))
+        if any(still_open[c] for c in closed):
+            e = stack[-1].block
+            while e.parent and e.name not in closed and e.name not in between:
+                e = e.parent.block
+            if e.name in closed:
+                close(e)
+
+    still_open = Counter()
     at = 0
     for tag in TAG.finditer(page):
         put(page[at:tag.start()])
@@ -138,19 +174,18 @@ def _blocks(page: str, wrappers: frozenset[int] = frozenset()) -> list[tuple[str
         if not name or name in VOID:
             continue
         if not tag["close"]:
+            if name in BLOCKS:
+                close_implied(name)
             number += 1
+            still_open[name] += 1
             stack.append(e := _Element(name, tag["attributes"], stack[-1], number in wrappers))
             e.number, e.first_block = number, len(blocks)
             if name in ("main", "article", "h1"):
                 marks.setdefault(name, number)
             if e.marked:
                 asides.append(e)
-        elif any(e.name == name for e in stack):
-            while True:
-                e = stack.pop()
-                e.last_number, e.last_block = number, len(blocks)
-                if e.name == name:
-                    break
+        elif still_open[name]:
+            close(next(e for e in reversed(stack) if e.name == name))
     put(page[at:])
     end_block()
     for e in stack:
@@ -163,12 +198,15 @@ def _first_label(text: str, linked: int, article: bool) -> int:
     words = text.lower().split()
     if linked > LINK_SHARE * len(text):
         return UNSURE if article and len(words) < SHORT_WORDS else OUT
-    if len(words) < SHORT_WORDS:
+    size = max(len(words), len(text) // WORD_CHARS)
+    if size < SHORT_WORDS:
         return UNSURE
     stops = sum(w in STOP_WORDS for w in words) / len(words)
-    if stops >= STOP_SHARE and (article or len(words) >= TEXT_WORDS):
+    if stops >= STOP_SHARE and (article or size >= TEXT_WORDS):
         return IN
-    return UNSURE if article or stops >= STOP_SHARE or len(words) < TEXT_WORDS else OUT
+    if article or stops >= STOP_SHARE or size < TEXT_WORDS:
+        return UNSURE
+    return IN if SENTENCE_END.search(text) else OUT
 
 
 def main_text(page: str | None) -> str:

@@ -1,3 +1,5 @@
+import time
+
 from pluvia.llm.html_text import extract_text, main_text
 
 # Pages in this file are made up for the tests.
@@ -42,3 +44,26 @@ def test_odd_pages(spark):
     df = spark.createDataFrame([(i, p, "old") for i, p in enumerate(pages)], "page_id long, html string, text string")
     assert [r["text"] for r in sorted(extract_text(df).collect())] == list(pages.values())
     assert extract_text(df.limit(0)).count() == 0
+
+
+def test_elements_end_where_html_ends_them():
+    assert main_text(f'<article><p class="ad">Buy now<p>{PROSE}<p>{PROSE}</article>') == f"{PROSE}\n{PROSE}"
+    cells = f'<table><tr><td class="menu">Home<td>{PROSE}<tr class="ad"><td>Buy<tr><td>{PROSE}</table>'
+    items = f'<ul><li class="share"><b>Send<li>{PROSE}<ul><li class="ad"><div>Buy</ul><li>{PROSE}</ul>'
+    terms = f'<dl><dt class="ad">Buy<dd>{PROSE}</dl>'
+    assert main_text(f"<article>{cells}{items}{terms}</article>") == "\n".join([PROSE] * 5)
+
+
+def test_running_text_in_any_language():
+    russian = "Каждое утро старый смотритель записывал уровень воды, силу ветра и количество осадков, а вечером читал внукам вслух свои заметки о погоде прошлых лет."
+    japanese = "毎朝、観測所の職員は雨量計の水を量り、風の強さと気温を帳面に書きとめ、夕方になると昔の記録と見比べながら、翌日の天気について静かに考えていた。" * 3
+    links = "".join(f'<li><a href="/{i}">Страница {i}</a></li>' for i in range(5))
+    keywords = " ".join(f"термин{i}" for i in range(30))
+    assert main_text(f"<body><ul>{links}</ul><div>{russian}</div><p>{japanese}</p><ul>{links}</ul><div>{keywords}</div></body>") == f"{russian}\n{japanese}"
+
+
+def test_unclosed_elements_take_time_in_proportion():
+    for piece in ("<p>w", "<b>w", "<li>w", "<div>w", "<b>w<h2>x</h2>"):
+        start = time.perf_counter()
+        main_text("<article>" + piece * 100_000)
+        assert time.perf_counter() - start < 20
