@@ -264,19 +264,22 @@ def forecast_by_country_exact(spark: SparkSession, tables_dir: str, year: int =
                                    run_dir(spark, "forecast_by_country_exact"), preset="exact")
 
 
-def _fits_by_year(rows: DataFrame) -> list[tuple]:
-    """For each year, the rows before it and the least-squares weights fitted to them: constant, year, latitude, longitude.
+def _fits_by_year(rows: DataFrame, years: DataFrame) -> list[tuple]:
+    """For each of ``years``, the rows before it and the least-squares weights fitted to them: constant, year, latitude, longitude.
 
     One row of sums per year comes to the Spark driver. Years without a unique fit are left out.
     """
     x = [F.lit(1.0), (F.col("yy") - 2000) / 100, F.col("latitude") / 90, F.col("longitude") / 180]
     pairs = [(i, j) for i in range(4) for j in range(i + 1)]
     sums = rows.groupBy("yy").agg(*(F.sum(x[i] * x[j]) for i, j in pairs), *(F.sum(c * F.col("avg_prcp")) for c in x))
+    sums = years.join(sums, "yy", "left")
     squares, products, fits = np.zeros((4, 4)), np.zeros(4), []
     for yy, *found in sorted(sums.collect()):
         if np.linalg.matrix_rank(squares, tol=1e-11 * max(1.0, squares.max()), hermitian=True) == 4:
             w = np.linalg.solve(squares, products) / (1, 100, 90, 180)
             fits.append((yy, round(squares[0, 0]), float(w[0] - 2000 * w[1]), *w[1:].tolist()))
+        if found[0] is None:  # only stations without coordinates reported
+            continue
         for (i, j), value in zip(pairs, found):
             squares[i, j] += value
             squares[j, i] = squares[i, j]
@@ -290,7 +293,7 @@ def backtest(means: DataFrame, stations: DataFrame, countries: DataFrame) -> Dat
     Forecasts are linear, so a country's mean forecast is the forecast for its mean coordinates.
     """
     fits = means.sparkSession.createDataFrame(
-        _fits_by_year(join_coordinates(means, stations)), "yy int, n_train bigint, w double, w_year double, w_lat double, w_lon double")
+        _fits_by_year(join_coordinates(means, stations), means.select("yy").distinct()), "yy int, n_train bigint, w double, w_year double, w_lat double, w_lon double")
     centres = join_countries(stations, countries).groupBy("country").agg(F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon"))
     earlier = Window.partitionBy("country").orderBy("yy").rowsBetween(Window.unboundedPreceding, -1)
     observed = hist.country_year_means(means, countries).withColumn("naive", F.avg("avg_prcp").over(earlier)).where("naive IS NOT NULL")

@@ -144,25 +144,28 @@ def refresh_features(spark: SparkSession, batch: DataFrame, stations: DataFrame,
     current catalogue.
 
     ``table`` is a folder that holds the feature ``rows``, the station-year ``means`` and the
-    ``catalogue`` last used. A batch rewrites the years it touches; a changed catalogue
-    replaces all rows, so that those of stations no longer listed go. Returns False for a
-    replayed batch.
+    ``catalogue`` last used. A batch rewrites the years that it has readings of, and those in
+    which a station reported whose listing changed. Returns False for a replayed batch.
     """
     if batch_applied(spark, table, batch_id):
         return False
     refresh_station_year_means(spark, batch, f"{table}/means", batch_id)
     rows = (join_coordinates(read_station_year_means(spark, f"{table}/means"), stations)
             .select("avg_prcp", "station", "latitude", "longitude", "yy"))
-    if changed_stations(read_or_none(spark, f"{table}/catalogue", CATALOGUE_SCHEMA), stations).isEmpty():
-        delta = spark.read.schema(SUMS_SCHEMA).parquet(f"{table}/means").where(F.col("batch") == F.lit(str(batch_id)))
-        write_partitions(rows.where(partition_filter("yy", partition_values(delta, "yy"))), f"{table}/rows", "yy", "dynamic")
-    else:
-        write_partitions(rows, f"{table}/rows", "yy", "static")
+    changed = changed_stations(read_or_none(spark, f"{table}/catalogue", CATALOGUE_SCHEMA), stations)
+    sums = spark.read.schema(SUMS_SCHEMA).parquet(f"{table}/means")
+    touched = sums.where(F.col("batch") == F.lit(str(batch_id))).select("yy").union(sums.join(changed, "station", "left_semi").select("yy"))
+    years = touched.distinct()
+    # A row without a station marks each year, so that one that has no features left is replaced too.
+    marks = years.select(*(F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns if c != "yy"), "yy")
+    now = rows.where(partition_filter("yy", partition_values(years, "yy"))).unionByName(marks)
+    write_partitions(now, f"{table}/rows", "yy", "dynamic")
+    if not changed.isEmpty():
         stations.select("station", "latitude", "longitude").write.mode("overwrite").parquet(f"{table}/catalogue")
     record_batch(spark, table, batch_id)
     return True
 
 
 def read_feature_table(spark: SparkSession, table: str) -> DataFrame:
-    return (spark.read.schema(FEATURES_SCHEMA).parquet(f"{table}/rows")
+    return (spark.read.schema(FEATURES_SCHEMA).parquet(f"{table}/rows").where("station IS NOT NULL")
             .select("avg_prcp", "station", "yy", "latitude", "longitude"))

@@ -263,6 +263,8 @@ def test_backtest_matches_a_fit_for_each_year(spark):
     # earlier rows and the second no unique fit.
     places = {"AA1": (1.0, 5.0), "AA2": (12.0, -7.0), "AA3": (-3.0, 40.0), "BB1": (33.0, 8.0), "BB2": (20.0, 21.0)}
     means = [(s, y, float((i * 13 + y * 7) % 31)) for i, s in enumerate(places) for y in range(2001, 2008) if (i + y) % 4]
+    # In the last year only a station that the catalogue lacks reports.
+    means.append(("AA9", 2008, 21.0))
     got = forecast.backtest(
         spark.createDataFrame(means, "station string, yy int, avg_prcp double"),
         spark.createDataFrame([(s, *p) for s, p in places.items()], "station string, latitude double, longitude double"),
@@ -274,7 +276,7 @@ def test_backtest_matches_a_fit_for_each_year(spark):
 
     want = {}
     for year in range(2001, 2009):
-        earlier = [(1.0, y, *places[s], v) for s, y, v in means if y < year]
+        earlier = [(1.0, y, *places[s], v) for s, y, v in means if y < year and s in places]
         x = np.array(earlier).reshape(-1, 5)
         if len(x) < 4 or len({r[1] for r in earlier}) < 2:
             continue
@@ -287,7 +289,7 @@ def test_backtest_matches_a_fit_for_each_year(spark):
                 naive.append(abs(np.mean(past) - observed(code, year)))
         if errors:
             want[year] = (len(x), len(errors), np.median(errors), np.median(naive))
-    assert want and {r.yy for r in got} == set(want)
+    assert 2008 in want and {r.yy for r in got} == set(want)
     for r in got:
         assert (r.n_train, r.n_countries) == want[r.yy][:2]
         assert (r.median_error, r.median_naive_error) == pytest.approx(want[r.yy][2:], abs=1e-7)

@@ -4,10 +4,14 @@ The final tables must equal one batch computation over all input, whatever the b
 boundaries, and replaying a batch or restarting a caught-up stream must change nothing.
 """
 
+import glob
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from pluvia import schemas
 from pluvia.plans import history, training
 from pluvia.plans.tables import Tables
 from pluvia.streaming import incremental as inc
@@ -118,6 +122,24 @@ def test_refresh_features_follows_catalogue_changes(spark, scratch, odd):
     _same(inc.read_feature_table(spark, table), training.feature_rows(t.observations(), stations))
 
 
+def test_a_moved_station_leaves_the_files_of_other_years_alone(spark, scratch):
+    # Readings and places made up for the test: station B reports in 2001 only.
+    rows = [(s, y * 10000 + 101, "PRCP", 5, None, None, None, None, None) for s, y in (("A", 2000), ("A", 2001), ("B", 2001), ("A", 2002))]
+    obs = spark.createDataFrame(rows, T.StructType([T.StructField(f.name, f.dataType) for f in schemas.OBSERVATIONS.fields]))
+
+    def refresh(batch_id, batch, moved):
+        stations = spark.createDataFrame([("A", 1.0, 1.0), ("B", moved, 2.0)], schemas.STATIONS)
+        inc.refresh_features(spark, batch, stations, f"{scratch}/features", batch_id)
+        files = glob.glob(f"{scratch}/features/rows/yy=*/*.parquet")
+        return {y: {f for f in files if f"yy={y}/" in f} for y in (2000, 2001, 2002)}
+
+    before = refresh("1", obs, 2.0)
+    after = refresh("2", obs.limit(0), 3.0)
+    assert [y for y in before if before[y] != after[y]] == [2001]
+    assert sorted((r["station"], r["yy"], r["latitude"]) for r in inc.read_feature_table(spark, f"{scratch}/features").collect()) == [
+        ("A", 2000, 1.0), ("A", 2001, 1.0), ("A", 2002, 1.0), ("B", 2001, 3.0)]
+
+
 def test_features_of_delisted_stations_go(spark, scratch, odd):
     _, t = odd
     (first, batch), (second, rest) = inc.batches_by_load_time(t.observations(), ("2012-01-01",))
