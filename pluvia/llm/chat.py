@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pluvia.llm.columns import let
+from pluvia.llm.columns import let, running_sums
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 CHARS_PER_TOKEN = 4
@@ -85,9 +85,7 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
     def size(t: Column) -> Column:
         return F.length(t["head"]) + F.length(t["body"]) + len(END)
 
-    ends = F.aggregate("turns", F.array().cast("array<int>"), lambda sums, t: F.concat(
-        sums, F.array(F.coalesce(F.get(sums, F.size(sums) - 1), F.lit(0)) + size(t))))
-    talks = talks.withColumn("ends", ends)
+    talks = talks.withColumn("ends", running_sums(F.transform("turns", size)))
     talks = talks.withColumn("cuts", _windows(F.col("ends"), F.col("system")))
     cut, until = F.col("cut"), F.coalesce(F.get("cuts", F.col("window") + 1)["new"], F.size("turns"))
     shown = F.concat(F.slice("turns", F.lit(1), F.col("system")), F.slice("turns", cut["first"] + 1, until - cut["first"]))

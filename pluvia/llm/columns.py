@@ -18,6 +18,30 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+#: Values added up together in ``running_sums``.
+SUM_CHUNK = 64
+
+
+def running_sums(values: Column) -> Column:
+    """For each of an array of whole numbers, the sum up to and including it.
+
+    Sums are taken within chunks and over chunks, so that long arrays take time in proportion.
+    """
+
+    def total(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0), lambda a, b: a + b)
+
+    def added(chunks: Column) -> Column:
+        return let(F.transform(chunks, total), lambda totals: F.flatten(F.transform(chunks, lambda chunk, k: let(
+            total(F.slice(totals, F.lit(1), k)), lambda before: F.transform(chunk, lambda _, i: before + total(F.slice(chunk, F.lit(1), i + 1)))))))
+
+    def cut(values: Column) -> Column:
+        last = F.greatest(F.floor((F.size(values) - 1) / SUM_CHUNK).cast("int"), F.lit(0))
+        return let(F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(values, k * SUM_CHUNK + 1, F.lit(SUM_CHUNK))), added)
+
+    return let(values, cut)
+
+
 def words(text: Column) -> Column:
     """The words of a text, separated by white space; none for a null text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE_RUN), "")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvia.llm.columns import let, read_table
+from pluvia.llm.columns import let, read_table, running_sums
 
 #: Characters from the start of one part to that of another of the same credential, at most.
 SCOPE = 200
@@ -55,13 +55,10 @@ def _matches(text: Column, order: int) -> Column:
                      F.regexp_extract_all(text, regex, F.lit(group)).alias("value"))
 
     def located(m: Column) -> Column:
-        def add(parts: Column, i: Column) -> Column:
-            start = F.coalesce(F.get(parts, F.size(parts) - 1)["end"], F.lit(0)) + F.length(F.get(m["between"], i))
-            end = start + F.length(F.get(m["all"], i))
-            return F.concat(parts, F.array(F.struct(start.alias("start"), F.lit(order).alias("kind"), end.alias("end"))))
-
-        parts = F.aggregate(F.sequence(F.lit(0), F.size(m["all"]) - 1), none, add)
-        return let(parts, lambda p: F.filter(p, lambda x, i: F.length(F.get(m["value"], i)) >= least))
+        ends = running_sums(F.transform(m["all"], lambda match, i: F.length(F.get(m["between"], i)) + F.length(match)))
+        parts = F.transform(ends, lambda end, i: F.struct(
+            (end - F.length(F.get(m["all"], i))).alias("start"), F.lit(order).alias("kind"), end.alias("end")))
+        return F.filter(parts, lambda x, i: F.length(F.get(m["value"], i)) >= least)
 
     return F.when(text.rlike(pattern), let(found, located)).otherwise(none)
 

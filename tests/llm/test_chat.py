@@ -1,4 +1,5 @@
 import random
+import time
 from collections import defaultdict
 
 from pluvia.llm import chat
@@ -49,3 +50,12 @@ def test_nulls_repeated_turns_and_empty_table(spark):
     got = {r["conv_id"]: r for r in chat.conversation_digests(df).collect()}
     assert (got[None]["n_turns"], got[1]["n_turns"], got[1]["loss_chars"]) == (1, 3, 0)
     assert chat.conversation_digests(df.limit(0)).count() == 0
+
+
+def test_long_conversations_take_time_in_proportion(spark):
+    # Turns made up for the test.
+    turns = spark.range(30_000).selectExpr("1L AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "concat('Turn ', id) AS text")
+    start = time.perf_counter()
+    row, = chat.read_windows(chat.format_conversations(turns)).collect()
+    assert [t.text for t in row["turns"]] == [f"Turn {i}" for i in range(30_000)]
+    assert time.perf_counter() - start < 60

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from pluvia.llm import secrets
 
@@ -52,3 +53,18 @@ def test_report_on_odd_rows(spark, scratch):
     spark.createDataFrame([(None, None), (1, HEX), (1, HEX)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     rows = secrets.secrets_report(spark, scratch).collect()
     assert sorted((r["n_hex"], r["spans"]) for r in rows) == [(0, ""), (1, "hex:0:32"), (1, "hex:0:32")]
+
+
+def test_many_findings_take_time_in_proportion(spark):
+    text = f"{HEX} token = abcdefghijklmnop " * 50_000
+    start = time.perf_counter()
+    spans, = found(spark, [text])
+    assert spans == strong(text)
+    assert time.perf_counter() - start < 60
+
+
+def test_odd_tables_and_clashing_columns(spark):
+    schema = "doc_id long, text string, secrets string"
+    assert secrets.find_secrets(spark.createDataFrame([], schema)).count() == 0
+    row, = secrets.find_secrets(spark.createDataFrame([(1, HEX, "old")], schema)).collect()
+    assert [tuple(s) for s in row["secrets"]] == [("hex", 0, 32)]
