@@ -1,4 +1,8 @@
-"""From raw documents to training shards: each stage stored, then read by the next."""
+"""From raw documents to training shards: each stage stored, then read by the next.
+
+Documents without a text fail the quality rules and go. A missing language or source counts as one
+of its own. Of repeated rows one stays. An empty table gives an empty result.
+"""
 
 from __future__ import annotations
 
