@@ -224,7 +224,7 @@ def judge(measured: DataFrame, estimates: DataFrame, lang: str = "lang", source:
     """
     names = [unused_name(measured, c) for c in estimates.columns]
     best = estimates.toDF(*names)
-    q, e = F.col(into), F.col(names[2])
+    q = F.col(into)
     own = F.col(lang).cast("string").eqNullSafe(F.col(names[0])) & F.col(source).cast("string").eqNullSafe(F.col(names[1]))
     distance, far = unused_name(measured, "distance"), math.sqrt(chi2_limit(TAIL))
     x = [unused_name(measured, f"x_{i}") for i in range(P)]
