@@ -3,7 +3,9 @@
 The filter answers how often a word or a pair of words occurred in the training texts, roughly:
 counts are rounded to half powers of two, and an n-gram is entered once for each step up to its
 count. Looking it up means probing step after step until one is missing. The model mixes the
-share of a pair among the pairs with the same first word with the share of the single word.
+share of a pair among the pairs with the same first word with the share of the single word. How
+much pairs weigh is fitted to the training texts: each of their tokens is predicted from the
+counts of all others, and the weight that predicts them best is taken.
 
 The filter grows with the training texts and holds every n-gram of them, so no worker has all of
 it. It is spread by hash over segments of bounded size. Texts are handled in slices: each slice
@@ -16,7 +18,7 @@ segments count words exactly for it.
 
 Words are lower-cased (A-Z) and separated by white space; each text ends with an end mark that
 counts as a token, so null and empty texts have one. Repeated rows get equal scores. Where
-nothing was learned every token is unknown.
+nothing was learned every token is unknown. Columns named like a result are replaced.
 """
 
 from __future__ import annotations
@@ -26,16 +28,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pluvia.llm.columns import read_table
+from pluvia.llm.columns import read_table, stored, unused_name
 
-#: Weight of word pairs against single words.
-PAIR_WEIGHT = 0.1
+#: Weights of word pairs against single words to choose from.
+PAIR_WEIGHTS = (0.1, 0.3, 0.5, 0.7, 0.9)
 #: Bits for each entry of the filter, and probes for each.
 ENTRY_BITS, PROBES = 8, 4
 #: Tokens that a segment of the filter should stand for.
@@ -156,7 +159,8 @@ class _Slice:
 
 #: What travels between slices and segments. Keys and their times in training go to a segment; in the same
 #: columns it sends back steps of words, exact word counts and steps of pairs. A slice's own row, with the
-#: segment -1 - slice, passes through: its words, the texts' lengths, packed word ids and the other columns.
+#: segment -1 - slice, passes through: its words, the texts' lengths, packed word ids, which texts were
+#: learned from, and the other columns.
 _PARCEL = ["segment", "slice", "words", "word_times", "pairs", "pair_times", "docs"]
 _PARCEL_TYPE = "segment long, slice long, words binary, word_times binary, pairs binary, pair_times binary, docs binary"
 
@@ -208,7 +212,8 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
     """
     tokens, words = _word_counts(docs.where(learn).select(text)).agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     segments = tokens // SEGMENT_TOKENS + 1
-    rest = [c for c in docs.columns if c != text]
+    counts, scores = ("n_tokens", "n_known", "train_tokens"), ("base_score", "score")
+    rest = [c for c in docs.columns if c.lower() not in (text.lower(), *counts, *scores)]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -229,7 +234,8 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, (kept := rows.select(range(2, rows.num_columns))).schema) as out:
                     out.write_batch(kept)
-                parcels = [(-1 - number, number, s.words.tobytes(), lengths.astype(np.int64).tobytes(), _packed(s.ids), None, sink.getvalue().to_pybytes())]
+                parcels = [(-1 - number, number, s.words.tobytes(), lengths.astype(np.int64).tobytes(), _packed(s.ids),
+                            rows.column(1).to_numpy(zero_copy_only=False).tobytes(), sink.getvalue().to_pybytes())]
                 for k in range(segments):
                     w, p = slice(*s.word_ends[k:k + 2]), slice(*s.pair_ends[k:k + 2])
                     if w.start < w.stop or p.start < p.stop:
@@ -246,19 +252,31 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
         exact[s.word_order] = np.frombuffer(b"".join(a["word_times"] for a in answers), np.int64)
         seen[s.word_order] = _count(np.frombuffer(b"".join(a["words"] for a in answers), np.uint8).astype(np.int64))
         together[s.pair_order] = _count(np.frombuffer(b"".join(a["pairs"] for a in answers), np.uint8).astype(np.int64))
-        share = np.minimum(together[s.pair_ids] / np.maximum(seen, 1)[s.first], 1)
-        scores = np.log10(PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * ((seen + 1) / (tokens + words + 1))[s.ids])
-        base = (np.log10(exact + 1.0) - math.log10(tokens + words + 1))[s.ids]
         starts = np.cumsum(lengths) - lengths
+
+        def mixed(seen: np.ndarray, together: np.ndarray) -> pa.Array:
+            """Each text's score by each weight."""
+            pair = np.minimum(together[s.pair_ids] / np.maximum(seen, 1)[s.first], 1)
+            single = ((seen + 1) / (tokens + words + 1))[s.ids]
+            by_weight = [np.add.reduceat(np.log10(w * pair + (1 - w) * single), starts) for w in PAIR_WEIGHTS]
+            return pa.array(list(np.stack(by_weight, axis=1)), pa.list_(pa.float64()))
+
+        learned = pa.array(np.frombuffer(own["pair_times"], bool))
+        without = mixed(np.maximum(seen - 1, 0), np.maximum(together - 1, 0))  # the token itself left out
+        base = (np.log10(exact + 1.0) - math.log10(tokens + words + 1))[s.ids]
         kept = pa.ipc.open_stream(own["docs"]).read_all()
         values = [lengths, np.add.reduceat((exact > 0)[s.ids].astype(np.int64), starts), np.full(len(lengths), tokens, np.int64),
-                  np.add.reduceat(base, starts), np.add.reduceat(scores, starts)]
-        return pa.table([*kept.columns, *map(pa.array, values)], names=[f.name for f in result])
-
-    result = T.StructType([*docs.select(*rest).schema, *(T.StructField(c, T.LongType()) for c in ("n_tokens", "n_known", "train_tokens")),
-                           *(T.StructField(c, T.DoubleType()) for c in ("base_score", "score"))])
-    sent = docs.select(text, F.coalesce(learn, F.lit(False)).alias("learn"), *rest).mapInArrow(send, _PARCEL_TYPE)
-    return sent.groupBy("segment").applyInArrow(_answered, _PARCEL_TYPE).groupBy("slice").applyInArrow(score, result)
+                  np.add.reduceat(base, starts)]
+        return pa.table([*kept.columns, *map(pa.array, values), mixed(seen, together), pc.if_else(learned, without, None)],
+                        names=[f.name for f in result])
+
+    fit = unused_name(docs, "fit")
+    result = T.StructType([*docs.select(*rest).schema, *(T.StructField(c, T.LongType()) for c in counts), T.StructField("base_score", T.DoubleType()),
+                           *(T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("score", fit))])
+    sent = docs.select(text, F.coalesce(learn, F.lit(False)).alias(unused_name(docs, "learn")), *rest).mapInArrow(send, _PARCEL_TYPE)
+    scored = stored(sent.groupBy("segment").applyInArrow(_answered, _PARCEL_TYPE).groupBy("slice").applyInArrow(score, result), "scores")
+    fits = scored.agg(*(F.coalesce(F.sum(F.get(fit, F.lit(i))), F.lit(0.0)) for i in range(len(PAIR_WEIGHTS)))).first()
+    return scored.drop(fit).withColumn("score", F.get("score", F.lit(int(np.argmax(fits)))))
 
 
 def scoring_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,6 +39,24 @@ def test_scores(spark, monkeypatch):
     held = [got[i] for i, h, _ in rows if h]
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)  # pairs tell more than single words
 
+    # The same model from exact counts. A rounded count is off by a fourth root of two, a share by twice that.
+    pairs = Counter(p for _, h, t in rows if not h for p in zip([None, *split(t)], split(t)))
+
+    def exact(text, weight, out=0):
+        return sum(math.log10(weight * max(pairs[a, b] - out, 0) / max(counts[a] - out, 1) + (1 - weight) * (max(counts[b] - out, 0) + 1) / (n + v + 1))
+                   for a, b in zip([None, *split(text)], split(text)))
+
+    best = max(lm.PAIR_WEIGHTS, key=lambda w: sum(exact(t, w, 1) for _, h, t in rows if not h))
+    near = [abs(got[i]["score"] - exact(t, best)) <= 0.151 * len(split(t)) for i, _, t in rows]
+    assert sum(near) > 0.95 * len(near)  # the rest met an n-gram that the filter takes for a seen one
+
+
+def test_columns_named_like_results_are_replaced(spark):
+    df = spark.createDataFrame([(1, True, "a b", "x", 5), (2, False, "a b", "y", None)], "Score long, learn boolean, text string, fit string, n_known long")
+    out = lm.score_texts(df, df["learn"])
+    assert out.columns == ["learn", "fit", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    assert {(r["fit"], r["n_known"]) for r in out.collect()} == {("x", 3), ("y", 3)}
+
 
 def test_filter_counts_within_a_step():
     rng = np.random.default_rng(11)
