@@ -13,7 +13,7 @@ and an item without an id marks words but is not listed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -29,6 +29,8 @@ WINDOW_WORDS = 13
 ONE_IN = 20
 #: Words of an index; longer texts are indexed in overlapping pieces.
 SHARD_WORDS = 1_000_000
+#: Windows looked up together in an index.
+WINDOWS_AT_ONCE = 200_000
 #: Bytes of test items searched in one pass.
 BLOCK_BYTES = 32_000_000
 #: For each byte its lower-case form if it is part of a word, else a space.
@@ -41,22 +43,57 @@ def split_words(text: bytes | None) -> list[bytes]:
     return text.translate(_WORD_BYTES).split() if text else []
 
 
+def _alike(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each key, the same for equal ones, and where each number occurs first."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    del keys
+    same = np.empty(len(order), np.int32)
+    same[order] = np.cumsum(new, dtype=np.int32) - 1
+    return same, order[new].astype(np.int32)
+
+
 class Phrases:
-    """The windows of a block of test items, as numbers, and the items each belongs to."""
+    """The windows of a block of test items and the items each belongs to, all in arrays.
+
+    For each length, ``groups`` has where in ``words`` each different window starts, the ids of
+    the items, and for each window where its items begin and end among those.
+    """
 
-    def __init__(self, items: list[tuple[int | None, str | None]]):
+    def __init__(self, items: Iterable[tuple[int | None, str | None]]):
         self.vocabulary: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set] = {}
+        ids, texts = [], [np.empty(0, np.int32)]
         for item, text in items:
-            numbers = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in split_words((text or "").encode())]
-            for i in range(max(1, len(numbers) - WINDOW_WORDS + 1) if numbers else 0):
-                owners.setdefault(tuple(numbers[i:i + WINDOW_WORDS]), set()).add(item)
-        self.other = len(self.vocabulary) + 1
-        self.groups = []
-        for length in sorted({len(w) for w in owners}):
-            some = [w for w in owners if len(w) == length]
-            self.groups.append((length, np.array(some, np.int64), [sorted(owners[w] - {None}) for w in some]))
-        self.longest = max((g[0] for g in self.groups), default=1)
+            words = split_words((text or "").encode())
+            if words:
+                ids.append(item)
+                texts.append(np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], np.int32))
+        self.words, self.other, self.groups = np.concatenate(texts), len(self.vocabulary) + 1, []
+        sizes = np.array([len(t) for t in texts[1:]], np.int64)
+        del texts
+        starts, lengths = np.cumsum(sizes) - sizes, np.minimum(sizes, WINDOW_WORDS)
+        named = np.array([i is not None for i in ids], bool)
+        known, number = np.unique(np.array([i or 0 for i in ids], np.int64), return_inverse=True)
+        # Equal runs of ``reach`` words share a rank. Two of them, overlapping, tell windows of up to twice the length apart.
+        rank, reach, most = self.words, 1, len(self.words) + 1
+        for length in np.unique(lengths).tolist():
+            while 2 * reach <= length:
+                key = rank.astype(np.int64) * most
+                key[:-reach] += rank[reach:]
+                rank, reach = _alike(key)[0], 2 * reach
+                del key
+            some = np.flatnonzero(lengths == length)
+            times = sizes[some] - length + 1
+            first = np.arange(times.sum(), dtype=np.int32) + np.repeat((starts[some] - np.cumsum(times) + times).astype(np.int32), times)
+            window, one = _alike(rank[first].astype(np.int64) * most + rank[first + (length - reach)])
+            first = first[one]
+            pairs = window.astype(np.int64) * len(known) + np.repeat(number[some], times)
+            pairs = np.unique(pairs[np.repeat(named[some], times)])
+            ends = np.searchsorted(pairs, np.arange(len(first) + 1) * len(known))
+            self.groups.append((length, first, known[pairs % len(known)], ends))
+        self.longest = int(lengths.max(initial=1))
 
     def numbers(self, text: bytes | None) -> np.ndarray:
         words = split_words(text)
@@ -87,13 +124,14 @@ def search(texts: list[bytes | None], phrases: Phrases, earlier: list[dict | Non
     for shard in _shards(numbers, phrases.longest - 1):
         text, offset = np.array([x[0] for x in shard]), np.array([x[1] for x in shard])
         index = PhraseIndex([x[2] for x in shard], phrases.other)
-        for length, windows, owners in phrases.groups:
-            window, piece, place = index.find(windows)
-            start = base[text[piece]] + offset[piece] + place
-            np.add.at(change, start, 1)
-            np.add.at(change, start + length, -1)
-            for k, w in np.unique(np.stack([text[piece], window], axis=1), axis=0).tolist():
-                items[k].update(owners[w])
+        for length, windows, owners, ends in phrases.groups:
+            for some in range(0, len(windows), WINDOWS_AT_ONCE):
+                window, piece, place = index.find(phrases.words[windows[some:some + WINDOWS_AT_ONCE, None] + np.arange(length)])
+                start = base[text[piece]] + offset[piece] + place
+                np.add.at(change, start, 1)
+                np.add.at(change, start + length, -1)
+                for k, w in np.unique(np.stack([text[piece], some + window], axis=1), axis=0).tolist():
+                    items[k].update(owners[ends[w]:ends[w + 1]].tolist())
     for k, e in enumerate(earlier):
         if e:
             items[k].update(e["items"])

@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
 
@@ -49,8 +50,9 @@ def test_matches_a_plain_search(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumnRenamed("doc_id", "found")
     table = spark.createDataFrame(items, "item_id long, text string")
     want = brute(texts, items)
-    for shard, block in ((1_000_000, 10**6), (50, 60)):  # also with texts in pieces and items in several passes
+    for shard, block, windows in ((1_000_000, 10**6, 10**6), (50, 60, 3)):  # also with texts, items and windows in pieces
         monkeypatch.setattr(d, "SHARD_WORDS", shard)
+        monkeypatch.setattr(d, "WINDOWS_AT_ONCE", windows)
         monkeypatch.setattr(d, "BLOCK_BYTES", block)
         got = sorted(d.find_passages(docs, table).collect())
         assert [(p.n_words, p.n_hit, p["items"], p.contaminated) for _, _, p in got] == want
@@ -81,3 +83,15 @@ def test_suffixes_are_sorted_and_phrases_found():
     ends = np.flatnonzero(symbols == 0)
     keys = [(*(symbols[i:ends[np.searchsorted(ends, i)]] + 10**6).tolist(), int(ends[np.searchsorted(ends, i)])) for i in order]
     assert keys == sorted(keys)
+
+
+def test_many_test_items_take_little_memory():
+    rng = random.Random(3)
+    some = ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 8))) for _ in range(50_000)]
+    items = [(i, " ".join(rng.choices(some, k=200))) for i in range(2000)]  # 2.4 MB
+    tracemalloc.start()
+    phrases = d.Phrases(items)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 15 * sum(len(t) for _, t in items)
+    assert [len(g[1]) for g in phrases.groups] == [2000 * 188]
