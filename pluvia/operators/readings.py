@@ -1,8 +1,8 @@
 """Reading identities: repeated deliveries and the current version of each reading.
 
 A reading is identified by ``(station, date, element, obstime)``; NULLs compare equal to
-NULLs, as they do in a ``groupBy``. Both operators are single hash or sort aggregations
-with partial aggregation, so re-sent copies collapse on the map side before the shuffle.
+NULLs, as they do in a ``groupBy``. Both operators aggregate before they shuffle, so re-sent
+copies collapse on the map side.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ def duplicate_readings(obs: DataFrame) -> DataFrame:
     """Identities delivered more than once, with row count, distinct values and load times."""
     return (obs.groupBy(*IDENTITY)
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.size(F.collect_set("value")).cast("bigint").alias("n_values"),
+                 F.count_distinct("value").alias("n_values"),
                  F.min("loaded_at").alias("first_loaded"),
                  F.max("loaded_at").alias("last_loaded"))
             .where(F.col("n_rows") >= 2))
