@@ -6,8 +6,9 @@ others refer to. The archives are rewritten with fresh headers: payloads that ar
 elsewhere leave only a revisit record. Reading resolves each revisit to its response again.
 
 Spark's text writer makes the archives, so they can lie in any store and a lost executor leaves
-no half-written file. Each file is compressed as a whole. Of headers, only digests and record
-ids are shuffled; the digests of payloads that occur once never are after the first count.
+no half-written file. Each file is compressed as a whole. To find equal payloads, only digests and
+record ids are shuffled. The list of shared payloads then meets the records by digest: Spark
+broadcasts it while it is small, and beyond that shuffles the records with their payloads.
 
 A null payload counts as empty, a null page id as smaller than any other. Repeated rows are
 records of their own with equal payloads.
