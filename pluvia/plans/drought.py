@@ -19,6 +19,8 @@ DROUGHT_RATIO = 0.8
 # The precipitation index is limited to this, and needs so many positive values of a calendar month.
 MAX_INDEX = 3.09
 MIN_MONTHS = 10
+# A run of months below normal is a drought once one of them has an index this low.
+DROUGHT_INDEX = -1.0
 
 
 def station_consecutive_dry_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,3 +101,24 @@ def country_drought_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     usable = t.observations().where((F.col("element") == climate.PRCP) & (F.col("value") >= 0) & F.col("qflag").isNull())
     means = climate.station_month_means(usable).where(F.col("mm").between(1, 12))
     return precipitation_index(join_countries(means, t.countries()).groupBy("country", "yy", "mm").agg(F.avg("avg_prcp").alias("prcp")))
+
+
+def drought_events(index: DataFrame) -> DataFrame:
+    """The droughts of each country, from the columns country, yy, mm and spi.
+
+    A drought is a longest possible run of consecutive calendar months with a negative index, of which
+    at least one is ``DROUGHT_INDEX`` or lower. A missing month or a null index ends a run. ``severity``
+    is the sum of the run's index values with the sign turned.
+    """
+    month = F.col("yy") * 12 + F.col("mm")
+    dry = index.where("spi < 0").withColumn("run", month - F.row_number().over(Window.partitionBy("country").orderBy(month)))
+    name = F.col("yy") * 100 + F.col("mm")
+    return (dry.groupBy("country", "run")
+            .agg(F.min(name).alias("first_month"), F.max(name).alias("last_month"), F.count("*").alias("n_months"),
+                 (-F.sum("spi")).alias("severity"), F.min("spi").alias("lowest_spi"))
+            .where(F.col("lowest_spi") <= DROUGHT_INDEX).drop("run"))
+
+
+def country_drought_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drought history of every country: when each drought began and ended, and how severe it was."""
+    return drought_events(country_drought_index(spark, tables_dir))

@@ -127,3 +127,20 @@ def test_precipitation_index_follows_the_fitted_gamma_distribution(spark):
     assert {r.spi for r in got if r.country == "B"} == {None}
     assert {r.mm for r in got if r.country == "C"} == {1, 5, 6, 7, 8, 9, 10, 11, 12}
     assert (2000, 1) not in {(r.yy, r.mm) for r in got}
+
+
+def test_droughts_are_unbroken_runs_of_dry_months(spark):
+    from pluvia.plans import drought
+
+    # Index values made up for the test.
+    rows = [("A", 2000, 11, -0.5), ("A", 2000, 12, -1.0), ("A", 2001, 1, -0.25),  # across the new year
+            ("A", 2001, 2, 0.0), ("A", 2001, 3, -2.0), ("A", 2001, 4, None), ("A", 2001, 5, -1.5),
+            ("A", 2001, 7, -1.25), ("A", 2001, 8, -0.25),  # June is missing
+            ("A", 2002, 1, -0.9), ("A", 2002, 2, -0.99),  # never dry enough
+            ("B", 2000, 12, -3.0), ("C", 2000, 1, 1.5)]
+    got = drought.drought_events(spark.createDataFrame(rows, "country string, yy int, mm int, spi double"))
+    assert [f"{n} {t}" for n, t in got.dtypes] == [
+        "country string", "first_month int", "last_month int", "n_months bigint", "severity double", "lowest_spi double"]
+    assert sorted(map(tuple, got.collect())) == [
+        ("A", 200011, 200101, 3, 1.75, -1.0), ("A", 200103, 200103, 1, 2.0, -2.0), ("A", 200105, 200105, 1, 1.5, -1.5),
+        ("A", 200107, 200108, 2, 1.5, -1.25), ("B", 200012, 200012, 1, 3.0, -3.0)]
