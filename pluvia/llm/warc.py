@@ -5,10 +5,12 @@ the headers, brings those of equal payloads together by digest, and picks the re
 others refer to. The archives are rewritten with fresh headers: payloads that are stored
 elsewhere leave only a revisit record. Reading resolves each revisit to its response again.
 
-Spark's text writer makes the archives, so they can lie in any store and a lost executor leaves
-no half-written file. Each file is compressed as a whole. To find equal payloads, only digests and
-record ids are shuffled. The list of shared payloads then meets the records by digest: Spark
-broadcasts it while it is small, and beyond that shuffles the records with their payloads.
+Each record is compressed by itself, as readers of WARC expect, and a file is closed once it has
+``FILE_BYTES``. Spark writes the files, so they can lie in any store and a lost executor leaves no
+half-written file.
+
+Only headers are shuffled, never payloads. The rewriting goes over the files in as many passes as
+keep the list of shared payloads small enough to broadcast; a pass reads its own files only.
 
 A null payload counts as empty, a null page id as smaller than any other. Repeated rows are
 records of their own with equal payloads.
@@ -18,8 +20,9 @@ from __future__ import annotations
 
 import gzip
 import hashlib
-from base64 import b32decode
+from base64 import b32decode, b32encode
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from io import BytesIO
 
 import pyarrow as pa
@@ -31,44 +34,53 @@ from pluvia.session import run_dir
 
 #: Smaller payloads are always stored in full.
 LEAST_SHARED_BYTES = 1000
-#: Records per archive file, which a task reads as one.
-FILE_RECORDS = 5000
+#: Compressed bytes after which an archive file is closed.
+FILE_BYTES = 64_000_000
+#: Records with shared payloads that one pass of the rewriting may list.
+PASS_RECORDS = 500_000
 #: Bytes of payload handed on at a time when reading.
 BATCH_BYTES = 16_000_000
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORD = pa.schema([("record_id", pa.string()), ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
-                    ("refers_to", pa.string()), ("digest", pa.string()), ("bytes", pa.int64()), ("payload", pa.string())])
-
+RECORD = pa.schema([("file", pa.string()), ("record_id", pa.string()), ("page_id", pa.int64()), ("url", pa.string()),
+                    ("record_type", pa.string()), ("refers_to", pa.string()), ("digest", pa.string()), ("bytes", pa.int64()),
+                    ("payload", pa.string())])
+
+
+def _record(record_id: str, page_id: int | None, url: str | None, refers_to: str | None, digest: str, payload: str, date: str) -> bytes:
+    """One record, compressed; a revisit has the headers of the response but no payload."""
+    body = payload.encode()
+    content = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(body)}\r\n\r\n".encode()
+    if refers_to is None:
+        content += body
+    fields = {
+        "WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": record_id, "WARC-Date": date,
+        "WARC-Target-URI": url and url.replace("\r", "%0D").replace("\n", "%0A"), "WARC-Page-ID": page_id, "WARC-Refers-To": refers_to,
+        "WARC-Profile": refers_to and SAME_PAYLOAD, "WARC-Payload-Digest": f"sha1:{b32encode(bytes.fromhex(digest)).decode()}",
+        "Content-Type": "application/http;msgtype=response", "Content-Length": len(content)}
+    head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
+    return gzip.compress(f"WARC/1.1\r\n{head}\r\n".encode() + content + b"\r\n\r\n", 6)
 
-def _base32(digest: Column) -> Column:
-    """Base 32, as WARC headers have it, of a SHA-1 digest in hexadecimal digits."""
-    parts = [F.lpad(F.conv(F.substring(digest, i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
-    return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
+def write_archives(records: DataFrame, path: str) -> None:
+    """Add records to the WARC files of a folder; those with ``refers_to`` as revisits.
 
-def _record(revisit: Column) -> Column:
-    """A record up to the end of its content, from the columns of ``RECORD``."""
-    def line(name: str, value: Column) -> Column:
-        return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
-
-    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"),
-                    line("Content-Length", F.octet_length("payload").cast("string")), F.lit("\r\n"))
-    content = F.when(revisit, http).otherwise(F.concat(http, F.col("payload")))
-    url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
-    optional = [line("WARC-Target-URI", url), line("WARC-Page-ID", F.col("page_id").cast("string")),
-                F.when(revisit, F.concat(line("WARC-Refers-To", F.col("refers_to")), line("WARC-Profile", F.lit(SAME_PAYLOAD))))]
-    return F.concat(
-        F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")), line("WARC-Record-ID", F.col("record_id")),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
-        *(F.coalesce(o, F.lit("")) for o in optional), line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), _base32("digest"))),
-        line("Content-Type", F.lit("application/http;msgtype=response")), line("Content-Length", F.octet_length(content).cast("string")),
-        F.lit("\r\n"), content)
+    ``records`` has the columns record_id, page_id, url, refers_to, digest and payload.
+    """
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        date, file = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"), bytearray()
+        for batch in batches:
+            for row in zip(*batch.columns):
+                file += _record(*(value.as_py() for value in row), date)
+                if len(file) >= FILE_BYTES:
+                    yield pa.RecordBatch.from_pydict({"file": [bytes(file)]})
+                    file.clear()
+        if file:
+            yield pa.RecordBatch.from_pydict({"file": [bytes(file)]})
 
-def write_archives(records: DataFrame, path: str) -> None:
-    """Write records with the columns of ``RECORD`` as compressed WARC files; those with ``refers_to`` as revisits."""
-    (records.select(_record(F.col("refers_to").isNotNull())).write.option("lineSep", "\r\n\r\n")
-     .option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(path))
+    # The text writer ends each file with its separator: a zero byte, which gzip allows as padding.
+    (records.select("record_id", "page_id", "url", "refers_to", "digest", "payload").mapInArrow(pack, "file binary")
+     .select(F.col("file").cast("string")).write.mode("append").option("lineSep", "\0").option("maxRecordsPerFile", 1).text(path))
 
 
 def _records(file: bytes, payloads: bool) -> Iterator[dict]:
@@ -88,15 +100,22 @@ def _records(file: bytes, payloads: bool) -> Iterator[dict]:
                "bytes": len(payload), "payload": payload.decode() if payloads else None}
 
 
-def read_archives(spark: SparkSession, path: str, payloads: bool = False) -> DataFrame:
-    """The records of WARC files in the columns of ``RECORD``; ``payload`` only where asked for."""
+def _part(file: Column, parts: int) -> Column:
+    return F.pmod(F.xxhash64(file), F.lit(parts))
+
+
+def read_archives(spark: SparkSession, path: str, payloads: bool = False, part: int = 0, parts: int = 1) -> DataFrame:
+    """The records of WARC files in the columns of ``RECORD``; ``payload`` only where asked for.
+
+    Of ``parts`` parts of the files, only those of ``part`` are opened.
+    """
 
     def parse(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in files:
-            for file in batch.column(0):
+            for name, file in zip(*batch.columns):
                 for record in _records(file.as_buffer(), payloads):
-                    rows.append(record)
+                    rows.append(record | {"file": name.as_py()})
                     size += 200 + payloads * record["bytes"]
                     if size > BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, RECORD)
@@ -104,7 +123,9 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = False) -> Dat
         yield pa.RecordBatch.from_pylist(rows, RECORD)
 
     kinds = ", ".join(f"{f.name} {'long' if f.type == pa.int64() else 'string'}" for f in RECORD)
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, kinds)
+    name = F.col("_metadata.file_name")
+    return (spark.read.format("binaryFile").load(path).where(_part(name, parts) == part)
+            .select(name, "content").mapInArrow(parse, kinds))
 
 
 def archive_pages(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html") -> None:
@@ -117,11 +138,16 @@ def archive_pages(pages: DataFrame, path: str, key: str = "page_id", url: str =
 
 def deduplicate_archives(spark: SparkSession, path: str, to: str) -> None:
     """Rewrite archives so that each payload of some size is stored once, with the largest page id."""
-    headers = read_archives(spark, path).where(F.col("bytes") >= LEAST_SHARED_BYTES)
+    headers = stored(read_archives(spark, path).where(F.col("bytes") >= LEAST_SHARED_BYTES)
+                     .select("file", "record_id", "page_id", "digest"), "warc-headers")
     shared = stored(headers.groupBy("digest").agg(F.max(F.struct("page_id", "record_id")).alias("first"), F.count("*").alias("copies"))
-                    .where("copies > 1").select("digest", F.col("first.record_id").alias("original")), "warc-shared")
-    records = read_archives(spark, path, payloads=True).drop("refers_to").join(shared, "digest", "left")
-    write_archives(records.withColumn("refers_to", F.when(F.col("original") != F.col("record_id"), F.col("original"))), to)
+                    .where("copies > 1").select("digest", F.col("first.record_id").alias("original"), "copies"), "warc-shared")
+    passes = 1 + (shared.agg(F.sum("copies")).first()[0] or 0) // PASS_RECORDS
+    listed = stored(headers.select(_part(F.col("file"), passes).alias("pass"), "digest").distinct().join(shared, "digest"), "warc-listed")
+    for i in range(passes):
+        originals = listed.where(F.col("pass") == i).select("digest", "original")
+        records = read_archives(spark, path, True, i, passes).drop("refers_to").join(F.broadcast(originals), "digest", "left")
+        write_archives(records.withColumn("refers_to", F.when(F.col("original") != F.col("record_id"), F.col("original"))), to)
 
 
 def resolved_records(spark: SparkSession, path: str) -> DataFrame:

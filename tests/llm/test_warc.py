@@ -1,4 +1,6 @@
+import glob
 import hashlib
+import zlib
 
 from pluvia.llm import warc
 
@@ -23,3 +25,27 @@ def test_archives_round_trip(spark, scratch):
 def test_empty_table(spark, scratch):
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
     assert warc.archive_report(spark, scratch).count() == 0
+
+
+def test_small_files_and_many_passes_give_the_same_archives(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 2000)
+    monkeypatch.setattr(warc, "PASS_RECORDS", 40)
+    pages = spark.createDataFrame([(i, f"u{i}", f"{i % 7} {LONG}") for i in range(60)], "page_id long, url string, html string")
+    warc.archive_pages(pages.coalesce(2), f"{scratch}/raw")
+    files = glob.glob(f"{scratch}/raw/part-*")
+    # Files are cut by size, and each of their records is compressed by itself.
+    assert len(files) > 4
+    data = open(files[0], "rb").read()
+    records = data.count(b"\x1f\x8b\x08")
+    assert 2000 <= len(data) < 3000 and records > 1
+    first = zlib.decompressobj(31).decompress(data)
+    assert first.startswith(b"WARC/1.1\r\n") and first.endswith(b"\r\n\r\n") and first.count(b"WARC-Record-ID") == 1
+    # The parts of the files share them out.
+    parts = [{r.file for r in warc.read_archives(spark, f"{scratch}/raw", part=i, parts=2).collect()} for i in range(2)]
+    assert sum(map(len, parts)) == len(set.union(*parts)) == len(files)
+
+    warc.deduplicate_archives(spark, f"{scratch}/raw", f"{scratch}/final")
+    got = {r.page_id: (r.record_type, r.refers_to, r.bytes) for r in warc.resolved_records(spark, f"{scratch}/final").collect()}
+    last = {i % 7: i for i in range(60)}
+    size = len(f"0 {LONG}".encode())
+    assert got == {i: ("response", None, size) if last[i % 7] == i else ("revisit", last[i % 7], size) for i in range(60)}
