@@ -36,6 +36,8 @@ from pluvia.session import run_dir
 LEAST_SHARED_BYTES = 1000
 #: Compressed bytes after which an archive file is closed.
 FILE_BYTES = 64_000_000
+#: Compression level of the records; higher ones take much longer for files 1% smaller.
+LEVEL = 4
 #: Records with shared payloads that one pass of the rewriting may list.
 PASS_RECORDS = 500_000
 #: Bytes of payload handed on at a time when reading.
@@ -58,7 +60,7 @@ def _record(record_id: str, page_id: int | None, url: str | None, refers_to: str
         "WARC-Profile": refers_to and SAME_PAYLOAD, "WARC-Payload-Digest": f"sha1:{b32encode(bytes.fromhex(digest)).decode()}",
         "Content-Type": "application/http;msgtype=response", "Content-Length": len(content)}
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-    return gzip.compress(f"WARC/1.1\r\n{head}\r\n".encode() + content + b"\r\n\r\n", 6)
+    return gzip.compress(f"WARC/1.1\r\n{head}\r\n".encode() + content + b"\r\n\r\n", LEVEL)
 
 
 def write_archives(records: DataFrame, path: str) -> None:
