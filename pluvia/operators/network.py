@@ -1,7 +1,8 @@
 """Daily rainfall of a dense network, where stations can be checked and completed by their neighbours.
 
-Readings are dealt to tasks by date, so all stations of a day meet there: comparing and filling
-need no further shuffle of the readings, however many neighbours a station has.
+Readings are dealt to tasks by stretches of ten dates, so all stations of a day meet there: comparing
+and filling need no further shuffle of the readings, however many neighbours a station has. Neighbours
+get a station's values a stretch at a time, as one row with ten places, not value by value.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import math
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +28,24 @@ MAXIMA, RETURN_YEARS = 20, (10, 50, 100)
 #: Chance of a break where there is none.
 BREAK_CHANCE = 0.01
 REGIMES = 4
+#: Days in a stretch.
+STRETCH = 10
+
+
+def _dealt(values: DataFrame, day: str) -> DataFrame:
+    """Rows dealt to tasks by the ``stretch`` that the number ``day`` lies in."""
+    return values.withColumn("stretch", F.floor(F.col(day) / STRETCH).cast("int")).repartition("stretch")
+
+
+def _packed(values: DataFrame, day: str) -> DataFrame:
+    """One row per station and stretch with the array ``values``, null where a day has none."""
+    places = [F.max(F.when(F.pmod(day, F.lit(STRETCH)) == i, F.col("value"))) for i in range(STRETCH)]
+    return values.groupBy("station", "stretch").agg(F.array(*places).alias("values"))
 
 
 def daily_values(readings: DataFrame) -> DataFrame:
     """The last version of each station's day (ties: the greatest value), where it is a measurement."""
-    return (readings.where("date IS NOT NULL").repartition("date").groupBy("station", "date")
+    return (_dealt(readings.where("date IS NOT NULL"), "date").groupBy("station", "stretch", "date")
             .agg(F.max(F.struct("loaded_at", "value"))["value"].alias("value")).where("value >= 0"))
 
 
@@ -40,9 +55,13 @@ def _shared(values: DataFrame, near: DataFrame) -> DataFrame:
     return values.join(near, "station", "left").withColumn("of", F.explode(both)).withColumn("own", F.col("of") == F.col("station"))
 
 
-def _middle(values: str) -> Column:
-    """Median of a sorted array; null if it is empty."""
-    return (F.get(values, F.floor((F.size(values) - 1) / 2).cast("int")) + F.get(values, F.floor(F.size(values) / 2).cast("int"))) / 2
+def _middles(values: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
+    """Median of the values of each group; NaN where there are none."""
+    n = np.bincount(group, minlength=groups)
+    ordered, start, some = values[np.lexsort((values, group))], np.cumsum(n) - n, n > 0
+    found = np.full(groups, np.nan)
+    found[some] = (ordered[(start + (n - 1) // 2)[some]] + ordered[(start + n // 2)[some]]) / 2
+    return found
 
 
 def compared_values(daily: DataFrame, near: DataFrame) -> DataFrame:
@@ -51,14 +70,27 @@ def compared_values(daily: DataFrame, near: DataFrame) -> DataFrame:
 
     Roots are compared because heavy rain varies more. Suspect values still count as neighbours.
     """
-    root = F.sqrt("value")
-    days = (_shared(daily, near).groupBy(F.col("of").alias("station"), "date")
-            .agg(F.max(F.when(F.col("own"), F.col("value"))).alias("value"), F.array_sort(F.collect_list(F.when(~F.col("own"), root))).alias("roots"))
-            .where("value IS NOT NULL").withColumn("centre", _middle("roots"))
-            .withColumn("away", F.array_sort(F.transform("roots", lambda r: F.abs(r - F.col("centre"))))).withColumn("spread", _middle("away")))
-    n = F.size("roots").cast("long")
-    suspect = (n >= LEAST_NEIGHBOURS) & (F.abs(root - F.col("centre")) > SPREADS * F.greatest(F.col("spread"), F.lit(float(LEAST_SPREAD))))
-    return days.select("station", "date", "value", n.alias("n_neighbours"), "centre", "spread", F.coalesce(suspect, F.lit(False)).alias("suspect"))
+
+    @F.arrow_udf("array<struct<n:bigint,centre:double,spread:double>>")
+    def around(others: pa.Array) -> pa.Array:
+        """What the neighbours' packed values say about each day of a stretch."""
+        days = len(others) * STRETCH
+        row = np.repeat(np.arange(len(others)), others.value_lengths().to_numpy(zero_copy_only=False))
+        day = (row[:, None] * STRETCH + np.arange(STRETCH)).ravel()
+        values = others.flatten().flatten().to_numpy(zero_copy_only=False).astype(float)
+        known = ~np.isnan(values)
+        roots, day = np.sqrt(values[known]), day[known]
+        centre = _middles(roots, day, days)
+        spread = _middles(np.abs(roots - centre[day]), day, days)
+        found = [pa.array(np.bincount(day, minlength=days)), pa.array(centre, from_pandas=True), pa.array(spread, from_pandas=True)]
+        return pa.ListArray.from_arrays(pa.array(np.arange(0, days + 1, STRETCH), pa.int32()), pa.StructArray.from_arrays(found, ["n", "centre", "spread"]))
+
+    stretches = _shared(_packed(daily, "date"), near).groupBy(F.col("of").alias("station"), "stretch").agg(
+        F.max(F.when(F.col("own"), F.col("values"))).alias("value"), F.collect_list(F.when(~F.col("own"), F.col("values"))).alias("others"))
+    days = (stretches.where("value IS NOT NULL").select("station", "stretch", F.posexplode(F.arrays_zip("value", around("others").alias("around"))).alias("place", "day"))
+            .select("station", (F.col("stretch") * STRETCH + F.col("place")).alias("date"), "day.value", "day.around.*").where("value IS NOT NULL"))
+    suspect = (F.col("n") >= LEAST_NEIGHBOURS) & (F.abs(F.sqrt("value") - F.col("centre")) > SPREADS * F.greatest(F.col("spread"), F.lit(float(LEAST_SPREAD))))
+    return days.select("station", "date", "value", F.col("n").alias("n_neighbours"), "centre", "spread", F.coalesce(suspect, F.lit(False)).alias("suspect"))
 
 
 def station_levels(accepted: DataFrame) -> DataFrame:

@@ -153,6 +153,30 @@ def test_stations_without_neighbours_are_never_suspect(spark):
     assert network.completed_days(readings.limit(0), near).count() == 0
 
 
+def rows_exploded(df):
+    """Runs ``df`` and counts the rows that its explode steps made."""
+    def made(node):
+        name = node.nodeName()
+        if name.startswith("AdaptiveSparkPlan"):
+            return made(node.executedPlan())
+        if "QueryStage" in name:
+            return made(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if name == "Generate" else 0
+        return own + sum(made(node.children().apply(i)) for i in range(node.children().size()))
+
+    df.collect()
+    return made(df._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize("job", [network.compared_values])
+def test_values_are_not_copied_one_by_one_to_each_neighbour(spark, job):
+    names, loaded = [f"S{i:02d}" for i in range(12)], dt.datetime(2020, 2, 1)
+    rows = [(s, 20200101 + d, 10 * d, loaded) for s in names for d in range(31)]
+    daily = network.daily_values(spark.createDataFrame(rows, "station string, date int, value int, loaded_at timestamp_ntz"))
+    near = spark.createDataFrame([(s, [o for o in names if o != s]) for s in names], "station string, near array<string>")
+    assert rows_exploded(job(daily, near)) < len(names) * len(rows) / 2
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_profiles_keep_their_allowed_error(spark, scale):
     found = {r["country"]: r for r in overview.country_rain_profile(spark, data_dir(scale)).collect()}
