@@ -8,6 +8,7 @@ get a station's values a stretch at a time, as one row with ten places, not valu
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from itertools import accumulate
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pluvia.functions import month_of, year_of
+from pluvia.session import stored
 
 #: Distance up to which stations are neighbours.
 NEAR_KM = 50.0
@@ -93,26 +95,32 @@ def compared_values(daily: DataFrame, near: DataFrame) -> DataFrame:
     return days.select("station", "date", "value", F.col("n").alias("n_neighbours"), "centre", "spread", F.coalesce(suspect, F.lit(False)).alias("suspect"))
 
 
-def station_levels(accepted: DataFrame) -> DataFrame:
-    return accepted.groupBy("station").agg(F.avg("value").alias("level"))
-
-
 def completed_days(accepted: DataFrame, near: DataFrame) -> DataFrame:
     """Every calendar day between a station's first and last value, missing ones filled from its neighbours.
 
     A neighbour's value is scaled by how wet the two stations are on average.
     """
-    day = F.to_date(F.try_to_timestamp(F.col("date").cast("string"), F.lit("yyyyMMdd")))
-    known = accepted.select("station", "date", "value", day.alias("day")).where("day IS NOT NULL")
-    levels = station_levels(known)
-    shares = _shared(known.repartition("date").join(levels, "station"), near)
-    days = shares.groupBy(F.col("of").alias("station"), "day").agg(
-        F.max(F.when(F.col("own"), F.col("value"))).alias("own"),
-        F.avg(F.when(~F.col("own") & (F.col("level") > 0), F.col("value") / F.col("level"))).alias("share"))
-    spans = (known.groupBy("station").agg(F.avg("value").alias("level"), F.min("day").alias("first"), F.max("day").alias("last"))
-             .select("station", "level", F.explode(F.sequence("first", "last")).alias("day")))
-    return spans.join(days, ["station", "day"], "left").select(
-        "station", F.date_format("day", "yyyyMMdd").cast("int").alias("date"),
+    date = F.to_date(F.try_to_timestamp(F.col("date").cast("string"), F.lit("yyyyMMdd")))
+    known = accepted.select("station", "value", F.unix_date(date).alias("day")).where("day IS NOT NULL")
+    stations = stored(known.groupBy("station").agg(F.avg("value").alias("level"), F.min("day").alias("first"), F.max("day").alias("last")), "network-levels")
+    series = _packed(_dealt(known, "day"), "day").join(stations.select("station", "level"), "station")
+
+    def each(value: Callable[[Column], Column]) -> Column:
+        return F.array(*(value(F.get("values", F.lit(i))) for i in range(STRETCH)))
+
+    wet = ~F.col("own") & (F.col("level") > 0)
+    shares = _shared(series, near).groupBy(F.col("of").alias("station"), "stretch").agg(
+        each(lambda v: F.max(F.when(F.col("own"), v))).alias("own"), each(lambda v: F.avg(F.when(wet, v / F.col("level")))).alias("share"))
+    # Shares are needed, and sent on, only for days without a value.
+    days = shares.select("station", "stretch", "own", F.array(*(
+        F.when(F.get("own", F.lit(i)).isNull(), F.get("share", F.lit(i))) for i in range(STRETCH))).alias("share"))
+    stretches = F.sequence(F.floor(F.col("first") / STRETCH).cast("int"), F.floor(F.col("last") / STRETCH).cast("int"))
+    places = F.explode(F.array(*map(F.lit, range(STRETCH))))
+    found = (stations.withColumn("stretch", F.explode(stretches)).join(days, ["station", "stretch"], "left").withColumn("place", places)
+             .withColumn("day", F.col("stretch") * STRETCH + F.col("place")).where("day BETWEEN first AND last")
+             .select("station", "level", F.date_from_unix_date("day").alias("day"), F.get("own", "place").alias("own"), F.get("share", "place").alias("share")))
+    return found.select(
+        "station", (F.year("day") * 10000 + F.month("day") * 100 + F.day("day")).alias("date"),
         F.coalesce(F.col("own").cast("double"), F.col("share") * F.col("level")).alias("value"), F.col("own").isNull().alias("filled"))
 
 

@@ -168,7 +168,7 @@ def rows_exploded(df):
     return made(df._jdf.queryExecution().executedPlan())
 
 
-@pytest.mark.parametrize("job", [network.compared_values])
+@pytest.mark.parametrize("job", [network.compared_values, network.completed_days])
 def test_values_are_not_copied_one_by_one_to_each_neighbour(spark, job):
     names, loaded = [f"S{i:02d}" for i in range(12)], dt.datetime(2020, 2, 1)
     rows = [(s, 20200101 + d, 10 * d, loaded) for s in names for d in range(31)]
