@@ -1,8 +1,9 @@
 """Daily rainfall of a dense network, where stations can be checked and completed by their neighbours.
 
 Readings are dealt to tasks by stretches of ten dates, so all stations of a day meet there: comparing
-and filling need no further shuffle of the readings, however many neighbours a station has. Neighbours
-get a station's values a stretch at a time, as one row with ten places, not value by value.
+and filling need no further shuffle of the readings, however many neighbours a station has. A station's
+values of a stretch are one row with ten places. To be compared, stations look up their neighbours' rows;
+to fill missing days, neighbours get copies of them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ BREAK_CHANCE = 0.01
 REGIMES = 4
 #: Days in a stretch.
 STRETCH = 10
+#: Pairs of neighbours that a task compares at once.
+PAIRS = 50_000
 
 
 def _dealt(values: DataFrame, day: str) -> DataFrame:
@@ -47,7 +51,7 @@ def _packed(values: DataFrame, day: str) -> DataFrame:
 
 def daily_values(readings: DataFrame) -> DataFrame:
     """The last version of each station's day (ties: the greatest value), where it is a measurement."""
-    return (_dealt(readings.where("date IS NOT NULL"), "date").groupBy("station", "stretch", "date")
+    return (_dealt(readings.where("station IS NOT NULL AND date IS NOT NULL"), "date").groupBy("station", "stretch", "date")
             .agg(F.max(F.struct("loaded_at", "value"))["value"].alias("value")).where("value >= 0"))
 
 
@@ -57,13 +61,37 @@ def _shared(values: DataFrame, near: DataFrame) -> DataFrame:
     return values.join(near, "station", "left").withColumn("of", F.explode(both)).withColumn("own", F.col("of") == F.col("station"))
 
 
-def _middles(values: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
-    """Median of the values of each group; NaN where there are none."""
-    n = np.bincount(group, minlength=groups)
-    ordered, start, some = values[np.lexsort((values, group))], np.cumsum(n) - n, n > 0
-    found = np.full(groups, np.nan)
-    found[some] = (ordered[(start + (n - 1) // 2)[some]] + ordered[(start + n // 2)[some]]) / 2
-    return found
+def _middles(values: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Median of the ``n`` known values along the last axis; NaN where there are none."""
+    ordered = np.sort(values, axis=-1)  # unknown ones, NaN, come last
+    low, high = (np.take_along_axis(ordered, i[..., None], -1)[..., 0] for i in (np.maximum(n - 1, 0) // 2, n // 2))
+    return (low + high) / 2
+
+
+def compared_stretch(stretch: pa.Table) -> pa.Table:
+    """Each value of a stretch with the number of its neighbours' values that day, their median root and its spread.
+
+    There is a row per station, with its ten ``values`` and the names of the stations ``near`` it.
+    """
+    station, near, packed = (stretch[c].combine_chunks() for c in ("station", "near", "values"))
+    values = packed.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, STRETCH)
+    roots = np.vstack([np.sqrt(values), np.full(STRETCH, np.nan)])  # the last row is for neighbours without values
+    other = pc.fill_null(pc.index_in(near.flatten(), value_set=station), len(station)).to_numpy()
+    sizes = near.value_lengths().to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    n, centre, spread = np.zeros(values.shape, int), np.full(values.shape, np.nan), np.full(values.shape, np.nan)
+    for size in np.unique(sizes[sizes > 0]):
+        alike = np.flatnonzero(sizes == size)
+        for rows in np.array_split(alike, 1 + len(alike) * size // PAIRS):
+            theirs = roots[other[starts[rows][:, None] + np.arange(size)]].transpose(0, 2, 1)
+            n[rows] = np.count_nonzero(~np.isnan(theirs), axis=-1)
+            centre[rows] = _middles(theirs, n[rows])
+            spread[rows] = _middles(np.abs(theirs - centre[rows][..., None]), n[rows])
+    row, place = np.nonzero(~np.isnan(values))
+    date = stretch["stretch"][0].as_py() * STRETCH + place
+    return pa.table({
+        "station": station.take(pa.array(row)), "date": pa.array(date, pa.int32()), "value": pa.array(values[row, place].astype(np.int32)),
+        "n_neighbours": pa.array(n[row, place], pa.int64()), **{k: pa.array(v[row, place], from_pandas=True) for k, v in (("centre", centre), ("spread", spread))}})
 
 
 def compared_values(daily: DataFrame, near: DataFrame) -> DataFrame:
@@ -72,27 +100,10 @@ def compared_values(daily: DataFrame, near: DataFrame) -> DataFrame:
 
     Roots are compared because heavy rain varies more. Suspect values still count as neighbours.
     """
-
-    @F.arrow_udf("array<struct<n:bigint,centre:double,spread:double>>")
-    def around(others: pa.Array) -> pa.Array:
-        """What the neighbours' packed values say about each day of a stretch."""
-        days = len(others) * STRETCH
-        row = np.repeat(np.arange(len(others)), others.value_lengths().to_numpy(zero_copy_only=False))
-        day = (row[:, None] * STRETCH + np.arange(STRETCH)).ravel()
-        values = others.flatten().flatten().to_numpy(zero_copy_only=False).astype(float)
-        known = ~np.isnan(values)
-        roots, day = np.sqrt(values[known]), day[known]
-        centre = _middles(roots, day, days)
-        spread = _middles(np.abs(roots - centre[day]), day, days)
-        found = [pa.array(np.bincount(day, minlength=days)), pa.array(centre, from_pandas=True), pa.array(spread, from_pandas=True)]
-        return pa.ListArray.from_arrays(pa.array(np.arange(0, days + 1, STRETCH), pa.int32()), pa.StructArray.from_arrays(found, ["n", "centre", "spread"]))
-
-    stretches = _shared(_packed(daily, "date"), near).groupBy(F.col("of").alias("station"), "stretch").agg(
-        F.max(F.when(F.col("own"), F.col("values"))).alias("value"), F.collect_list(F.when(~F.col("own"), F.col("values"))).alias("others"))
-    days = (stretches.where("value IS NOT NULL").select("station", "stretch", F.posexplode(F.arrays_zip("value", around("others").alias("around"))).alias("place", "day"))
-            .select("station", (F.col("stretch") * STRETCH + F.col("place")).alias("date"), "day.value", "day.around.*").where("value IS NOT NULL"))
-    suspect = (F.col("n") >= LEAST_NEIGHBOURS) & (F.abs(F.sqrt("value") - F.col("centre")) > SPREADS * F.greatest(F.col("spread"), F.lit(float(LEAST_SPREAD))))
-    return days.select("station", "date", "value", F.col("n").alias("n_neighbours"), "centre", "spread", F.coalesce(suspect, F.lit(False)).alias("suspect"))
+    stretches = _packed(daily, "date").join(near, "station", "left").withColumn("near", F.coalesce("near", F.array().cast("array<string>")))
+    days = stretches.groupBy("stretch").applyInArrow(compared_stretch, "station string, date int, value int, n_neighbours bigint, centre double, spread double")
+    suspect = (F.col("n_neighbours") >= LEAST_NEIGHBOURS) & (F.abs(F.sqrt("value") - F.col("centre")) > SPREADS * F.greatest(F.col("spread"), F.lit(float(LEAST_SPREAD))))
+    return days.withColumn("suspect", F.coalesce(suspect, F.lit(False)))
 
 
 def completed_days(accepted: DataFrame, near: DataFrame) -> DataFrame:

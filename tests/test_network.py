@@ -5,6 +5,7 @@ import math
 import random
 from statistics import mean, median
 
+import pyarrow as pa
 import pytest
 
 from pluvia.operators import network
@@ -177,6 +178,33 @@ def test_values_are_not_copied_one_by_one_to_each_neighbour(spark, job):
     assert rows_exploded(job(daily, near)) < len(names) * len(rows) / 2
 
 
+def test_comparing_makes_no_copies_for_neighbours(spark):
+    names, loaded = [f"S{i:02d}" for i in range(12)], dt.datetime(2020, 2, 1)
+    rows = [(s, 20200101 + d, 10 * d, loaded) for s in names for d in range(31)]
+    daily = network.daily_values(spark.createDataFrame(rows, "station string, date int, value int, loaded_at timestamp_ntz"))
+    near = spark.createDataFrame([(s, [o for o in names if o != s]) for s in names], "station string, near array<string>")
+    assert rows_exploded(network.compared_values(daily, near)) <= len(rows)
+
+
+@pytest.mark.parametrize("pairs", [3, 50_000])
+def test_a_stretch_matches_plain_medians(monkeypatch, pairs):
+    monkeypatch.setattr(network, "PAIRS", pairs)
+    rng = random.Random(8)
+    names = [f"S{i:02d}" for i in range(20)]
+    near = {s: rng.sample([o for o in [*names, "silent"] if o != s], rng.choice([0, 1, 2, 5, 5, 12])) for s in names}
+    values = {s: [rng.choice([None, 0, 3, 40, 500]) for _ in range(10)] for s in names}
+    table = pa.table({"station": names, "stretch": pa.array([2020010] * 20, pa.int32()), "values": pa.array(values.values(), pa.list_(pa.int32())),
+                      "near": pa.array(near.values(), pa.list_(pa.string()))})
+    want = []
+    for s in names:
+        for day, value in enumerate(values[s]):
+            roots = [math.sqrt(values[o][day]) for o in near[s] if o in values and values[o][day] is not None]
+            centre = median(roots) if roots else None
+            if value is not None:
+                want.append((s, 20200100 + day, value, len(roots), centre, median(abs(r - centre) for r in roots) if roots else None))
+    assert [tuple(r.values()) for r in network.compared_stretch(table).to_pylist()] == want
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_profiles_keep_their_allowed_error(spark, scale):
     found = {r["country"]: r for r in overview.country_rain_profile(spark, data_dir(scale)).collect()}
