@@ -34,13 +34,17 @@ BREAK_CHANCE = 0.01
 REGIMES = 4
 #: Days in a stretch.
 STRETCH = 10
+#: Readings that a task takes, and the most that it can sort in memory.
+READINGS, MOST_READINGS = 100_000, 3_000_000
+#: Tasks to which Spark deals rows without sorting them first.
+UNSORTED = 200
 #: Pairs of neighbours that a task compares at once.
 PAIRS = 50_000
 
 
-def _dealt(values: DataFrame, day: str) -> DataFrame:
-    """Rows dealt to tasks by the ``stretch`` that the number ``day`` lies in."""
-    return values.withColumn("stretch", F.floor(F.col(day) / STRETCH).cast("int")).repartition("stretch")
+def _dealt(values: DataFrame, day: str, *tasks: int) -> DataFrame:
+    """Rows dealt to so many tasks, or as Spark chooses, by the ``stretch`` that the number ``day`` lies in."""
+    return values.withColumn("stretch", F.floor(F.col(day) / STRETCH).cast("int")).repartition(*tasks, "stretch")
 
 
 def _packed(values: DataFrame, day: str) -> DataFrame:
@@ -50,8 +54,14 @@ def _packed(values: DataFrame, day: str) -> DataFrame:
 
 
 def daily_values(readings: DataFrame) -> DataFrame:
-    """The last version of each station's day (ties: the greatest value), where it is a measurement."""
-    return (_dealt(readings.where("station IS NOT NULL AND date IS NOT NULL"), "date").groupBy("station", "stretch", "date")
+    """The last version of each station's day (ties: the greatest value), where it is a measurement.
+
+    The number of tasks follows that of the readings. Left to Spark, it follows their compressed size, which
+    is so small that a task's readings do not fit in its memory.
+    """
+    count = readings.count()
+    tasks = max(1, min(math.ceil(count / READINGS), UNSORTED), math.ceil(count / MOST_READINGS))
+    return (_dealt(readings.where("station IS NOT NULL AND date IS NOT NULL"), "date", tasks).groupBy("station", "stretch", "date")
             .agg(F.max(F.struct("loaded_at", "value"))["value"].alias("value")).where("value >= 0"))
 
 

@@ -7,6 +7,7 @@ from statistics import mean, median
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pluvia.operators import network
 from pluvia.operators.neighbours import nearest, stations_nearby
@@ -178,6 +179,15 @@ def test_values_are_not_copied_one_by_one_to_each_neighbour(spark, job):
     assert rows_exploded(job(daily, near)) < len(names) * len(rows) / 2
 
 
+def test_no_task_takes_most_of_the_readings(spark, monkeypatch):
+    monkeypatch.setattr(network, "READINGS", 100)
+    loaded = dt.datetime(2020, 2, 1)
+    rows = [(s, 20200000 + 100 * m + d, d, loaded) for s in "ABCDE" for m in range(1, 13) for d in range(1, 29)]
+    daily = network.daily_values(spark.createDataFrame(rows, "station string, date int, value int, loaded_at timestamp_ntz"))
+    taken = [r["count"] for r in daily.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(taken) == len(rows) and max(taken) < len(rows) / 3
+
+
 def test_comparing_makes_no_copies_for_neighbours(spark):
     names, loaded = [f"S{i:02d}" for i in range(12)], dt.datetime(2020, 2, 1)
     rows = [(s, 20200101 + d, 10 * d, loaded) for s in names for d in range(31)]
